@@ -20,7 +20,7 @@ from ridegrid.schemas import ANALYTICS_COLUMNS, DIM_STATION_COLUMNS, RIDE_COLUMN
 from ridegrid.sources.tables import Tables
 
 __all__ = [
-    "build_rides_fact", "build_dim_stations", "build_rides_analytics", "analytics_from_raw",
+    "build_rides_fact", "build_dim_stations", "build_rides_analytics", "analytics_from_raw", "routed_rides",
     "run_build_rides_fact", "run_build_dim_stations", "run_build_rides_analytics",
 ]
 
@@ -37,6 +37,17 @@ def build_dim_stations(stations: DataFrame, fallback: str = DEFAULT_STATION_NAME
             .select(*DIM_STATION_COLUMNS))
 
 
+def routed_rides(fact: DataFrame, dim: DataFrame, station_columns: list[str] | None = None,
+                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+    """Fact rides whose two stations are known, with their ``Route`` label and
+    ``origin_<c>``/``destination_<c>`` for each extra station column.  Returns
+    the rides and a proven bound on the number of distinct routes."""
+    columns = list(dict.fromkeys(["obcn"] + (station_columns or [])))
+    joined, n_stations = station_roles(fact, dim, columns, max_broadcast_rows)
+    labelled = joined.withColumn("Route", route_label(F.col("origin_obcn"), F.col("destination_obcn")))
+    return labelled, n_stations * n_stations + 1
+
+
 def build_rides_analytics(fact: DataFrame, dim: DataFrame,
                           max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Fact rides joined to their origin and destination stations, labelled with
@@ -46,10 +57,9 @@ def build_rides_analytics(fact: DataFrame, dim: DataFrame,
     and all null routes form one group.  The number of distinct routes is at
     most (station rows)^2 + 1, which bounds the broadcast route statistics.
     """
-    joined, n_stations = station_roles(fact, dim, ["obcn"], max_broadcast_rows)
-    labelled = joined.withColumn("Route", route_label(F.col("origin_obcn"), F.col("destination_obcn")))
+    labelled, max_routes = routed_rides(fact, dim, None, max_broadcast_rows)
     with_mean = with_group_mean(labelled, "Route", "Duration_Mins", "Avg_Ride_Duration_By_Route",
-                                max_groups=n_stations * n_stations + 1)
+                                max_groups=max_routes)
     return with_mean.select(*ANALYTICS_COLUMNS)
 
 
