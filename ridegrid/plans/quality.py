@@ -12,18 +12,17 @@ from ridegrid.plans.warehouse import UTC_TRIPS_CTE
 from ridegrid.schemas import LANDED_COLUMNS, RIDE_COLUMNS, STATION_COLUMNS
 from ridegrid.sources.tables import Tables
 
-START, END, LANDED = F.col("Trip_starttime"), F.col("Trip_endtime"), F.col("Ingested_At")
 
 
 def duration_quality_audit(trips: DataFrame) -> DataFrame:
     """Per start month: rows with missing, negative, zero, overnight and
     multi-day durations, at full timestamp precision."""
-    days = calendar_days_between(START, END)
-    return trips.groupBy(month_label(START).alias("month")).agg(
+    days = calendar_days_between(F.col("Trip_starttime"), F.col("Trip_endtime"))
+    return trips.groupBy(month_label(F.col("Trip_starttime")).alias("month")).agg(
         F.count("*").alias("total"),
-        F.count_if(END.isNull()).alias("null_end"),
-        F.count_if(END < START).alias("negative"),
-        F.count_if(END == START).alias("zero"),
+        F.count_if(F.col("Trip_endtime").isNull()).alias("null_end"),
+        F.count_if(F.col("Trip_endtime") < F.col("Trip_starttime")).alias("negative"),
+        F.count_if(F.col("Trip_endtime") == F.col("Trip_starttime")).alias("zero"),
         F.count_if(days == 1).alias("overnight"),
         F.count_if(days >= 2).alias("multi_day"),
     )
@@ -32,18 +31,18 @@ def duration_quality_audit(trips: DataFrame) -> DataFrame:
 def late_arrival_report(trips: DataFrame, late_after_days: int = 14) -> DataFrame:
     """Per start month: rows landing more than ``late_after_days`` after the
     month ended, and the worst delay in whole days (floored)."""
-    month_end = next_month_start(START)
-    return (trips.where(START.isNotNull())
-                 .groupBy(month_label(START).alias("month"))
+    month_end = next_month_start(F.col("Trip_starttime"))
+    return (trips.where(F.col("Trip_starttime").isNotNull())
+                 .groupBy(month_label(F.col("Trip_starttime")).alias("month"))
                  .agg(F.count("*").alias("rows"),
-                      F.count_if(LANDED > month_end + F.expr(f"INTERVAL {late_after_days} DAYS")).alias("late"),
-                      F.max(floor_days_between(month_end, LANDED)).alias("max_delay_days")))
+                      F.count_if(F.col("Ingested_At") > month_end + F.expr(f"INTERVAL {late_after_days} DAYS")).alias("late"),
+                      F.max(floor_days_between(month_end, F.col("Ingested_At"))).alias("max_delay_days")))
 
 
 def null_rate_profile(trips: DataFrame) -> DataFrame:
     """Null share of each raw ride column per start month (one aggregation,
     then an unpivot of the small per-month result)."""
-    per_month = trips.groupBy(month_label(START).alias("month")).agg(
+    per_month = trips.groupBy(month_label(F.col("Trip_starttime")).alias("month")).agg(
         F.count("*").alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in RIDE_COLUMNS])
     long = per_month.unpivot(["month", "rows"], RIDE_COLUMNS, "column_name", "nulls")
@@ -63,10 +62,10 @@ def orphan_station_refs(trips: DataFrame, stations: DataFrame) -> DataFrame:
     the snapshot's ids."""
     as_origin = (trips.where(F.col("Origin_Id").isNotNull())
                       .groupBy(F.col("Origin_Id").alias("station_id"))
-                      .agg(F.count("*").alias("as_origin"), F.max(START).alias("_last_o")))
+                      .agg(F.count("*").alias("as_origin"), F.max(F.col("Trip_starttime")).alias("_last_o")))
     as_dest = (trips.where(F.col("Destination_Id").isNotNull())
                     .groupBy(F.col("Destination_Id").alias("station_id"))
-                    .agg(F.count("*").alias("as_destination"), F.max(START).alias("_last_d")))
+                    .agg(F.count("*").alias("as_destination"), F.max(F.col("Trip_starttime")).alias("_last_d")))
     known, _ = size_checked_broadcast(_station_ids(stations).withColumnRenamed("id", "station_id"))
     usage = as_origin.join(as_dest, "station_id", "full_outer").join(known, "station_id", "left_anti")
     zero = F.lit(0).cast("long")
@@ -104,9 +103,9 @@ def unused_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def first_departure_per_station(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """First and last use of each id as an origin, and whether the snapshot lists it."""
-    usage = (trips.where(F.col("Origin_Id").isNotNull() & START.isNotNull())
+    usage = (trips.where(F.col("Origin_Id").isNotNull() & F.col("Trip_starttime").isNotNull())
                   .groupBy("Origin_Id")
-                  .agg(F.min(START).alias("first_start"), F.max(START).alias("last_start"),
+                  .agg(F.min(F.col("Trip_starttime")).alias("first_start"), F.max(F.col("Trip_starttime")).alias("last_start"),
                        F.count("*").alias("rides")))
     known, _ = size_checked_broadcast(_station_ids(stations).select(F.col("id").alias("Origin_Id"),
                                                                     F.lit(True).alias("known")))
@@ -116,8 +115,8 @@ def first_departure_per_station(trips: DataFrame, stations: DataFrame) -> DataFr
 
 
 def station_hourly_departures(trips: DataFrame) -> DataFrame:
-    return (trips.where(F.col("Origin_Id").isNotNull() & START.isNotNull())
-                 .groupBy("Origin_Id", F.date_trunc("hour", START).alias("hour_start"))
+    return (trips.where(F.col("Origin_Id").isNotNull() & F.col("Trip_starttime").isNotNull())
+                 .groupBy("Origin_Id", F.date_trunc("hour", F.col("Trip_starttime")).alias("hour_start"))
                  .agg(F.count("*").alias("departures")))
 
 

@@ -12,12 +12,10 @@ from ridegrid.operators.ordered import gap_sessions, previous_row
 from ridegrid.plans.warehouse import FACT_PREFIX, UTC_TRIPS_CTE, build_rides_fact, exact_mean_sql
 from ridegrid.sources.tables import Tables
 
-START, END = F.col("Trip_starttime"), F.col("Trip_endtime")
-DAY_BUCKET = F.date_trunc("day", START)
 
 
 def monthly_ridership(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(month_label(START).alias("month")).agg(
+    return fact.groupBy(month_label(F.col("Trip_starttime")).alias("month")).agg(
         F.count("*").alias("rides"),
         F.count_distinct("User_Id").alias("riders"),
         exact_mean_2dp(F.col("Duration_Mins")).alias("avg_mins"),
@@ -34,13 +32,13 @@ def age_band(age: F.Column, birth_year: F.Column) -> F.Column:
 
 
 def rider_age_bands(fact: DataFrame) -> DataFrame:
-    age = F.year(START) - F.col("Year_of_Birth")
+    age = F.year(F.col("Trip_starttime")) - F.col("Year_of_Birth")
     return (fact.groupBy(age_band(age, F.col("Year_of_Birth")).alias("band"))
                 .agg(F.count("*").alias("rides"), exact_mean_2dp(F.col("Duration_Mins")).alias("avg_mins")))
 
 
 def gender_mix_by_month(fact: DataFrame) -> DataFrame:
-    per = fact.groupBy(month_label(START).alias("month"), "Gender").agg(F.count("*").alias("rides"))
+    per = fact.groupBy(month_label(F.col("Trip_starttime")).alias("month"), "Gender").agg(F.count("*").alias("rides"))
     month_total = F.sum("rides").over(Window.partitionBy("month"))
     return per.select("month", "Gender", "rides", (F.col("rides") / month_total).alias("share"))
 
@@ -49,21 +47,21 @@ def user_trip_gaps(trips: DataFrame) -> DataFrame:
     """Each raw ride with the same rider's previous ride (by start, Trip_Id
     nulls first, Ingested_At, then end time so that ties resolve the same way
     on every run) and the idle seconds between them."""
-    rows = trips.where(F.col("User_Id").isNotNull() & START.isNotNull())
+    rows = trips.where(F.col("User_Id").isNotNull() & F.col("Trip_starttime").isNotNull())
     with_prev = previous_row(rows, "User_Id", ["Trip_starttime", "Trip_Id", "Ingested_At", "Trip_endtime"],
-                             ["Trip_Id", "Trip_endtime"], DAY_BUCKET)
+                             ["Trip_Id", "Trip_endtime"], F.date_trunc("day", F.col("Trip_starttime")))
     return with_prev.select(
         "Trip_Id", "User_Id", "Trip_starttime",
         F.col("prev_Trip_Id").alias("prev_trip_id"),
         F.col("prev_Trip_endtime").alias("prev_end"),
-        floor_seconds_between(F.col("prev_Trip_endtime"), START).alias("gap_seconds"))
+        floor_seconds_between(F.col("prev_Trip_endtime"), F.col("Trip_starttime")).alias("gap_seconds"))
 
 
 def user_sessions(fact: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Sessions of each rider's rides separated by more than ``idle_minutes``."""
     rows = fact.where(F.col("User_Id").isNotNull())
     tagged = gap_sessions(rows, "User_Id", "Trip_starttime", "Trip_endtime", idle_minutes * 60,
-                          DAY_BUCKET, tiebreak=["Trip_Id", "Trip_endtime"])
+                          F.date_trunc("day", F.col("Trip_starttime")), tiebreak=["Trip_Id", "Trip_endtime"])
     # Each ride contributes its two stations; distinct stations are counted by
     # Spark's two-level distinct aggregation, so one long session never
     # gathers its stations in a single list.
@@ -82,14 +80,14 @@ def chained_trips(fact: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
     """Rides starting where the rider's previous ride ended, within the wait limit."""
     rows = fact.where(F.col("User_Id").isNotNull())
     with_prev = previous_row(rows, "User_Id", ["Trip_starttime", "Trip_Id", "Trip_endtime", "Destination_Id"],
-                             ["Trip_Id", "Trip_endtime", "Destination_Id"], DAY_BUCKET)
+                             ["Trip_Id", "Trip_endtime", "Destination_Id"], F.date_trunc("day", F.col("Trip_starttime")))
     prev_end = F.col("prev_Trip_endtime")
     chained = ((F.col("prev_Destination_Id") == F.col("Origin_Id"))
-               & (START >= prev_end)
-               & (START <= prev_end + F.expr(f"INTERVAL {max_wait_minutes} MINUTES")))
+               & (F.col("Trip_starttime") >= prev_end)
+               & (F.col("Trip_starttime") <= prev_end + F.expr(f"INTERVAL {max_wait_minutes} MINUTES")))
     return with_prev.where(chained).select(
         "Trip_Id", "User_Id", F.col("prev_Trip_Id").alias("prev_trip_id"), "Origin_Id",
-        floor_seconds_between(prev_end, START).alias("wait_seconds"))
+        floor_seconds_between(prev_end, F.col("Trip_starttime")).alias("wait_seconds"))
 
 
 def rider_retention_cohorts(fact: DataFrame) -> DataFrame:
@@ -98,7 +96,7 @@ def rider_retention_cohorts(fact: DataFrame) -> DataFrame:
     Rides are reduced to distinct (rider, month) pairs first -- at most one row
     per rider and month -- so heavy riders carry no weight into the join."""
     active = (fact.where(F.col("User_Id").isNotNull())
-                  .select("User_Id", F.date_trunc("month", START).alias("m")).distinct())
+                  .select("User_Id", F.date_trunc("month", F.col("Trip_starttime")).alias("m")).distinct())
     first = active.groupBy("User_Id").agg(F.min("m").alias("c"))
     pairs = active.join(first, "User_Id")
     counts = (pairs.groupBy(F.col("c"), months_between_labels(F.col("m"), F.col("c")).alias("months_after"))
@@ -112,7 +110,7 @@ def rider_retention_cohorts(fact: DataFrame) -> DataFrame:
 def rider_profile(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("User_Id").isNotNull())
     stats = rows.groupBy("User_Id").agg(
-        F.min(START).alias("first_start"), F.max(START).alias("last_start"),
+        F.min(F.col("Trip_starttime")).alias("first_start"), F.max(F.col("Trip_starttime")).alias("last_start"),
         F.count("*").alias("rides"),
         (F.sum(hundredths(F.col("Duration_Mins"))) / F.lit(100.0)).alias("total_mins"))
     per_origin = (rows.where(F.col("Origin_Id").isNotNull())
@@ -134,7 +132,7 @@ def commute_pairs(fact: DataFrame, min_rides: int = 5) -> DataFrame:
     a->b (06-09 h) and as many evening rides b->a (16-19 h)."""
     rows = fact.where(F.col("User_Id").isNotNull() & F.col("Origin_Id").isNotNull()
                       & F.col("Destination_Id").isNotNull() & (F.col("Origin_Id") != F.col("Destination_Id")))
-    hour = F.hour(START)
+    hour = F.hour(F.col("Trip_starttime"))
     morning = (rows.where(hour.between(6, 9))
                    .groupBy("User_Id", F.col("Origin_Id").alias("station_a"), F.col("Destination_Id").alias("station_b"))
                    .agg(F.count("*").alias("morning_rides")))

@@ -15,28 +15,26 @@ from ridegrid.plans.warehouse import (
 )
 from ridegrid.sources.tables import Tables
 
-START = F.col("Trip_starttime")
-DURATION = F.col("Duration_Mins")
 ZONES = ["CENTRO", "NORTE", "SUR", "PONIENTE", "ORIENTE"]
 
 
 def route_summary(routed: DataFrame) -> DataFrame:
     return routed.groupBy("Route").agg(
-        F.count("*").alias("rides"), exact_mean_2dp(DURATION).alias("avg_mins"),
-        F.min(DURATION).alias("min_mins"), F.max(DURATION).alias("max_mins"))
+        F.count("*").alias("rides"), exact_mean_2dp(F.col("Duration_Mins")).alias("avg_mins"),
+        F.min(F.col("Duration_Mins")).alias("min_mins"), F.max(F.col("Duration_Mins")).alias("max_mins"))
 
 
 def route_mean_by_month(routed: DataFrame) -> DataFrame:
-    return routed.groupBy(month_label(START).alias("month"), "Route").agg(
-        F.count("*").alias("rides"), exact_mean_2dp(DURATION).alias("avg_mins"))
+    return routed.groupBy(month_label(F.col("Trip_starttime")).alias("month"), "Route").agg(
+        F.count("*").alias("rides"), exact_mean_2dp(F.col("Duration_Mins")).alias("avg_mins"))
 
 
 def top_routes_per_month(routed: DataFrame, top: int = 10) -> DataFrame:
     """Busiest routes of each month; ties share a rank, so a month can list
     more than ``top`` routes.  Ranking runs on the (month, route) aggregate."""
     per = (routed.where(F.col("Route").isNotNull())
-                 .groupBy(month_label(START).alias("month"), "Route")
-                 .agg(F.count("*").alias("rides"), exact_mean_2dp(DURATION).alias("avg_mins")))
+                 .groupBy(month_label(F.col("Trip_starttime")).alias("month"), "Route")
+                 .agg(F.count("*").alias("rides"), exact_mean_2dp(F.col("Duration_Mins")).alias("avg_mins")))
     rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("rides")))
     return (per.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top)
                .select("month", "Route", "rides", "rank", "avg_mins"))
@@ -47,7 +45,7 @@ def route_duration_median(routed: DataFrame) -> DataFrame:
     distinct durations per group, which stays small however many rides a
     route has, and merges partial maps across tasks."""
     return routed.groupBy("Route").agg(F.count("*").alias("rides"),
-                                       F.median(DURATION).alias("median_mins"))
+                                       F.median(F.col("Duration_Mins")).alias("median_mins"))
 
 
 def route_duration_outliers(routed: DataFrame, max_routes: int, min_rides: int = 30,
@@ -58,7 +56,7 @@ def route_duration_outliers(routed: DataFrame, max_routes: int, min_rides: int =
     Moments are exact sums of hundredths (decimal), so the test
     ``(n x - S1)^2 > sigmas^2 (n S2 - S1^2)`` is decided exactly and does not
     depend on summation order."""
-    h = hundredths(DURATION).cast("decimal(38,0)")
+    h = hundredths(F.col("Duration_Mins")).cast("decimal(38,0)")
     stats = (routed.where(F.col("Route").isNotNull())
                    .groupBy(F.col("Route").alias("_r"))
                    .agg(F.count("*").alias("_n"), F.sum(h).alias("_s1"), F.sum(h * h).alias("_s2"))
@@ -72,14 +70,14 @@ def route_duration_outliers(routed: DataFrame, max_routes: int, min_rides: int =
     std = F.sqrt(spread.cast("double")) / F.col("_n") / 100.0
     return (rows.where((spread > 0) & (dev * dev > sigmas * sigmas * spread))
                 .select("Trip_Id", "Route", "Trip_starttime", "Duration_Mins",
-                        mean.alias("route_mean"), ((DURATION - mean) / std).alias("z")))
+                        mean.alias("route_mean"), ((F.col("Duration_Mins") - mean) / std).alias("z")))
 
 
 def route_duration_percentiles_approx(routed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """p50, p90 and p99 per route from Spark's mergeable quantile sketch; the
     rank error is at most rides/accuracy, and reported values are durations
     that occur on the route."""
-    q = F.percentile_approx(DURATION, [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(F.col("Duration_Mins"), [0.5, 0.9, 0.99], accuracy)
     return (routed.groupBy("Route").agg(F.count("*").alias("rides"), q.alias("_q"))
                   .select("Route", "rides", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                           F.col("_q")[2].alias("p99")))
@@ -108,10 +106,10 @@ def location_flow_matrix(routed: DataFrame) -> DataFrame:
 def trips_rollup(routed: DataFrame) -> DataFrame:
     """Rides and mean duration over (origin zone, start year, gender) with
     subtotals and a grand total; ``level`` counts the grouping columns used."""
-    keyed = routed.select(zone(F.col("origin_location")).alias("zone"), F.year(START).alias("year"),
+    keyed = routed.select(zone(F.col("origin_location")).alias("zone"), F.year(F.col("Trip_starttime")).alias("year"),
                           "Gender", "Duration_Mins")
     rolled = keyed.rollup("zone", "year", "Gender").agg(
-        F.count("*").alias("rides"), exact_mean_2dp(DURATION).alias("avg_mins"),
+        F.count("*").alias("rides"), exact_mean_2dp(F.col("Duration_Mins")).alias("avg_mins"),
         (3 - F.grouping("zone") - F.grouping("year") - F.grouping("Gender")).cast("int").alias("level"))
     return rolled.select("zone", "year", "Gender", "level", "rides", "avg_mins")
 

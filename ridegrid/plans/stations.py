@@ -17,7 +17,6 @@ from ridegrid.plans.ingest import ingest_station_file
 from ridegrid.plans.warehouse import FACT_PREFIX, build_rides_fact
 from ridegrid.sources.tables import Tables
 
-START, END = F.col("Trip_starttime"), F.col("Trip_endtime")
 
 # Dates of the two station snapshots: the older CSV and the current table.
 OLD_SNAPSHOT_DATE = dt.date(2023, 9, 1)
@@ -27,10 +26,10 @@ CURRENT_SNAPSHOT_DATE = dt.date(2024, 3, 1)
 def station_daily_flow(fact: DataFrame) -> DataFrame:
     """Departures (by start date) and arrivals (by end date) per station and day."""
     dep = (fact.where(F.col("Origin_Id").isNotNull())
-               .groupBy(F.col("Origin_Id").alias("station_id"), F.to_date(START).alias("day"))
+               .groupBy(F.col("Origin_Id").alias("station_id"), F.to_date(F.col("Trip_starttime")).alias("day"))
                .agg(F.count("*").alias("departures")))
     arr = (fact.where(F.col("Destination_Id").isNotNull())
-               .groupBy(F.col("Destination_Id").alias("station_id"), F.to_date(END).alias("day"))
+               .groupBy(F.col("Destination_Id").alias("station_id"), F.to_date(F.col("Trip_endtime")).alias("day"))
                .agg(F.count("*").alias("arrivals")))
     zero = F.lit(0).cast("long")
     both = dep.join(arr, ["station_id", "day"], "full_outer")
@@ -53,7 +52,7 @@ def busiest_station_day(fact: DataFrame) -> DataFrame:
     """Per origin station, the start date(s) with most departures (ties all kept).
     Ranking runs over the (station, day) aggregate, at most one row per day."""
     per_day = (fact.where(F.col("Origin_Id").isNotNull())
-                   .groupBy("Origin_Id", F.to_date(START).alias("day")).agg(F.count("*").alias("departures")))
+                   .groupBy("Origin_Id", F.to_date(F.col("Trip_starttime")).alias("day")).agg(F.count("*").alias("departures")))
     best = F.max("departures").over(Window.partitionBy("Origin_Id"))
     return (per_day.withColumn("_best", best).where(F.col("departures") == F.col("_best"))
                    .select("Origin_Id", "day", "departures"))
