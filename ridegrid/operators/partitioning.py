@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    splits than there are cores.
+
+    Only for CPU-heavy row-wise work (text parsing): a large input already has
+    many more splits than cores and is left untouched, so no shuffle is added
+    at scale; a small input held in a single file split would otherwise be
+    parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

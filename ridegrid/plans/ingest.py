@@ -9,6 +9,7 @@ bad lines are quarantined with a reason, and raw rides are written by start
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +65,12 @@ def ingest_ride_files_job(spark: SparkSession, manifest: DataFrame, lines: DataF
     """
     pin_utc(spark)
     require_listed_files(manifest, lines)
-    rides, quarantine = ingest_ride_files(manifest, lines)
-    write_ride_months(rides, raw_root)
-    quarantine.write.mode("overwrite").parquet(quarantine_root)
+    parsed = parse_ride_lines(manifest, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_ride_months(good_rides(parsed), raw_root)
+        bad_lines(parsed).write.mode("overwrite").parquet(quarantine_root)
+    finally:
+        parsed.unpersist()
     return read_raw_rides(spark, raw_root)
 
 

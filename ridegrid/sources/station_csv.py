@@ -38,7 +38,8 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
                  .withColumn("_k", F.lit(0))
                  .join(F.broadcast(bindings), "_k", "left")
                  .drop("_k"))
-    split = data.select("*", csv_fields(F.col("line")).alias("_fields"))
+    # A generator keeps later filters from re-running the split per field.
+    split = data.select("*", F.explode(F.array(csv_fields(F.col("line")))).alias("_fields"))
     staged = split.select(
         "line_no", "line", "n_fields", F.size("_fields").alias("_n"),
         *[field_at(F.col("_fields"), F.col(f"pos_{c}")).alias(f"_raw_{c}") for c in STATION_COLUMNS],
