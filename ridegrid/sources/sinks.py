@@ -54,3 +54,20 @@ def write_table(df: DataFrame, root: str) -> None:
 
 def append_table(df: DataFrame, root: str) -> None:
     df.write.mode("append").parquet(root)
+
+
+def save_table(df: DataFrame, name: str, monthly_by: str | None = None, fmt: str | None = None,
+               options: dict[str, str] | None = None) -> None:
+    """Replace a whole catalog table ``name`` (or a connector table when
+    ``fmt`` is given), optionally laid out by month of the ``monthly_by``
+    timestamp column."""
+    out = df
+    writer = None
+    if monthly_by is not None:
+        out = df.withColumn(TRIP_MONTH, F.date_format(F.col(monthly_by), "yyyy-MM"))
+        writer = out.write.partitionBy(TRIP_MONTH)
+    writer = (writer or out.write).mode("overwrite").option("partitionOverwriteMode", "static")
+    if fmt is not None:
+        writer.format(fmt).options(**(options or {})).save()
+    else:
+        writer.saveAsTable(name)

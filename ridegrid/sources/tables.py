@@ -23,3 +23,25 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def read_raw_rides(spark: SparkSession, root: str) -> DataFrame:
+    """The raw ride dataset read with its declared schema: a file missing a
+    column reads it as null, and the ``year``/``month`` folders are not part
+    of the result."""
+    from ridegrid.schemas import RAW_RIDES, RIDE_COLUMNS
+    return spark.read.schema(RAW_RIDES).parquet(root).select(*RIDE_COLUMNS)
+
+
+def read_raw_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The raw station snapshot with the schema stored in its files."""
+    return spark.read.parquet(root)
+
+
+def read_warehouse_table(spark: SparkSession, name: str, fmt: str | None = None,
+                         options: dict[str, str] | None = None) -> DataFrame:
+    """A whole published table: from the session catalog by name, or through
+    a connector (``fmt`` and its options, e.g. a warehouse service)."""
+    if fmt is None:
+        return spark.read.table(name)
+    return spark.read.format(fmt).options(**(options or {})).load()

@@ -47,3 +47,25 @@ def test_resume_after_stop_equals_one_run(spark, small, tmp_path):
     assert _rows(jobs.committed_quarantine(spark, state)) == _rows(quarantine)
     again = jobs.resumable_ingest(spark, manifest, lines, state, files_per_unit=5)
     assert _rows(again) == _rows(whole)
+
+
+def test_table_round_trips(spark, tmp_path):
+    import datetime as dt
+
+    from ridegrid.schemas import RAW_RIDES
+    from ridegrid.sources.sinks import read_monthly_table, write_monthly_table, write_ride_months
+    from ridegrid.sources.tables import read_raw_rides
+
+    t = dt.datetime
+    rows = [(1, 1, "M", 1990, t(2024, 1, 5), t(2024, 1, 5, 0, 5), 1, 2),
+            (2, 1, "M", None, t(2024, 2, 5), t(2024, 2, 5, 0, 5), 1, 2)]
+    df = spark.createDataFrame(rows, RAW_RIDES)
+    raw = str(tmp_path / "raw")
+    write_ride_months(df.withColumn("year", df.Trip_starttime.cast("date").substr(1, 4).cast("int"))
+                        .withColumn("month", df.Trip_starttime.cast("date").substr(6, 2).cast("int")), raw)
+    assert read_raw_rides(spark, raw).columns == df.columns
+    assert sorted(map(tuple, read_raw_rides(spark, raw).collect())) == sorted(map(tuple, df.collect()))
+    table = str(tmp_path / "fact")
+    write_monthly_table(df, table)
+    write_monthly_table(df.where("Trip_Id = 2"), table)
+    assert [r.Trip_Id for r in read_monthly_table(spark, table).collect()] == [2]
