@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegrid.operators.joins import BROADCAST_ROW_LIMIT, size_checked_broadcast
+
 _BUCKETS = 4096
 
 
@@ -32,12 +34,15 @@ def stratified_sample(df: DataFrame, stratum: Column, sizes: DataFrame, seed: in
     keyed = keyed.withColumn("_p", _unit_interval(F.col("_h")))
     cut = F.least(F.lit(1.0), (F.col("k") + 6 * F.sqrt("k") + 10) / F.col("n"))
     limits = sizes.select("_stratum", "k", cut.alias("_cut"))
-    pre = keyed.join(F.broadcast(limits), "_stratum")
+    # One row per stratum: counted once, broadcast only under the row limit.
+    limits_side, strata = size_checked_broadcast(limits)
+    small = strata <= BROADCAST_ROW_LIMIT
+    pre = keyed.join(limits_side, "_stratum")
     found = (pre.where(F.col("_p") < F.col("_cut")).groupBy("_stratum").agg(F.count("*").alias("_found")))
     limits2 = (limits.join(found, "_stratum", "left")
                      .select("_stratum", "k", F.when(F.coalesce("_found", F.lit(0)) >= F.col("k"), F.col("_cut"))
                              .otherwise(F.lit(1.0)).alias("_cut")))
-    cand = (keyed.join(F.broadcast(limits2), "_stratum").where(F.col("_p") < F.col("_cut"))
+    cand = (keyed.join(F.broadcast(limits2) if small else limits2, "_stratum").where(F.col("_p") < F.col("_cut"))
                  .withColumn("_b", F.least(F.floor(F.col("_p") / F.col("_cut") * _BUCKETS), F.lit(_BUCKETS - 1))))
     per_bucket = cand.groupBy("_stratum", "_b").agg(F.count("*").alias("_c"))
     w = Window.partitionBy("_stratum").orderBy("_b")
@@ -47,7 +52,7 @@ def stratified_sample(df: DataFrame, stratum: Column, sizes: DataFrame, seed: in
                    .groupBy("_stratum").agg(F.min(F.struct("_b", "_cum", "_c", "k")).alias("_x"))
                    .select("_stratum", F.col("_x._b").alias("_bstar"),
                            (F.col("_x.k") - (F.col("_x._cum") - F.col("_x._c"))).alias("_need")))
-    marked = cand.join(F.broadcast(boundary), "_stratum")
+    marked = cand.join(F.broadcast(boundary) if small else boundary, "_stratum")
     below = marked.where(F.col("_b") < F.col("_bstar"))
     edge = marked.where(F.col("_b") == F.col("_bstar"))
     ranked = edge.withColumn("_rn", F.row_number().over(

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ridegrid.operators.joins import size_checked_broadcast
+
 FORMAT = "ride_url_lines"
 SCHEMA = "url string, line_no long, line string"
 
@@ -63,5 +65,6 @@ def manifest_lines(spark: SparkSession, manifest: DataFrame, encoding: str = "IS
     URL list (one entry per file) passes through the driver."""
     urls = sorted(r.url for r in manifest.select("url").distinct().collect())
     lines = read_url_lines(spark, urls, encoding)
-    return (lines.join(F.broadcast(manifest.select("file_id", "url")), "url")
+    files, _ = size_checked_broadcast(manifest.select("file_id", "url"))
+    return (lines.join(files, "url")
                  .select("file_id", "line_no", "line"))
