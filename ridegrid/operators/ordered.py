@@ -73,3 +73,23 @@ def gap_sessions(df: DataFrame, key: str, start: str, end: str, gap_seconds: int
     return (flagged.join(bucket_open, [key, "_bucket"], "inner")
                    .withColumn("session_start", F.coalesce(F.max(opened).over(through), F.col("_carry_open")))
                    .select(*df.columns, "session_start"))
+
+
+def with_time_buckets(df: DataFrame, key: str, ts: str, hot_rows: int = 1_000_000,
+                      max_hot_keys: int = 1_000, name: str = "_time_bucket") -> DataFrame:
+    """Add a time bucket for the ordered operators: the day of ``ts``, or the
+    hour for keys holding at least ``max(hot_rows, total / max_hot_keys)``
+    rows.
+
+    Hot keys are found from per-key counts (a partial aggregation).  At most
+    ``max_hot_keys`` keys can reach the threshold, which bounds the broadcast
+    set.  Both bucketings are monotone in ``ts`` for a given key, as the
+    operators require.
+    """
+    counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
+    threshold = F.greatest(F.lit(hot_rows), total / max_hot_keys)
+    hot = counts.where(F.col("_rows") >= threshold).select(key, F.lit(True).alias("_hot"))
+    marked = df.join(F.broadcast(hot), key, "left")
+    bucket = F.when(F.col("_hot"), F.date_trunc("hour", F.col(ts))).otherwise(F.date_trunc("day", F.col(ts)))
+    return marked.withColumn(name, bucket).drop("_hot")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.rounding import exact_mean_2dp, hundredths
 from ridegrid.functions.timefns import floor_seconds_between, month_label, months_between_labels
-from ridegrid.operators.ordered import gap_sessions, previous_row
+from ridegrid.operators.ordered import gap_sessions, previous_row, with_time_buckets
 from ridegrid.plans.warehouse import FACT_PREFIX, UTC_TRIPS_CTE, build_rides_fact, exact_mean_sql
 from ridegrid.sources.tables import Tables
 
@@ -43,13 +43,14 @@ def gender_mix_by_month(fact: DataFrame) -> DataFrame:
     return per.select("month", "Gender", "rides", (F.col("rides") / month_total).alias("share"))
 
 
-def user_trip_gaps(trips: DataFrame) -> DataFrame:
+def user_trip_gaps(trips: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """Each raw ride with the same rider's previous ride (by start, Trip_Id
     nulls first, Ingested_At, then end time so that ties resolve the same way
     on every run) and the idle seconds between them."""
     rows = trips.where(F.col("User_Id").isNotNull() & F.col("Trip_starttime").isNotNull())
+    rows = with_time_buckets(rows, "User_Id", "Trip_starttime", hot_rows)
     with_prev = previous_row(rows, "User_Id", ["Trip_starttime", "Trip_Id", "Ingested_At", "Trip_endtime"],
-                             ["Trip_Id", "Trip_endtime"], F.date_trunc("day", F.col("Trip_starttime")))
+                             ["Trip_Id", "Trip_endtime"], F.col("_time_bucket"))
     return with_prev.select(
         "Trip_Id", "User_Id", "Trip_starttime",
         F.col("prev_Trip_Id").alias("prev_trip_id"),
@@ -57,11 +58,11 @@ def user_trip_gaps(trips: DataFrame) -> DataFrame:
         floor_seconds_between(F.col("prev_Trip_endtime"), F.col("Trip_starttime")).alias("gap_seconds"))
 
 
-def user_sessions(fact: DataFrame, idle_minutes: int = 30) -> DataFrame:
+def user_sessions(fact: DataFrame, idle_minutes: int = 30, hot_rows: int = 1_000_000) -> DataFrame:
     """Sessions of each rider's rides separated by more than ``idle_minutes``."""
-    rows = fact.where(F.col("User_Id").isNotNull())
+    rows = with_time_buckets(fact.where(F.col("User_Id").isNotNull()), "User_Id", "Trip_starttime", hot_rows)
     tagged = gap_sessions(rows, "User_Id", "Trip_starttime", "Trip_endtime", idle_minutes * 60,
-                          F.date_trunc("day", F.col("Trip_starttime")), tiebreak=["Trip_Id", "Trip_endtime"])
+                          F.col("_time_bucket"), tiebreak=["Trip_Id", "Trip_endtime"])
     # Each ride contributes its two stations; distinct stations are counted by
     # Spark's two-level distinct aggregation, so one long session never
     # gathers its stations in a single list.
@@ -76,11 +77,11 @@ def user_sessions(fact: DataFrame, idle_minutes: int = 30) -> DataFrame:
         F.count_distinct(F.col("_e.station")).alias("stations"))
 
 
-def chained_trips(fact: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
+def chained_trips(fact: DataFrame, max_wait_minutes: int = 60, hot_rows: int = 1_000_000) -> DataFrame:
     """Rides starting where the rider's previous ride ended, within the wait limit."""
-    rows = fact.where(F.col("User_Id").isNotNull())
+    rows = with_time_buckets(fact.where(F.col("User_Id").isNotNull()), "User_Id", "Trip_starttime", hot_rows)
     with_prev = previous_row(rows, "User_Id", ["Trip_starttime", "Trip_Id", "Trip_endtime", "Destination_Id"],
-                             ["Trip_Id", "Trip_endtime", "Destination_Id"], F.date_trunc("day", F.col("Trip_starttime")))
+                             ["Trip_Id", "Trip_endtime", "Destination_Id"], F.col("_time_bucket"))
     prev_end = F.col("prev_Trip_endtime")
     chained = ((F.col("prev_Destination_Id") == F.col("Origin_Id"))
                & (F.col("Trip_starttime") >= prev_end)

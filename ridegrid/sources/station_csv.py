@@ -28,7 +28,7 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
     so no join is needed to attach them to the lines.
     """
     names = csv_fields(strip_bom(F.col("line")))
-    bindings = (lines.where(F.col("line_no") == 0).limit(1)
+    bindings = (lines.where(F.col("line_no") == 0).agg(F.first("line").alias("line"))
                      .select(F.struct(F.size(names).alias("n_fields"),
                                       *[header_position(names, [c]).alias(f"pos_{c}") for c in STATION_COLUMNS]))
                      .scalar())
