@@ -114,6 +114,14 @@ def trips_rollup(routed: DataFrame) -> DataFrame:
     return rolled.select("zone", "year", "Gender", "level", "rides", "avg_mins")
 
 
+def route_hourly_profile(routed: DataFrame) -> DataFrame:
+    """Rides and exact mean duration per route and start hour, to see how a
+    route's travel time changes over the day."""
+    return (routed.where(F.col("Route").isNotNull())
+                  .groupBy("Route", F.hour("Trip_starttime").alias("hour"))
+                  .agg(F.count("*").alias("rides"), exact_mean_2dp(F.col("Duration_Mins")).alias("avg_mins")))
+
+
 # --------------------------------------------------------------------------- entry points
 
 def _routed(spark, data_dir, columns=None):
@@ -151,6 +159,10 @@ def run_heavy_hitter_routes_approx(spark: SparkSession, data_dir: str) -> DataFr
     return heavy_hitter_routes_approx(_routed(spark, data_dir)[0])
 
 
+def run_route_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_hourly_profile(_routed(spark, data_dir)[0])
+
+
 def run_location_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_flow_matrix(_routed(spark, data_dir, ["location"])[0])
 
@@ -191,6 +203,11 @@ SELECT Trip_Id, Route, Trip_starttime, Duration_Mins, CAST(s1 AS DOUBLE) / n / 1
 FROM h JOIN s USING (Route)
 WHERE n * s2 - s1 * s1 > 0 AND (n * hd - s1) * (n * hd - s1) > 9 * (n * s2 - s1 * s1)"""
 
+ROUTE_HOURLY_PROFILE_SQL = ANALYTICS_PREFIX + f"""
+SELECT Route, CAST(hour(Trip_starttime) AS INTEGER) AS hour, count(*) AS rides,
+       {exact_mean_sql('Duration_Mins')} AS avg_mins
+FROM analytics WHERE Route IS NOT NULL GROUP BY 1, 2"""
+
 _ZONED_PREFIX = FACT_PREFIX + r""",
 zd AS (SELECT id, obcn, upper(regexp_replace(location, '^\s+|\s+$', '', 'g')) AS z FROM stations),
 zoned AS (SELECT f.*, o.z AS oz, d.z AS dz, o.obcn || ' to ' || d.obcn AS Route

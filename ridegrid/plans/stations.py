@@ -37,6 +37,22 @@ def station_daily_flow(fact: DataFrame) -> DataFrame:
     return both.select("station_id", "day", d.alias("departures"), a.alias("arrivals"), (a - d).alias("net"))
 
 
+def station_hourly_net_flow(fact: DataFrame) -> DataFrame:
+    """Departures (by start hour) and arrivals (by end hour) per station and
+    hour of day over the whole period, with net arrivals: when in the day a
+    station fills up or empties, which times the bike moves."""
+    dep = (fact.where(F.col("Origin_Id").isNotNull())
+               .groupBy(F.col("Origin_Id").alias("station_id"), F.hour("Trip_starttime").alias("hour"))
+               .agg(F.count("*").alias("departures")))
+    arr = (fact.where(F.col("Destination_Id").isNotNull())
+               .groupBy(F.col("Destination_Id").alias("station_id"), F.hour("Trip_endtime").alias("hour"))
+               .agg(F.count("*").alias("arrivals")))
+    zero = F.lit(0).cast("long")
+    d, a = F.coalesce("departures", zero), F.coalesce("arrivals", zero)
+    return (dep.join(arr, ["station_id", "hour"], "full_outer")
+               .select("station_id", "hour", d.alias("departures"), a.alias("arrivals"), (a - d).alias("net")))
+
+
 def station_rank_in_location(fact: DataFrame, stations: DataFrame) -> DataFrame:
     """Dense rank of each snapshot station within its zone by fact departures."""
     departures = (fact.where(F.col("Origin_Id").isNotNull())
@@ -113,6 +129,10 @@ def run_station_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_daily_flow(_fact(spark, data_dir))
 
 
+def run_station_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_hourly_net_flow(_fact(spark, data_dir))
+
+
 def run_station_rank_in_location(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return station_rank_in_location(build_rides_fact(t.trips), t.stations)
@@ -158,6 +178,15 @@ SELECT station_id, day, coalesce(departures, 0) AS departures, coalesce(arrivals
        coalesce(arrivals, 0) - coalesce(departures, 0) AS net
 FROM dep FULL OUTER JOIN arr USING (station_id, day)"""
 
+STATION_HOURLY_NET_FLOW_SQL = FACT_PREFIX + """,
+dep AS (SELECT Origin_Id AS station_id, CAST(hour(Trip_starttime) AS INTEGER) AS hour, count(*) AS departures
+        FROM fact WHERE Origin_Id IS NOT NULL GROUP BY 1, 2),
+arr AS (SELECT Destination_Id AS station_id, CAST(hour(Trip_endtime) AS INTEGER) AS hour, count(*) AS arrivals
+        FROM fact WHERE Destination_Id IS NOT NULL GROUP BY 1, 2)
+SELECT station_id, hour, coalesce(departures, 0) AS departures, coalesce(arrivals, 0) AS arrivals,
+       coalesce(arrivals, 0) - coalesce(departures, 0) AS net
+FROM dep FULL OUTER JOIN arr USING (station_id, hour)"""
+
 STATION_RANK_IN_LOCATION_SQL = FACT_PREFIX + r""",
 dep AS (SELECT Origin_Id AS id, count(*) AS departures FROM fact WHERE Origin_Id IS NOT NULL GROUP BY 1),
 pairs AS (SELECT DISTINCT upper(regexp_replace(location, '^\s+|\s+$', '', 'g')) AS zone, id FROM stations)

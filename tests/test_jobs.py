@@ -69,3 +69,18 @@ def test_table_round_trips(spark, tmp_path):
     write_monthly_table(df, table)
     write_monthly_table(df.where("Trip_Id = 2"), table)
     assert [r.Trip_Id for r in read_monthly_table(spark, table).collect()] == [2]
+
+
+def test_version_merge_ignores_order_and_batches(spark, sf_small, tmp_path):
+    from ridegrid.plans.quality import merge_trip_versions, merge_trip_versions_job
+
+    trips = spark.read.parquet(os.path.join(sf_small, "trips.parquet"))
+    once, quarantine = merge_trip_versions(None, trips)
+    merged = None
+    for part in trips.randomSplit([0.3, 0.3, 0.4], seed=5)[::-1]:
+        merged, _ = merge_trip_versions(merged, part)
+    assert _rows(merged) == _rows(once)
+    assert quarantine.count() == trips.where("Trip_Id is null").count()
+    first = merge_trip_versions_job(spark, trips, None, str(tmp_path / "v1"), str(tmp_path / "q"))
+    again = merge_trip_versions_job(spark, trips, str(tmp_path / "v1"), str(tmp_path / "v2"), str(tmp_path / "q"))
+    assert _rows(first) == _rows(again) == _rows(once)

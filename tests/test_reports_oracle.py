@@ -39,6 +39,8 @@ CASES = [
     (routes.run_route_duration_outliers, routes.ROUTE_DURATION_OUTLIERS_SQL),
     (routes.run_location_flow_matrix, routes.LOCATION_FLOW_MATRIX_SQL),
     (routes.run_trips_rollup, routes.TRIPS_ROLLUP_SQL),
+    (routes.run_route_hourly_profile, routes.ROUTE_HOURLY_PROFILE_SQL),
+    (stations.run_station_hourly_net_flow, stations.STATION_HOURLY_NET_FLOW_SQL),
     (stations.run_station_daily_flow, stations.STATION_DAILY_FLOW_SQL),
     (stations.run_station_rank_in_location, stations.STATION_RANK_IN_LOCATION_SQL),
     (stations.run_busiest_station_day, stations.BUSIEST_STATION_DAY_SQL),
