@@ -56,7 +56,7 @@ def py_parse(manifest, lines):
         header = by_no.get(0)
         names = None
         if header is not None:
-            names = next(csv.reader([re.sub("^(ï»¿|﻿)", "", header)]))
+            names = next(csv.reader([re.sub("^(\u00ef\u00bb\u00bf|\ufeff)", "", header)]))
         for no, text in sorted(by_no.items()):
             if no == 0 or text == "":
                 continue
@@ -207,3 +207,26 @@ def test_station_file(spark):
     assert got[412].name == '(NTE-060) Plaza "El Encino"' and got[412].latitude == 23.6
     assert got[404].name == "(PTE-059) Ceiba, esquina" and got[404].latitude is None
     assert {r.line_no: r.reason for r in rejected.collect()} == {3: "bad_id", 4: "field_count", 5: "bad_coordinate"}
+
+
+def test_validation_counts_per_file(spark, tables):
+    manifest, lines = tables
+    mp, lp = manifest.toPandas(), lines.toPandas()
+    good, bad = py_parse(mp, lp)
+    report = {r.file_id: r for r in validate_ride_files(manifest, lines).collect()}
+    periods = dict(zip(mp.file_id, mp.period))
+    for fid, group in lp.groupby("file_id"):
+        r = report[fid]
+        assert r.lines == len(group)
+        assert r.blank_lines == int((group.line == "").sum())
+        assert r.bad_rows == sum(1 for b in bad if b[0] == fid)
+        header = group[group.line_no == 0].line.iloc[0]
+        assert r.has_bom == header.startswith(("\u00ef\u00bb\u00bf", "\ufeff"))
+    goods = validate_ride_files(manifest, lines).agg(F.sum("good_rows"), F.sum("stray_rows")).first()
+    assert goods[0] == len(good)
+    strays = 0
+    for fid in mp.file_id:
+        rows, _ = py_parse(mp[mp.file_id == fid], lp[lp.file_id == fid])
+        strays += sum(1 for g in rows if g["Trip_starttime"] is not None
+                      and g["Trip_starttime"].strftime("%Y-%m") != periods[fid])
+    assert goods[1] == strays
