@@ -53,3 +53,33 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return os.fspath(uri)
+
+
+# Settings these jobs are designed around on a large cluster: adaptive
+# execution re-plans joins and partition counts from runtime sizes, splits
+# skewed join partitions and rebalances skewed writes; input splits and
+# post-shuffle partitions aim at a few hundred MB per task.
+LARGE_CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": UTC,
+}
+
+
+def apply_large_cluster_defaults(spark: SparkSession) -> dict[str, str]:
+    """Set each of :data:`LARGE_CLUSTER_SETTINGS` that the session does not
+    already set explicitly; returns the settings applied.  Values chosen by
+    the cluster's own configuration are left alone."""
+    applied = {}
+    conf = spark.sparkContext.getConf()
+    for key, value in LARGE_CLUSTER_SETTINGS.items():
+        if not conf.contains(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

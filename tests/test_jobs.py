@@ -84,3 +84,26 @@ def test_version_merge_ignores_order_and_batches(spark, sf_small, tmp_path):
     first = merge_trip_versions_job(spark, trips, None, str(tmp_path / "v1"), str(tmp_path / "q"))
     again = merge_trip_versions_job(spark, trips, str(tmp_path / "v1"), str(tmp_path / "v2"), str(tmp_path / "q"))
     assert _rows(first) == _rows(again) == _rows(once)
+
+
+def test_month_reload_rerun_is_idempotent(spark, small, tmp_path):
+    manifest, lines, _ = small
+    root = str(tmp_path / "raw")
+    ingest.ingest_ride_files_job(spark, manifest, lines, root, str(tmp_path / "q0"))
+    latest = manifest.agg({"period": "max"}).first()[0]
+    first = _rows(ingest.reload_ride_months_job(spark, root, manifest, lines, [latest], str(tmp_path / "q1")))
+    second = _rows(ingest.reload_ride_months_job(spark, root, manifest, lines, [latest], str(tmp_path / "q2")))
+    assert first == second
+
+
+def test_large_cluster_defaults_respect_explicit_settings(spark):
+    from ridegrid.session import apply_large_cluster_defaults
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    applied = apply_large_cluster_defaults(spark)
+    try:
+        assert "spark.sql.shuffle.partitions" not in applied
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
