@@ -21,16 +21,28 @@ def ceil_hour(ts):
 
 def open_at_hours(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Number of intervals with ``start <= h < end`` for every whole hour ``h``
-    from the earliest start (truncated) through the latest end."""
+    from the earliest start (truncated) through the latest end.
+
+    Per-hour deltas (+1 at the first whole hour at or after a start, -1 at
+    the first at or after an end) are summed within each day, and each day
+    starts from the total of all earlier days, taken from a per-day table.
+    """
     deltas = (intervals.select(ceil_hour(F.col(start)).alias("h"), F.lit(1).alias("d"))
               .unionByName(intervals.select(ceil_hour(F.col(end)).alias("h"), F.lit(-1).alias("d")))
               .groupBy("h").agg(F.sum("d").alias("d")))
     bounds = intervals.agg(F.date_trunc("hour", F.min(start)).alias("lo"),
                            F.date_trunc("hour", F.max(end)).alias("hi"))
     hours = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    level = F.sum(F.coalesce("d", F.lit(0))).over(Window.orderBy("hour_start"))
-    return (hours.join(deltas, hours.hour_start == deltas.h, "left")
-                 .select("hour_start", level.cast("long").alias("in_progress")))
+    filled = (hours.join(deltas, hours.hour_start == deltas.h, "left")
+                   .select("hour_start", F.to_date("hour_start").alias("day"),
+                           F.coalesce("d", F.lit(0)).cast("long").alias("d")))
+    per_day = filled.groupBy("day").agg(F.sum("d").alias("dd"))
+    carry = per_day.select("day", F.coalesce(F.sum("dd").over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("carry"))
+    within = Window.partitionBy("day").orderBy("hour_start").rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    return (filled.join(carry, "day")
+                  .select("hour_start", (F.col("carry") + F.sum("d").over(within)).cast("long").alias("in_progress")))
 
 
 def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:

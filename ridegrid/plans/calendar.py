@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.timefns import month_label
@@ -29,14 +29,23 @@ def monthly_growth_yoy(fact: DataFrame) -> DataFrame:
 
 def daily_trips_moving_avg(fact: DataFrame, days: int = 7) -> DataFrame:
     """Rides per start date, every date from the first to the last included,
-    with a trailing ``days``-day mean.  The window runs over the calendar (one
-    row per date), not over rides."""
-    per = fact.groupBy(F.to_date(F.col("Trip_starttime")).alias("day")).agg(F.count("*").alias("n"))
+    with a trailing ``days``-day mean.
+
+    Each date's count is sent to the ``days`` dates whose window holds it and
+    summed there, so no window function needs the whole calendar in one
+    task.  The mean divides by the number of window dates on or after the
+    first date."""
+    per = fact.groupBy(F.to_date("Trip_starttime").alias("day")).agg(F.count("*").alias("n"))
     span = per.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = calendar.join(per, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("long").alias("rides"))
-    trailing = Window.orderBy("day").rowsBetween(-(days - 1), Window.currentRow)
-    return filled.select("day", "rides", F.avg("rides").over(trailing).alias("avg_7d"))
+    calendar = span.select("lo", F.explode(F.sequence("lo", "hi")).alias("day"))
+    filled = calendar.join(per, "day", "left").select(
+        "day", "lo", F.coalesce("n", F.lit(0)).cast("long").alias("rides"))
+    spread = filled.select(F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("target"),
+                           "rides")
+    trailing = spread.groupBy(F.col("target").alias("day")).agg(F.sum("rides").alias("window_rides"))
+    window_days = F.least(F.lit(days), F.datediff("day", "lo") + 1)
+    return (filled.join(trailing, "day")
+                  .select("day", "rides", (F.col("window_rides") / window_days).alias("avg_7d")))
 
 
 def weekday_hour_profile(fact: DataFrame, first_day: dt.date = PERIOD_FIRST_DAY,
