@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.geo import haversine_km, located
 from ridegrid.functions.text import zone
 from ridegrid.operators.history import merge_history, snapshot_diff
-from ridegrid.operators.joins import size_checked_broadcast, station_roles
+from ridegrid.operators.joins import station_roles
 from ridegrid.operators.spatial import nearest_neighbours
 from ridegrid.plans.ingest import ingest_station_file
 from ridegrid.plans.warehouse import FACT_PREFIX, build_rides_fact

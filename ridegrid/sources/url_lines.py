@@ -14,7 +14,6 @@ import json
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ridegrid.operators.joins import size_checked_broadcast
