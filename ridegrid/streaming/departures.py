@@ -20,10 +20,12 @@ def hourly_departures(stream: DataFrame, lateness_days: int = 45) -> tuple[DataF
 
     A row counts toward ``[hour, hour + 1h)`` of its origin station when it
     lands at most ``lateness_days`` after the window ends.  Rows arrive in
-    landing order and a ride starts before it lands, so once the event-time
-    watermark (latest start minus the allowed lateness and one hour) passes a
-    window's end, no later row can still count for it: the window is emitted
-    then, exactly once, and its state is dropped.
+    landing order and a ride is recorded after it starts, so once the
+    event-time watermark (latest start minus the allowed lateness and one
+    hour) passes a window's end, no later row can still count for it: the
+    window is emitted then, exactly once, and its state is dropped.  A record
+    stamped to start after it landed would move the watermark early; such
+    rows do not occur in landed data.
     """
     watermarked = stream.withWatermark("Trip_starttime", f"{lateness_days} days 1 hour")
     usable = watermarked.where(F.col("Origin_Id").isNotNull() & F.col("Trip_starttime").isNotNull())
