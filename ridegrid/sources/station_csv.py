@@ -23,21 +23,26 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
 
     Line 0 is the header; fields bind by name in any order.  Returns
     ``line_no, line, reason`` and the typed station columns; ``reason`` is
-    null for an accepted line.  The header's bindings (field count and the
-    position of each column) are one struct computed by a scalar subquery,
-    so no join is needed to attach them to the lines.
+    null for an accepted line.  The header's bindings (its field count and
+    the position of each column) are one small row, read once and used as
+    constants in the parsing expressions.
     """
     names = csv_fields(strip_bom(F.col("line")))
-    bindings = (lines.where(F.col("line_no") == 0).agg(F.first("line").alias("line"))
-                     .select(F.struct(F.size(names).alias("n_fields"),
-                                      *[header_position(names, [c]).alias(f"pos_{c}") for c in STATION_COLUMNS]))
-                     .scalar())
+    header = (lines.where(F.col("line_no") == 0).agg(F.first("line").alias("line"))
+                   .select(F.size(names).alias("n_fields"),
+                           *[header_position(names, [c]).alias(f"pos_{c}") for c in STATION_COLUMNS])
+                   .first())
+    bound = header.asDict() if header is not None and header["n_fields"] is not None else {}
+
+    def const(name: str):
+        return F.lit(bound.get(name)).cast("int")
+
     data = lines.where((F.col("line_no") >= 1) & (F.col("line") != ""))
     # A generator keeps later filters from re-running the split per field.
     split = data.select("*", F.explode(F.array(csv_fields(F.col("line")))).alias("_fields"))
     staged = split.select(
-        "line_no", "line", bindings["n_fields"].alias("n_fields"), F.size("_fields").alias("_n"),
-        *[field_at(F.col("_fields"), bindings[f"pos_{c}"]).alias(f"_raw_{c}") for c in STATION_COLUMNS],
+        "line_no", "line", const("n_fields").alias("n_fields"), F.size("_fields").alias("_n"),
+        *[field_at(F.col("_fields"), const(f"pos_{c}")).alias(f"_raw_{c}") for c in STATION_COLUMNS],
     )
     sid = parse_integer(F.col("_raw_id"), allow_point_zero=False)
     coords = {c: parse_decimal(F.col(f"_raw_{c}")) for c in COORDINATE_COLUMNS}
