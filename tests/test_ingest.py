@@ -230,3 +230,12 @@ def test_validation_counts_per_file(spark, tables):
         strays += sum(1 for g in rows if g["Trip_starttime"] is not None
                       and g["Trip_starttime"].strftime("%Y-%m") != periods[fid])
     assert goods[1] == strays
+
+
+def test_headless_file_is_not_missing(spark):
+    from ridegrid.sources.ride_csv import listed_files_without_lines
+
+    manifest = _manifest(spark, {1: "2024-01", 2: "2024-02", 9: "2024-09"})
+    lines = spark.createDataFrame([(1, 0, STD), (2, 1, "5,1,F,1990,2024-02-01 06:00:00,2024-02-01 06:05:00,1,2")],
+                                  "file_id long, line_no long, line string")
+    assert listed_files_without_lines(manifest, lines) == ["file:///landing/viajes_2024-09.csv"]
