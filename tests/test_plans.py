@@ -28,3 +28,15 @@ def test_fact_has_no_driver_collect(spark, sf_small):
     plan = _plan(df)
     assert "Subquery" in plan or "subquery" in plan
     assert os.path.basename(sf_small) in plan or "trips.parquet" in plan
+
+
+def test_no_cross_or_nested_loop_joins(spark, sf_small):
+    from ridegrid.plans import ingest, riders, stations
+
+    for df in (ingest.run_ingest_station_file(spark, sf_small),
+               stations.run_station_snapshot_diff(spark, sf_small),
+               stations.run_station_history_scd2(spark, sf_small),
+               riders.run_user_sessions(spark, sf_small),
+               riders.run_rider_retention_cohorts(spark, sf_small)):
+        plan = _plan(df)
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
