@@ -42,6 +42,7 @@ def scan_ride_manifest(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_scan_ride_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines of every listed monthly file, tagged with file name, period and header."""
     t = Tables(spark, data_dir)
     require_listed_files(t.ride_files, t.trip_lines)
     return scan_ride_manifest(t.ride_files, t.trip_lines)
@@ -80,6 +81,7 @@ def read_raw_rides(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def run_ingest_ride_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every listed file, write raw rides and quarantine under a fresh run folder, return the raw rides."""
     t = Tables(spark, data_dir)
     run = fresh_run_dir(spark, "ingest")
     return ingest_ride_files_job(spark, t.ride_files, t.trip_lines, f"{run}/raw/rides", f"{run}/quarantine/rides")
@@ -90,6 +92,7 @@ def quarantine_ride_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_quarantine_ride_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line the ride ingest rejects, with the reason."""
     t = Tables(spark, data_dir)
     return quarantine_ride_lines(t.ride_files, t.trip_lines)
 
@@ -132,6 +135,7 @@ def validate_ride_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_validate_ride_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed file: line counts, parse outcome, header form and stray rides."""
     t = Tables(spark, data_dir)
     return validate_ride_files(t.ride_files, t.trip_lines)
 
@@ -156,6 +160,7 @@ def detect_header_drift(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_detect_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header names of each listed file by position, with the raw column each binds to."""
     t = Tables(spark, data_dir)
     return detect_header_drift(t.ride_files, t.trip_lines)
 
@@ -209,6 +214,7 @@ def reload_ride_months_job(spark: SparkSession, raw_root: str, manifest: DataFra
 
 
 def run_reload_ride_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ride dataset after reloading the latest period from its files."""
     t = Tables(spark, data_dir)
     current = t.trips.select(*RIDE_COLUMNS, F.year("Trip_starttime").alias("year"),
                              F.month("Trip_starttime").alias("month"))
@@ -233,5 +239,6 @@ def ingest_station_file_job(spark: SparkSession, lines: DataFrame, raw_root: str
 
 
 def run_ingest_station_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stations parsed from the older station CSV snapshot."""
     stations, _ = ingest_station_file(Tables(spark, data_dir).station_lines)
     return stations

@@ -68,14 +68,17 @@ def analytics_from_raw(raw: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def run_build_rides_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride fact rows built from the landed ``trips`` table of ``data_dir``."""
     return build_rides_fact(Tables(spark, data_dir).trips)
 
 
 def run_build_dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station dimension rows built from the ``stations`` snapshot of ``data_dir``."""
     return build_dim_stations(Tables(spark, data_dir).stations)
 
 
 def run_build_rides_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rides with route and route mean, from ``trips`` and ``stations``."""
     t = Tables(spark, data_dir)
     return analytics_from_raw(t.trips, t.stations)
 
