@@ -102,30 +102,33 @@ def run_quarantine_ride_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ride_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed file: line counts, parse outcome, header form and strays.
 
-    One pass over the lines: each data line is classified, then counts are
-    partially aggregated per file and attached to the manifest.
+    One pass over the data lines: each is classified, then counts are
+    partially aggregated per file and attached to the manifest together with
+    the header (line 0) of each file.
     """
     parsed = parse_ride_lines(manifest, lines, include_blank=True)
     per_file_data = parsed.groupBy("file_id").agg(
+        F.count("*").alias("data_lines"),
+        F.count_if(F.col("line") == "").alias("blank_data_lines"),
         F.count_if(F.col("reason").isNull()).alias("good_rows"),
         F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "blank")).alias("bad_rows"),
         F.count_if(F.col("reason").isNull()
                    & (month_label(F.col("Trip_starttime")) != F.col("period"))).alias("stray_rows"),
     )
-    per_file_lines = lines.groupBy("file_id").agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("line") == "").alias("blank_lines"),
-    )
+    # Line 0 comes from the header bindings, so the lines are read only once.
     headers = header_bindings(manifest, lines).select("file_id", "header", "has_bom")
     out = (manifest.select("file_id", file_name_from_url(F.col("url")).alias("file_name"), "period")
            .join(headers, "file_id", "left")
-           .join(per_file_lines, "file_id", "left")
-           .join(per_file_data, "file_id", "left"))
+           .join(per_file_data, "file_id", "left")
+           .withColumn("lines", F.coalesce("data_lines", F.lit(0))
+                       + F.when(F.col("header").isNotNull(), 1).otherwise(0))
+           .withColumn("blank_lines", F.coalesce("blank_data_lines", F.lit(0))
+                       + F.when(F.col("header") == "", 1).otherwise(0)))
     zero = F.lit(0).cast("long")
     return out.select(
         "file_id", "file_name", "period",
-        F.coalesce("lines", zero).alias("lines"),
-        F.coalesce("blank_lines", zero).alias("blank_lines"),
+        F.col("lines").cast("long").alias("lines"),
+        F.col("blank_lines").cast("long").alias("blank_lines"),
         F.coalesce("good_rows", zero).alias("good_rows"),
         F.coalesce("bad_rows", zero).alias("bad_rows"),
         header_form(F.col("header")).alias("header_form"),
