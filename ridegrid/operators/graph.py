@@ -60,28 +60,49 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     return ranks
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """One contraction step on edges ``(u, v)`` with ``u > v``.
+
+    Every node finds the smallest node ``m`` among itself and its neighbours
+    (all neighbours when ``larger_only``, else only its smaller ones).  Its
+    larger (respectively smaller) neighbours are then linked to ``m`` instead.
+    """
+    if larger_only:
+        around = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        moved = around.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        moved = (edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                      .union(least.select("u", F.col("m").alias("v"))))
+    return moved.where(F.col("u") != F.col("v")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph ``(a, b)``.
 
-    Every node starts labelled with its own id and repeatedly takes the
-    smallest label among itself and its neighbours; when no label changes,
-    each node's label is the smallest id of its component.  Returns
-    ``(node, component)``.
+    Alternates two contractions that hang a node's larger neighbours, then its
+    smaller ones, under the smallest node it knows.  Paths shorten by about
+    half per round, so the number of rounds grows with the logarithm of the
+    longest path.  The loop ends when a round changes no edge; each node then
+    hangs directly under the smallest node of its component.
+
+    Returns ``(node, component)``, with ``component`` the smallest node id.
+    A self-loop makes its node a component of its own; edges with a null end
+    are ignored.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    both = (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-                 .union(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-                 .distinct().checkpoint())
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        offered = (both.join(labels.withColumnRenamed("node", "v"), "v")
-                       .groupBy(F.col("u").alias("node")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offered, "node", "left")
-                     .select("node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"))
-                     .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
+    shared_dir(edges.sparkSession)
+    given = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    stars = (given.where(F.col("a") != F.col("b"))
+                  .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint())
+    print_of = F.struct(F.count("*"), F.bit_xor(F.xxhash64("u", "v")))
+    before = stars.select(print_of).first()[0]
+    while True:
+        stars = _stars(_stars(stars, larger_only=True), larger_only=False).checkpoint()
+        now = stars.select(print_of).first()[0]
+        if now == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
+    return (nodes.join(stars.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left")
+                 .select("node", F.coalesce("root", "node").alias("component")))
