@@ -132,7 +132,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
-    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp")
+    roots = connected_components(near_links(distinct, max_bits).checkpoint()).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").select("fp", "least", F.coalesce("component", "fp").alias("root"))
     named = (rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
                    .select("fp", "component_id"))
