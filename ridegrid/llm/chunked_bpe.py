@@ -1,9 +1,10 @@
 """Encoding many texts with a public tokenizer, each distinct word once per task.
 
 The tokenizers used here never join text across the start of a white-space run,
-so a text's tokens are the tokens of its chunks, one after another, where a
-chunk is a white-space run with the word behind it.  Words repeat far more often
-than texts do: a task keeps the chunks it has met and encodes only new ones.
+nor a letter to ASCII punctuation behind it.  So a text's tokens are the tokens of
+its chunks, one after another, where a chunk is a white-space run with the word
+behind it, or the rest of a word from its first punctuation on.  Chunks repeat far
+more often than texts do: a task keeps those it has met and encodes only new ones.
 """
 
 from __future__ import annotations
@@ -11,18 +12,20 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import Any
 
-import numpy as np
-
 # Unicode white space as the tokenizers' own patterns see it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
+LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+CHUNKS = re.compile(f"[{SPACE}]*(?:[{LATIN}]+(?=[!-/:-@\\[-`{{-~])|[^{SPACE}]+)|[{SPACE}]+").findall
 # Chunks remembered per task; beyond it the memory starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 # Longer chunks are rare and heavy, so they are encoded again instead of kept.
 LONGEST_KEPT = 64
+# Texts are encoded together until they hold so many characters.
+TOGETHER = 1_000_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -37,9 +40,9 @@ def version(tokenizer_json: str) -> str:
 
 
 class ChunkEncoder:
-    """Maps texts to a list with one value per chunk, computed from its token ids."""
+    """Gives each chunk of a text the value that ``value(chunk, token ids)`` computes for it."""
 
-    def __init__(self, tokenizer_json: str, value: Callable[[list[int]], Any]):
+    def __init__(self, tokenizer_json: str, value: Callable[[str, list[int]], Any]):
         # A task has one core; the library's own threads would only compete for it.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -48,33 +51,42 @@ class ChunkEncoder:
         self._value = value
         self._known: dict[str, Any] = {}
 
-    def values(self, text: str) -> Iterable[Any]:
-        chunks = CHUNKS(text)
+    def values(self, texts: Iterable[str | None]) -> Iterator[list[Any]]:
+        """For each text, in order, the values of its chunks; a null text has none."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= TOGETHER:
+                yield from self._together(waiting)
+                waiting, size = [], 0
+        yield from self._together(waiting)
+
+    def _together(self, texts: list[str]) -> Iterator[list[Any]]:
         known = self._known
-        try:
-            return [known[c] for c in chunks]
-        except KeyError:
-            pass
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({c for c in chunks if c not in known})
+        chunked = [CHUNKS(text) for text in texts]
+        here = dict.fromkeys(chain.from_iterable(chunked))
+        here = dict(zip(here, map(known.get, here)))
+        new = [c for c, value in here.items() if value is None]
         encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {c: self._value(e.ids) for c, e in zip(new, encoded)}
-        all_values = [known[c] if c in known else found[c] for c in chunks]
-        known.update((c, v) for c, v in found.items() if len(c) <= LONGEST_KEPT)
-        return all_values
+        values = [self._value(c, e.ids) for c, e in zip(new, encoded)]
+        here.update(zip(new, values))
+        known.update((c, v) for c, v in zip(new, values) if len(c) <= LONGEST_KEPT)
+        for chunks in chunked:
+            yield list(map(here.__getitem__, chunks))
 
 
 _ENCODERS: dict[tuple[str, str], ChunkEncoder] = {}
 
 
-def encoder(tokenizer_json: str, kind: str) -> ChunkEncoder:
-    """This process's encoder for the tokenizer; Python workers serve many tasks and keep it.
+def encoder(tokenizer_json: str, value: Callable[[str, list[int]], Any]) -> ChunkEncoder:
+    """This process's encoder for the tokenizer and ``value``, a module's function.
 
-    ``kind`` is ``"count"`` (number of ids) or ``"ids"`` (little-endian unsigned 32-bit ids).
+    Python workers serve many tasks and keep what they have encoded.
     """
-    key = (version(tokenizer_json), kind)
+    key = (version(tokenizer_json), value.__module__ + value.__qualname__)
     if key not in _ENCODERS:
-        value = len if kind == "count" else lambda ids: np.array(ids, "<u4").tobytes()
         _ENCODERS[key] = ChunkEncoder(tokenizer_json, value)
     return _ENCODERS[key]

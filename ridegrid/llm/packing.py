@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ridegrid.llm import chunked_bpe
 
 WINDOW = 2048
-END_ID = 1
+END = np.array([1], "<u4").tobytes()
 # Costs of cutting a document, in tokens of padding.
 SENTENCE_CUT, HARD_CUT = 8, 32
 # Inside a sentence a cut may fall at every so many tokens.
@@ -36,7 +36,10 @@ HARD_STEP = 64
 # Windows solved together; the last few stay open until more text has come.
 SOLVED_TOGETHER, LEFT_OPEN = 256, 4
 
-SENTENCE_END = re.compile(r"[.!?…。！？][\"')\]»”]*$|\n").search
+# Bits above every token id.
+ENDED_BEFORE, ENDS_AFTER = np.uint32(1 << 31), np.uint32(1 << 30)
+SENTENCE_END = re.compile(r"[.!?…。！？][\"')\]»”]*$").search
+LINE_START = re.compile(r"\s*\n").match
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, padding long")
 
@@ -74,25 +77,25 @@ def choose_cuts(at: np.ndarray, penalty: np.ndarray, window: int) -> list[int]:
 
 
 def candidates(docs: list[Document], step: int = HARD_STEP) -> tuple[np.ndarray, np.ndarray]:
-    """Cut positions in the joined stream of the documents' open ids, with their penalties."""
-    places, costs, base = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0
-    for doc in docs:
-        n = len(doc.ids) - doc.done
-        soft = doc.cuts[doc.cuts > doc.done] - doc.done
-        soft = np.append(soft[soft < n], n)
-        # A grid fills the gaps between sentence ends that are longer than a step.
-        hard = np.arange(step, n, step)
-        gap_end = np.searchsorted(soft, hard)
-        gap = soft[gap_end] - np.where(gap_end > 0, soft[gap_end - 1], 0)
-        hard = np.setdiff1d(hard[gap > step], soft)
-        own = np.concatenate([soft, hard])
-        cost = np.concatenate([np.full(len(soft), SENTENCE_CUT), np.full(len(hard), HARD_CUT)])
-        cost[len(soft) - 1] = 0  # the document's end
-        order = np.argsort(own)
-        places.append(base + own[order])
-        costs.append(cost[order])
-        base += n
-    return np.concatenate(places), np.concatenate(costs)
+    """Cut positions in the joined stream of the documents' open ids, with their penalties.
+
+    Only the first document may be packed in part.
+    """
+    ends = np.cumsum([len(d.ids) - d.done for d in docs])
+    starts = ends - [len(d.ids) for d in docs]
+    soft = np.concatenate([d.cuts + start for d, start in zip(docs, starts.tolist())])
+    soft = soft[soft > 0]
+    at = np.concatenate([[0], ends, soft])
+    cost = np.concatenate([np.zeros(len(ends) + 1, np.int64), np.full(len(soft), SENTENCE_CUT)])
+    order = np.argsort(at)
+    at, cost = at[order], cost[order]
+    # A grid fills the gaps that are longer than a step.
+    gaps = np.flatnonzero(np.diff(at) > step)
+    if len(gaps):
+        hard = np.concatenate([np.arange(a + step, b, step) for a, b in zip(at[gaps].tolist(), at[gaps + 1].tolist())])
+        places = np.searchsorted(at, hard)
+        at, cost = np.insert(at, places, hard), np.insert(cost, places, HARD_CUT)
+    return at, cost
 
 
 class Packer:
@@ -135,16 +138,20 @@ class Packer:
         self.waiting = sum(len(d.ids) - d.done for d in self.open)
 
 
-def tokenise(doc_id: int | None, text: str, encoder: chunked_bpe.ChunkEncoder) -> Document:
-    """The text's ids with the end id behind them, and the places after its sentences."""
-    parts = encoder.values(text)
-    ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
-    chunks = chunked_bpe.CHUNKS(text)
-    # A sentence ends with its punctuation, or before a chunk that starts a new line.
-    cuts = [end for end, c in zip(ends.tolist(), chunks) if c[-1] in ".!?…。！？\"')]»”" and SENTENCE_END(c)]
-    cuts += [end for end, c in zip(ends.tolist(), chunks[1:]) if c[0] == "\n"]
-    ids = np.frombuffer(b"".join(parts) + np.array([END_ID], "<u4").tobytes(), "<u4")
-    return Document(doc_id, ids, np.unique(np.array(cuts, np.int64)))
+def chunk_ids(chunk: str, ids: list[int]) -> bytes:
+    """The chunk's ids, with a mark where a sentence ends before its first or after its last."""
+    marked = np.array(ids, "<u4")
+    if len(ids):
+        marked[0] |= ENDED_BEFORE * (LINE_START(chunk) is not None)
+        marked[-1] |= ENDS_AFTER * (SENTENCE_END(chunk) is not None)
+    return marked.tobytes()
+
+
+def document(doc_id: int | None, chunks: list[bytes]) -> Document:
+    """A text's ids with the end id behind them, and the places between its sentences."""
+    marked = np.frombuffer(b"".join(chunks) + END, "<u4")
+    cuts = np.flatnonzero((marked[:-1] & ENDS_AFTER) | (marked[1:] & ENDED_BEFORE)) + 1
+    return Document(doc_id, marked & (ENDS_AFTER - 1), cuts)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFrame:
@@ -172,11 +179,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
         def batch_of(pieces: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*pieces), schema)], schema=schema)
 
-        encoder = chunked_bpe.encoder(tokenizer_json, "ids")
+        encoder = chunked_bpe.encoder(tokenizer_json, chunk_ids)
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                if pieces := list(packer.add(tokenise(doc_id, text or "", encoder))):
+            texts = encoder.values(batch.column("text").to_pylist())
+            for doc_id, chunks in zip(batch.column("doc_id").to_pylist(), texts):
+                if pieces := list(packer.add(document(doc_id, chunks))):
                     yield batch_of(pieces)
         if pieces := list(packer.flush()):
             yield batch_of(pieces)

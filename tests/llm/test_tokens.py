@@ -16,9 +16,10 @@ TEXTS = ODD_TEXTS + random_texts(300)
 def test_chunks_give_the_whole_texts_ids(tokenizer_dir, name):
     path = os.path.join(tokenizer_dir, name)
     whole = Tokenizer.from_file(path)
-    encoder = chunked_bpe.ChunkEncoder(chunked_bpe.read_tokenizer(path), list)
-    for text in TEXTS + TEXTS[:20]:
-        ids = [i for part in encoder.values(text or "") for i in part]
+    encoder = chunked_bpe.ChunkEncoder(chunked_bpe.read_tokenizer(path), lambda chunk, ids: ids)
+    texts = TEXTS + TEXTS[:20]
+    for text, parts in zip(texts, encoder.values(texts), strict=True):
+        ids = [i for part in parts for i in part]
         assert ids == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
