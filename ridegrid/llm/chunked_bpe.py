@@ -1,10 +1,11 @@
 """Encoding many texts with a public tokenizer, each distinct word once per task.
 
 The tokenizers used here never join text across the start of a white-space run,
-nor a letter to ASCII punctuation behind it.  So a text's tokens are the tokens of
-its chunks, one after another, where a chunk is a white-space run with the word
-behind it, or the rest of a word from its first punctuation on.  Chunks repeat far
-more often than texts do: a task keeps those it has met and encodes only new ones.
+nor a letter or digit to a punctuation mark behind it.  So a text's tokens are the
+tokens of its chunks, one after another, whichever of these places the text is cut
+at.  Chunks repeat far more often than texts do: a task keeps those it has met and
+encodes only new ones.  Arrow's kernels cut the texts and put the ids together, so
+Python handles distinct chunks only.
 """
 
 from __future__ import annotations
@@ -12,20 +13,27 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
-from typing import Any
-
-# Unicode white space as the tokenizers' own patterns see it.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
-CHUNKS = re.compile(f"[{SPACE}]*(?:[{LATIN}]+(?=[!-/:-@\\[-`{{-~])|[^{SPACE}]+)|[{SPACE}]+").findall
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Unicode white space as the tokenizers' own patterns see it, besides blanks and line feeds.
+OTHER_SPACE = r"\t\x0b-\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# Texts with such white space, with runs of it, or with the cut mark itself.
+UNUSUAL = rf"[\x00{OTHER_SPACE}]|[ \n][ \n]"
+CUT = "\x00"
+# Marks that no special token of these tokenizers holds.
+BEFORE_PUNCTUATION = r"([\pL\pN])([.,;:!?)])"
+SPACE = re.sub(r"\\x\{(\w+)\}", lambda m: chr(int(m[1], 16)), OTHER_SPACE) + r" \n"
+CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 # Chunks remembered per task; beyond it the memory starts afresh.
 REMEMBERED = 1_200_000
 # Longer chunks are rare and heavy, so they are encoded again instead of kept.
 LONGEST_KEPT = 64
-# Texts are encoded together until they hold so many characters.
-TOGETHER = 1_000_000
+# Bytes of texts that are encoded together.
+TOGETHER = 16_000_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -39,49 +47,74 @@ def version(tokenizer_json: str) -> str:
     return hashlib.sha256(tokenizer_json.encode()).hexdigest()
 
 
+def plain_ids(chunk: str, ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit ids."""
+    return np.array(ids, "<u4").tobytes()
+
+
 class ChunkEncoder:
-    """Gives each chunk of a text the value that ``value(chunk, token ids)`` computes for it."""
+    """Encodes texts; ``value(chunk, ids)`` may add marks to a chunk's ids and gives their bytes."""
 
-    def __init__(self, tokenizer_json: str, value: Callable[[str, list[int]], Any]):
+    def __init__(self, tokenizer_json: str, value: Callable[[str, list[int]], bytes] = plain_ids):
         # A task has one core; the library's own threads would only compete for it.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._value = value
-        self._known: dict[str, Any] = {}
-
-    def values(self, texts: Iterable[str | None]) -> Iterator[list[Any]]:
-        """For each text, in order, the values of its chunks; a null text has none."""
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(text or "")
-            size += len(waiting[-1])
-            if size >= TOGETHER:
-                yield from self._together(waiting)
-                waiting, size = [], 0
-        yield from self._together(waiting)
-
-    def _together(self, texts: list[str]) -> Iterator[list[Any]]:
+        self._known: dict[str, bytes] = {}
+
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; a null text has none."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        groups = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // TOGETHER
+        starts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(texts)]):
+            yield from self._together(texts.slice(start, end - start))
+
+    def _together(self, texts: pa.Array) -> list[np.ndarray]:
+        unusual = pc.match_substring_regex(texts, UNUSUAL)
+        found: list[np.ndarray] = [np.empty(0, "<u4")] * len(texts)
+        cut = texts.filter(pc.invert(unusual))
+        for space in " ", "\n":
+            cut = pc.replace_substring(cut, space, CUT + space)
+        cut = pc.split_pattern(pc.replace_substring_regex(cut, BEFORE_PUNCTUATION, rf"\1{CUT}\2"), CUT)
+        rest = pa.array([CHUNKS(t) for t in texts.filter(unusual).to_pylist()], cut.type)
+        for chosen, chunks in ((pc.invert(unusual), cut), (unusual, rest)):
+            for place, ids in zip(pc.indices_nonzero(chosen).to_pylist(), self._of_chunks(chunks)):
+                found[place] = ids
+        return found
+
+    def _of_chunks(self, chunks: pa.ListArray) -> list[np.ndarray]:
+        """Ids of texts that are given as lists of chunks."""
+        coded = chunks.flatten().dictionary_encode()
+        if not len(coded):
+            return [np.empty(0, "<u4")] * len(chunks)
+        values = pa.array(self._values(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        _, offsets, data = values.buffers()
+        ends = np.frombuffer(offsets, np.int64)[chunks.offsets.to_numpy()] // 4
+        ids = np.frombuffer(data, "<u4") if data else np.empty(0, "<u4")
+        return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+    def _values(self, distinct: list[str]) -> list[bytes]:
         known = self._known
         if len(known) > REMEMBERED:
             known.clear()
-        chunked = [CHUNKS(text) for text in texts]
-        here = dict.fromkeys(chain.from_iterable(chunked))
-        here = dict(zip(here, map(known.get, here)))
-        new = [c for c, value in here.items() if value is None]
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        values = [self._value(c, e.ids) for c, e in zip(new, encoded)]
-        here.update(zip(new, values))
-        known.update((c, v) for c, v in zip(new, values) if len(c) <= LONGEST_KEPT)
-        for chunks in chunked:
-            yield list(map(here.__getitem__, chunks))
+        values = list(map(known.get, distinct))
+        places = [i for i, value in enumerate(values) if value is None]
+        encoded = self._tokenizer.encode_batch_fast([distinct[i] for i in places], add_special_tokens=False)
+        for i, e in zip(places, encoded):
+            chunk = distinct[i]
+            values[i] = value = self._value(chunk, e.ids)
+            if len(chunk) <= LONGEST_KEPT:
+                known[chunk] = value
+        return values
 
 
 _ENCODERS: dict[tuple[str, str], ChunkEncoder] = {}
 
 
-def encoder(tokenizer_json: str, value: Callable[[str, list[int]], Any]) -> ChunkEncoder:
+def encoder(tokenizer_json: str, value: Callable[[str, list[int]], bytes] = plain_ids) -> ChunkEncoder:
     """This process's encoder for the tokenizer and ``value``, a module's function.
 
     Python workers serve many tasks and keep what they have encoded.

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ridegrid.llm import chunked_bpe
 
 WINDOW = 2048
-END = np.array([1], "<u4").tobytes()
+END = np.uint32(1)
 # Costs of cutting a document, in tokens of padding.
 SENTENCE_CUT, HARD_CUT = 8, 32
 # Inside a sentence a cut may fall at every so many tokens.
@@ -147,9 +147,9 @@ def chunk_ids(chunk: str, ids: list[int]) -> bytes:
     return marked.tobytes()
 
 
-def document(doc_id: int | None, chunks: list[bytes]) -> Document:
+def document(doc_id: int | None, marked: np.ndarray) -> Document:
     """A text's ids with the end id behind them, and the places between its sentences."""
-    marked = np.frombuffer(b"".join(chunks) + END, "<u4")
+    marked = np.append(marked, END)
     cuts = np.flatnonzero((marked[:-1] & ENDS_AFTER) | (marked[1:] & ENDED_BEFORE)) + 1
     return Document(doc_id, marked & (ENDS_AFTER - 1), cuts)
 
@@ -182,9 +182,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
         encoder = chunked_bpe.encoder(tokenizer_json, chunk_ids)
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         for batch in batches:
-            texts = encoder.values(batch.column("text").to_pylist())
-            for doc_id, chunks in zip(batch.column("doc_id").to_pylist(), texts):
-                if pieces := list(packer.add(document(doc_id, chunks))):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(batch.column("text"))):
+                if pieces := list(packer.add(document(doc_id, ids))):
                     yield batch_of(pieces)
         if pieces := list(packer.flush()):
             yield batch_of(pieces)

@@ -27,15 +27,11 @@ def squeeze_space(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " "))
 
 
-def chunk_length(chunk: str, ids: list[int]) -> int:
-    return len(ids)
-
-
 def _count_texts(texts: DataFrame, tokenizer_json: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunked_bpe.encoder(tokenizer_json, chunk_length)
+        encoder = chunked_bpe.encoder(tokenizer_json)
         for batch in batches:
-            counts = pa.array([sum(v) for v in encoder.values(batch.column("text").to_pylist())], pa.int64())
+            counts = pa.array([len(ids) for ids in encoder.ids(batch.column("text"))], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), counts], ["digest", "n_tokens"])
 
     return texts.select("digest", "text").mapInArrow(rows, "digest binary, n_tokens long")

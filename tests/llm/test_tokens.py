@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_texts import ODD_TEXTS, random_texts
 from tokenizers import Tokenizer
@@ -16,11 +17,10 @@ TEXTS = ODD_TEXTS + random_texts(300)
 def test_chunks_give_the_whole_texts_ids(tokenizer_dir, name):
     path = os.path.join(tokenizer_dir, name)
     whole = Tokenizer.from_file(path)
-    encoder = chunked_bpe.ChunkEncoder(chunked_bpe.read_tokenizer(path), lambda chunk, ids: ids)
+    encoder = chunked_bpe.ChunkEncoder(chunked_bpe.read_tokenizer(path))
     texts = TEXTS + TEXTS[:20]
-    for text, parts in zip(texts, encoder.values(texts), strict=True):
-        ids = [i for part in parts for i in part]
-        assert ids == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
+    for text, ids in zip(texts, encoder.ids(pa.array(texts)), strict=True):
+        assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
 def frame(spark, texts=TEXTS):
