@@ -20,7 +20,6 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm.word_windows import split_words
 from ridegrid.session import shared_dir
 
 # Labelled texts used for fitting, at most; a fixed share of larger sets is drawn by hash.
@@ -73,7 +72,7 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}@$*]+"), lambda w: w != "")
     pairs = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"))
-    contexts = (texts.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(pairs)).alias("p"))
+    contexts = (texts.select("toxic", words.alias("words")).select("toxic", F.explode(pairs).alias("p"))
                      .select("toxic", "p.before", "p.word").where("word IS NOT NULL")
                      .groupBy("word", "before").agg(F.max("toxic").alias("any"), F.min("toxic").alias("all")))
     counted = (contexts.groupBy("word").agg(F.count("*").alias("n"), F.sum((F.col("any") + F.col("all")) / 2).alias("toxic"))
