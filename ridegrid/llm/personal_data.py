@@ -141,6 +141,8 @@ def all_spans(texts: list[str], tagger: Tagger) -> Iterator[tuple[list[Span], li
         for kind, start, end in added:
             start += len(text[start:end]) - len(text[start:end].lstrip())
             end = start + len(text[start:end].rstrip(" .,;:!?-"))
+            if text[start - 1:start] == "(" and text.find(")", start, end) >= 0 > text.find("(", start, end):
+                start -= 1
             free = all(end <= a or b <= start for _, a, b in base)
             if free and start < end and plausible(kind, text[start:end]):
                 more.append((kind, start, end))
@@ -198,14 +200,17 @@ def training_windows(contexts: list[str], count: int, seed: int) -> tuple[np.nda
     return chars, tags
 
 
-def train_tagger(docs: DataFrame, windows: int = TRAINED_WINDOWS, hidden: int = 24, epochs: int = 8, seed: int = 7) -> Tagger:
+def train_tagger(docs: DataFrame, windows: int = TRAINED_WINDOWS, hidden: int = 24, epochs: int = 10, seed: int = 7) -> Tagger:
     """Train on windows made from at most ``CONTEXT_TEXTS`` texts of ``docs``, drawn by hash among those with digits."""
     around_digits = F.regexp_extract("text", "(?s).{0,2000}[0-9@].{0,2000}", 0)
-    drawn = (docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h"), "text")
-                 .orderBy("h", "text").limit(CONTEXT_TEXTS).select(around_digits.alias("text")).collect())
+    candidates = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h"), "text")
+    # Only hashes are ordered, so that no task sends texts that are not drawn.
+    last = candidates.select("h").distinct().orderBy("h").limit(CONTEXT_TEXTS).agg(F.max("h")).first()[0]
+    drawn = (candidates.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.min(around_digits).alias("text"))
+                       .orderBy("h").collect())
     chars, tags = training_windows([row["text"] for row in drawn], windows, seed)
     tagger = Tagger.fresh(1 + 2 * len(KINDS), hidden, seed)
-    tagger.fit(chars, tags, epochs, batch=100, rate=0.02, seed=seed)
+    tagger.fit(chars, tags, epochs, batch=60, rate=0.02, seed=seed)
     return tagger
 
 
