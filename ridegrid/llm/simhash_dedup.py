@@ -64,7 +64,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
+            texts = batch.column("text")
+            found = np.array([fingerprint(t, shingle_words) for part in range(0, len(texts), 500)
+                              for t in texts.slice(part, 500).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
     kept = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -14,11 +14,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridegrid.session import shared_dir
 
@@ -34,6 +36,7 @@ SECOND_PERSON = frozenset(
 NEAR = 6
 # Digits and signs that stand for letters in disguised words.
 DISGUISES = str.maketrans("013457@$", "oieastas")
+CAPITALS = re.compile("[^A-Z]+")
 WORDS = re.compile(r"[^\W_]+(?:[@$*][^\W_]+)*").findall
 FEATURES = ("lexicon", "lexicon_distinct", "lexicon_strength", "near_reader", "disguised", "capitals", "punctuation",
             "exclamations", "log_words")
@@ -61,9 +64,6 @@ def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
             text.count("!") / size, math.log(n)]
 
 
-CAPITALS = re.compile("[^A-Z]+")
-
-
 def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """Words that labelled texts (``text``, ``toxic``) tie to toxicity, each with its log-odds.
 
@@ -91,16 +91,23 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
 
 
 def with_features(docs: DataFrame, lexicon: dict[str, float], keep: str) -> DataFrame:
-    """``keep`` (one column's name) and the feature array of each row of ``docs``."""
+    """``keep`` (one column's name) and the feature array of each row of ``docs``.
+
+    If ``keep`` is a struct, the text is its field.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(t, lexicon) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("kept"), pa.array(found, pa.list_(pa.float64()))],
-                                             ["kept", "features"])
+            kept = batch.column("kept")
+            texts = pc.struct_field(kept, "text") if pa.types.is_struct(kept.type) else batch.column("text")
+            found = [features(t, lexicon) for part in range(0, len(texts), 500) for t in texts.slice(part, 500).to_pylist()]
+            yield pa.RecordBatch.from_arrays([kept, pa.array(found, pa.list_(pa.float64()))], ["kept", "features"])
 
     kind = docs.schema[keep].dataType.simpleString()
-    rows_of = docs.select(F.col(keep).alias("kept"), F.col("text").cast("string").alias("text"))
+    given = [F.col(keep).alias("kept")]
+    if not isinstance(docs.schema[keep].dataType, StructType):  # a struct brings its own text
+        given.append(F.col("text").cast("string").alias("text"))
+    rows_of = docs.select(*given)
     return rows_of.mapInArrow(rows, f"kept {kind}, features array<double>").withColumnRenamed("kept", keep)
 
 
@@ -181,8 +188,8 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` whose score is below 0.5, with all their columns."""
-    whole = docs.withColumn("_row", F.struct(*docs.columns))
-    return model.score(whole.select("_row", "text"), "_row").where("score < 0.5").select("_row.*")
+    whole = docs.select(F.struct(*docs.columns).alias("_row"))
+    return model.score(whole, "_row").where("score < 0.5").select("_row.*")
 
 
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
