@@ -8,20 +8,23 @@ lost executor only recomputes from the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.session import shared_dir
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
-             max_iterations: int = 500, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+             check_every: int = 10) -> DataFrame:
     """PageRank of a weighted directed graph ``(src, dst, weight)``.
 
     Returns ``(node, rank)`` summing to 1, the fixed point of
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N)``.
-    Power iteration stops once the L1 change over ``check_every`` iterations
-    falls below ``tolerance``.
+    Power iteration stops once no rank changes by more than ``tolerance`` of
+    itself in one step; the distance to the fixed point shrinks by ``damping``
+    per step, so this always happens.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -39,7 +42,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
                   .checkpoint())
     dangling = nodes.where(F.col("out_w") == 0).select("node")
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         # ``ranks`` is read twice per step (dangling mass and link flow), so it
         # is checkpointed every step; otherwise the plan would double in size.
         dangling_mass = ranks.join(dangling, "node").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
@@ -51,7 +54,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
                     .checkpoint())
         if i % check_every == 0:
             change = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
-                         .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+                         .agg(F.max(F.abs(F.col("rank") / F.col("old") - 1))).first()[0])
             ranks = new
             if change is not None and change < tolerance:
                 break

@@ -5,56 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.operators.joins import BROADCAST_ROW_LIMIT, size_checked_broadcast
-
 _BUCKETS = 4096
 
 
-def _unit_interval(h: Column) -> Column:
-    """A 64-bit hash mapped onto [0, 1)."""
-    return (h.cast("double") + F.lit(9.223372036854775808e18)) / F.lit(1.8446744073709552e19)
-
-
 def stratified_sample(df: DataFrame, stratum: Column, sizes: DataFrame, seed: int) -> DataFrame:
     """Exactly ``k`` rows per stratum, uniform without replacement.
 
-    ``sizes`` holds ``(_stratum, n, k)``.  Every row gets a seeded hash of its
-    content; a stratum keeps its ``k`` rows of smallest hash.  Candidates are
-    first limited to hashes below a per-stratum cut comfortably above the
-    expected k-th value (every row when that cut would not yield k), then
-    counted in fine hash buckets; all buckets below the one holding the k-th
-    row are kept whole and only that boundary bucket is ranked.  Copies of a
-    row share a hash and are ordered by a row id; they are indistinguishable,
-    so the sampled rows are the same on every run with the same seed.
+    ``sizes`` holds ``(_stratum, k)``.  Equal rows are numbered, and each row gets
+    a seeded hash of its content and number; a stratum keeps its ``k`` rows of
+    smallest hash.  A histogram of the hashes shows in which bucket the k-th row
+    lies: the buckets below are kept whole, those above are never ranked, and
+    ranks are taken within a bucket.  Copies are drawn independently, and the
+    same seed draws the same rows however the input is partitioned.
     """
     cols = df.columns
-    keyed = df.select("*", stratum.alias("_stratum"),
-                      F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).alias("_h"),
-                      F.monotonically_increasing_id().alias("_row"))
-    keyed = keyed.withColumn("_p", _unit_interval(F.col("_h")))
-    cut = F.least(F.lit(1.0), (F.col("k") + 6 * F.sqrt("k") + 10) / F.col("n"))
-    limits = sizes.select("_stratum", "k", cut.alias("_cut"))
-    # One row per stratum: counted once, broadcast only under the row limit.
-    limits_side, strata = size_checked_broadcast(limits)
-    small = strata <= BROADCAST_ROW_LIMIT
-    pre = keyed.join(limits_side, "_stratum")
-    found = (pre.where(F.col("_p") < F.col("_cut")).groupBy("_stratum").agg(F.count("*").alias("_found")))
-    limits2 = (limits.join(found, "_stratum", "left")
-                     .select("_stratum", "k", F.when(F.coalesce("_found", F.lit(0)) >= F.col("k"), F.col("_cut"))
-                             .otherwise(F.lit(1.0)).alias("_cut")))
-    cand = (keyed.join(F.broadcast(limits2) if small else limits2, "_stratum").where(F.col("_p") < F.col("_cut"))
-                 .withColumn("_b", F.least(F.floor(F.col("_p") / F.col("_cut") * _BUCKETS), F.lit(_BUCKETS - 1))))
-    per_bucket = cand.groupBy("_stratum", "_b").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy("_stratum").orderBy("_b")
-    cum = per_bucket.select("_stratum", "_b", "_c", F.sum("_c").over(w).alias("_cum"))
-    k_of = limits2.select("_stratum", "k")
-    boundary = (cum.join(k_of, "_stratum").where(F.col("_cum") >= F.col("k"))
-                   .groupBy("_stratum").agg(F.min(F.struct("_b", "_cum", "_c", "k")).alias("_x"))
-                   .select("_stratum", F.col("_x._b").alias("_bstar"),
-                           (F.col("_x.k") - (F.col("_x._cum") - F.col("_x._c"))).alias("_need")))
-    marked = cand.join(F.broadcast(boundary) if small else boundary, "_stratum")
-    below = marked.where(F.col("_b") < F.col("_bstar"))
-    edge = marked.where(F.col("_b") == F.col("_bstar"))
-    ranked = edge.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("_stratum").orderBy("_h", "_row"))).where(F.col("_rn") <= F.col("_need"))
-    return below.select(*cols).unionByName(ranked.select(*cols))
+    copies = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    hashed = (copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+                    .select(*cols, stratum.alias("_stratum"), F.xxhash64(F.lit(seed), *cols, "_copy").alias("_h"))
+                    .withColumn("_b", F.shiftright("_h", 52) + _BUCKETS // 2))
+    below = Window.partitionBy("_stratum").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counted = (hashed.groupBy("_stratum", "_b").agg(F.count("*").alias("_n"))
+                     .select("_stratum", "_b", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_before")))
+    needed = (counted.join(sizes.select("_stratum", "k"), counted["_stratum"].eqNullSafe(sizes["_stratum"]))
+                     .select(counted["_stratum"], "_b", (F.col("k") - F.col("_before")).alias("_need")).where("_need > 0"))
+    same = hashed["_stratum"].eqNullSafe(needed["_stratum"]) & (hashed["_b"] == needed["_b"])
+    rank = F.row_number().over(Window.partitionBy(hashed["_stratum"], hashed["_b"]).orderBy("_h"))
+    return hashed.join(needed, same).withColumn("_rank", rank).where("_rank <= _need").select(*cols)

@@ -1,55 +1,21 @@
-"""Bounded-memory summaries computed per partition and merged by Spark."""
+"""Frequent values found with bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Batches are folded in as exact counts and the summary is reduced by the
-    (k+1)-th largest counter whenever it grows past ``k`` -- the mergeable
-    form of the algorithm, so each counter underestimates its key by at most
-    n/(k+1) for a partition of n rows.  Memory is O(k + batch size).
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = pdf["key"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values.astype("int64"),
-                            "rows": 0})
-        total = pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 2000) -> DataFrame:
-    """Keys holding more than ``min_share`` of the non-null rows of ``key``.
+def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 10_000) -> DataFrame:
+    """Values of ``key`` that hold more than about ``min_share`` of its non-null rows.
 
-    Each partition keeps a Misra-Gries summary of ``k`` counters; summaries
-    are summed per key.  With N rows the summed estimate undercounts a key by
-    at most N/(k+1), so reporting estimates above ``(min_share - 1/(k+1)) N``
-    finds every key above ``min_share`` and none at or below that level.
-    Returns ``key, est_rows, share, total``.
+    Each task summarises its rows in a sketch of at most ``k`` counters, and
+    the sketches are merged.  Returns ``key``, ``est_rows`` and ``share``.
     """
-    summaries = (df.where(F.col(key).isNotNull())
-                   .select(F.col(key).cast("string").alias("key"))
-                   .mapInPandas(_misra_gries(k), "key string, count long, rows long"))
-    total = summaries.select(F.sum("rows")).scalar()
-    margin = 1.0 / (k + 1)
-    merged = (summaries.where(F.col("key").isNotNull())
-                       .groupBy("key").agg(F.sum("count").alias("est_rows")))
-    return (merged.where(F.col("est_rows") > (min_share - margin) * total)
-                  .select(F.col("key").alias(key), "est_rows",
-                          (F.col("est_rows") / total).alias("share"), total.alias("total")))
+    most = int(1 / (0.95 * min_share)) + 1  # no more values than this can reach the share
+    summary = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{key}`, {most}, {max(k, most)})").alias("top"), F.count("*").alias("n"))
+    share = F.col("est_rows") / F.col("n")
+    return (summary.select("n", F.inline("top").alias("item", "est_rows"))
+                   .select(F.col("item").alias(key), F.col("est_rows").cast("long").alias("est_rows"), share.alias("share"))
+                   .where(F.col("share") > 0.95 * min_share))

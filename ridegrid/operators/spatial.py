@@ -4,8 +4,8 @@ Points become unit vectors; chord length is monotone in great-circle
 distance.  Space is cut into cubes of side ``c`` and each point is compared
 only with points in the 27 cubes around its own.  Any point outside that
 block is at least ``c`` away, so when a point's k-th nearest candidate lies
-closer than ``c`` its answer is final.  Unresolved points retry with doubled
-``c``; at ``c >= 2`` (the sphere's diameter) every point resolves.
+closer than ``c`` its answer is final.  Unresolved points retry with a ``c`` four
+times as long; at ``c >= 2`` (the sphere's diameter) every point resolves.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.geo import EARTH_RADIUS_KM, haversine_km
+from ridegrid.session import shared_dir
 
 
 def _unit_vector(lat, lon):
@@ -34,6 +35,7 @@ def nearest_neighbours(points: DataFrame, k: int, initial_km: float = 1.0) -> Da
 
     Returns ``id, latitude, longitude, neighbor_id, distance_km, rank``.
     """
+    shared_dir(points.sparkSession)
     x, y, z = _unit_vector(F.col("latitude"), F.col("longitude"))
     pts = points.select("id", "latitude", "longitude", x.alias("x"), y.alias("y"), z.alias("z"))
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=3)]
@@ -62,16 +64,17 @@ def nearest_neighbours(points: DataFrame, k: int, initial_km: float = 1.0) -> Da
         kth = (ranked.where(F.col("rank") <= k).groupBy(*query_key)
                      .agg(F.max("chord").alias("_reach"), F.count("*").alias("_found")))
         ok = kth.where((F.col("_found") >= k) & (F.col("_reach") < size)) if not final else kth
-        done = ranked.where(F.col("rank") <= k).join(ok.select(*query_key), query_key, "left_semi")
+        # Written out, so that the next round's plan does not hold this one.
+        done = ranked.where(F.col("rank") <= k).join(ok.select(*query_key), query_key, "left_semi").checkpoint()
         results.append(done)
         if final:
             break
-        pending = (pending.join(ok.select(F.col("q_id").alias("id"), F.col("q_lat").alias("latitude"),
-                                          F.col("q_lon").alias("longitude")),
-                                ["id", "latitude", "longitude"], "left_anti"))
+        pending = (pending.join(done.select(F.col("q_id").alias("id"), F.col("q_lat").alias("latitude"),
+                                            F.col("q_lon").alias("longitude")),
+                                ["id", "latitude", "longitude"], "left_anti").checkpoint())
         if pending.limit(1).count() == 0:
             break
-        size *= 2.0
+        size *= 4.0
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -27,7 +27,7 @@ def stratified_trip_sample(fact: DataFrame, seed: int = 42, fraction_pct: int =
     month = month_label(F.col("Trip_starttime"))
     counts = fact.groupBy(month.alias("_stratum")).agg(F.count("*").alias("n"))
     k = F.greatest(F.lit(1), F.floor((F.col("n") * fraction_pct + 50) / 100)).cast("long")
-    sizes = counts.select("_stratum", "n", k.alias("k"))
+    sizes = counts.select("_stratum", k.alias("k"))
     return stratified_sample(fact, month, sizes, seed)
 
 

@@ -22,7 +22,7 @@ from ridegrid.sources.ride_csv import (
     parse_ride_lines, require_listed_files,
 )
 from ridegrid.sources.csv_lines import csv_fields, strip_bom
-from ridegrid.sources.sinks import write_ride_months, write_snapshot
+from ridegrid.sources.sinks import clear_partition, write_quarantine, write_ride_months, write_snapshot
 from ridegrid.sources.station_csv import accepted_stations, parse_station_lines, rejected_station_lines
 from ridegrid.sources.tables import Tables
 
@@ -69,7 +69,7 @@ def ingest_ride_files_job(spark: SparkSession, manifest: DataFrame, lines: DataF
     parsed = parse_ride_lines(manifest, lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_ride_months(good_rides(parsed), raw_root)
-        bad_lines(parsed).write.mode("overwrite").parquet(quarantine_root)
+        write_quarantine(bad_lines(parsed), manifest.select("file_id"), quarantine_root)
     finally:
         parsed.unpersist()
     return read_raw_rides(spark, raw_root)
@@ -201,28 +201,33 @@ def reload_ride_months(current: DataFrame, manifest: DataFrame, lines: DataFrame
 def reload_ride_months_job(spark: SparkSession, raw_root: str, manifest: DataFrame, lines: DataFrame,
                            months: list[str], quarantine_root: str) -> DataFrame:
     """Replace the partitions of ``months`` in the raw dataset at ``raw_root``
-    with the rows parsed from those months' files; other partitions stay."""
+    with the rows parsed from those months' files; other partitions stay.
+
+    A month whose files hold no ride of it any more ends up empty.  Quarantine
+    keeps the lines of files that are not reloaded.
+    """
     pin_utc(spark)
-    require_listed_files(manifest.where(F.col("period").isin(*months)), lines)
     chosen = manifest.where(F.col("period").isin(*months))
-    parsed = parse_ride_lines(chosen, lines)
-    start_month = month_label(F.col("Trip_starttime"))
-    good = parsed.where(F.col("reason").isNull())
-    loaded = good.where(start_month.isin(*months)).select(*RAW_RIDE_DATASET_COLUMNS)
-    strays = (good.where(~F.coalesce(start_month.isin(*months), F.lit(False)))
-                  .select("file_id", "line_no", F.lit("outside_reload").alias("reason"), "line"))
+    require_listed_files(chosen, lines)
+    nothing = spark.read.parquet(raw_root).select(*RAW_RIDE_DATASET_COLUMNS).limit(0)
+    loaded, bad = reload_ride_months(nothing, chosen, lines, months)
     write_ride_months(loaded, raw_root)
-    bad_lines(parsed).unionByName(strays).write.mode("overwrite").parquet(quarantine_root)
+    filled = {(r["year"], r["month"]) for r in loaded.select("year", "month").distinct().collect()}
+    for year, month in {(int(m[:4]), int(m[5:7])) for m in months} - filled:
+        clear_partition(nothing, raw_root, year=year, month=month)
+    write_quarantine(bad, chosen.select("file_id"), quarantine_root)
     return read_raw_rides(spark, raw_root)
 
 
 def run_reload_ride_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw ride dataset after reloading the latest period from its files."""
+    """Raw ride dataset, written to a fresh run folder, after reloading the latest period from its files."""
     t = Tables(spark, data_dir)
-    current = t.trips.select(*RIDE_COLUMNS, F.year("Trip_starttime").alias("year"),
-                             F.month("Trip_starttime").alias("month"))
-    result, _ = reload_ride_months(current, t.ride_files, t.trip_lines)
-    return result
+    run = fresh_run_dir(spark, "reload")
+    write_ride_months(t.trips.select(*RIDE_COLUMNS, F.year("Trip_starttime").alias("year"),
+                                     F.month("Trip_starttime").alias("month")), f"{run}/raw/rides")
+    latest = t.ride_files.agg(F.max("period")).first()[0]
+    return reload_ride_months_job(spark, f"{run}/raw/rides", t.ride_files, t.trip_lines,
+                                  [latest] if latest else [], f"{run}/quarantine/rides")
 
 
 # --------------------------------------------------------------------------- station snapshot
@@ -242,6 +247,7 @@ def ingest_station_file_job(spark: SparkSession, lines: DataFrame, raw_root: str
 
 
 def run_ingest_station_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw stations parsed from the older station CSV snapshot."""
-    stations, _ = ingest_station_file(Tables(spark, data_dir).station_lines)
-    return stations
+    """Write raw stations and rejected lines of the older CSV snapshot under a fresh run folder, return the stations."""
+    run = fresh_run_dir(spark, "stations")
+    return ingest_station_file_job(spark, Tables(spark, data_dir).station_lines, f"{run}/raw/stations",
+                                   f"{run}/quarantine/stations")

@@ -20,40 +20,35 @@ from ridegrid.sources.tables import Tables
 
 # --------------------------------------------------------------------------- daily demand forecast
 
-def _median_with_zeros(values, slots: int):
-    """Median of ``slots`` numbers of which ``values`` (sorted) are the
-    non-zero ones and the rest are zero."""
-    zeros = F.lit(slots) - F.size(values)
-
-    def at(i):  # 1-based position in the full sorted list
-        return F.when(F.lit(i) <= zeros, F.lit(0.0)).otherwise(
-            F.element_at(values, (F.lit(i) - zeros).cast("int")).cast("double"))
-
-    if slots % 2:
-        return at(slots // 2 + 1)
-    return (at(slots // 2) + at(slots // 2 + 1)) / 2
-
-
-def station_demand_forecast(fact: DataFrame, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
+def station_demand_forecast(fact: DataFrame, horizon_days: int = 28, half_life_weeks: float = 6) -> DataFrame:
     """Forecast daily departures per station for the last ``horizon_days``
     dates, from earlier dates only.
 
     The forecast for a station and date is the median of that station's
-    departures on the same weekday over the ``weeks`` weeks before the test
-    period (days without rides count as 0).  Daily station counts are small
+    departures on the same weekday over all earlier weeks, in which a week weighs
+    half as much as one ``half_life_weeks`` later (days without rides count as
+    0).  The last test date is that of the latest start.  Daily station counts are small
     and often zero, where the median -- the minimiser of absolute error --
     beats repeating last week's value.
     """
     daily = (fact.where(F.col("Origin_Id").isNotNull())
                  .groupBy("Origin_Id", F.to_date("Trip_starttime").alias("day"))
                  .agg(F.count("*").alias("n")))
-    last_day = daily.select(F.max("day")).scalar()
+    dates = fact.select(F.min(F.to_date("Trip_starttime")).alias("first"), F.max(F.to_date("Trip_starttime")).alias("last"))
+    first_day, last_day = dates.select("first").scalar(), dates.select("last").scalar()
     first_test = F.date_sub(last_day, horizon_days - 1)
     train = daily.where(F.col("day") < first_test)
-    recent = train.where(F.col("day") >= F.date_sub(first_test, 7 * weeks))
-    per_weekday = (recent.groupBy("Origin_Id", F.dayofweek("day").alias("wd"))
-                         .agg(F.array_sort(F.collect_list("n")).alias("vals")))
-    forecast = per_weekday.select("Origin_Id", "wd", _median_with_zeros(F.col("vals"), weeks).alias("predicted"))
+    # Weights are whole numbers, as percentile() takes frequencies.
+    age = F.floor(F.date_diff(F.date_sub(first_test, 1), F.col("day")) / 7)
+    weight = F.round(1_000_000 * F.pow(F.lit(0.5), age / half_life_weeks)).cast("long")
+    weekday = F.dayofweek("day").alias("wd")
+    calendar = (fact.sparkSession.range(1).select(F.explode(F.sequence(first_day, F.date_sub(first_test, 1))).alias("day"))
+                    .groupBy(weekday).agg(F.sum(weight).alias("whole")))
+    counted = train.select("Origin_Id", weekday, "n", weight.alias("weight"))
+    idle = (counted.groupBy("Origin_Id", "wd").agg(F.sum("weight").alias("ridden")).join(calendar, "wd")
+                   .select("Origin_Id", "wd", F.lit(0).cast("long").alias("n"), (F.col("whole") - F.col("ridden")).alias("weight")))
+    forecast = (counted.unionByName(idle).groupBy("Origin_Id", "wd")
+                       .agg(F.percentile("n", F.lit(0.5), F.col("weight")).alias("predicted")))
     stations = train.select("Origin_Id").distinct()
     grid = stations.select("Origin_Id", F.explode(F.sequence(first_test, last_day)).alias("day"))
     return (grid.join(daily.select("Origin_Id", "day", F.col("n").alias("actual")), ["Origin_Id", "day"], "left")
@@ -69,26 +64,29 @@ def _median_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.median("Duration_Mins").alias(name), F.count("*").alias(f"{name}_n"))
 
 
-def _duration_predictor(fit: DataFrame, target: DataFrame, min_route_rides: int) -> DataFrame:
-    """Route median when the route has at least ``min_route_rides`` rides in
-    ``fit``, else the median for the start hour, else the overall median."""
+def _duration_predictor(fit: DataFrame, target: DataFrame, prior_rides: int) -> DataFrame:
+    """Blend of the route's median and the start hour's, each weighted by its
+    rides in ``fit`` against ``prior_rides`` of the broader median."""
     overall = fit.select(F.median("Duration_Mins")).scalar()
     route = _median_by(fit, ["Origin_Id", "Destination_Id"], "route")
     hour = _median_by(fit.withColumn("h", F.hour("Trip_starttime")), ["h"], "hour")
     keyed = target.withColumn("h", F.hour("Trip_starttime"))
     joined = keyed.join(route, ["Origin_Id", "Destination_Id"], "left").join(hour, ["h"], "left")
-    pred = F.coalesce(F.when(F.col("route_n") >= min_route_rides, F.col("route")),
-                      F.when(F.col("hour_n") >= 30, F.col("hour")), overall)
+
+    def blended(own: str, broader):
+        n = F.coalesce(f"{own}_n", F.lit(0))
+        return (n * F.coalesce(own, F.lit(0.0)) + prior_rides * broader) / (n + prior_rides)
+
+    pred = blended("route", blended("hour", overall))
     return joined.withColumn("predicted_mins", pred)
 
 
-def trip_duration_model(fact: DataFrame, thresholds: tuple[int, ...] = (1, 3, 10, 30, 100, 1_000_000)) -> DataFrame:
+def trip_duration_model(fact: DataFrame, priors: tuple[int, ...] = (1, 3, 10, 30, 100)) -> DataFrame:
     """Predict duration for rides of the latest month from earlier months.
 
-    The model is a shrinkage choice between a route's own median and broader
-    medians: the minimum number of route rides needed to trust the route
-    median is chosen on the last training month (fit on the months before),
-    then the model is refit on all training months.
+    The model shrinks a route's own median towards broader medians, the less the
+    more rides the route has.  How strongly is chosen on the last training month
+    (fit on the months before), then the model is refit on all training months.
     """
     rows = fact.where(F.col("Origin_Id").isNotNull() & F.col("Destination_Id").isNotNull()
                       & F.col("Duration_Mins").between(0, 240))
@@ -98,7 +96,7 @@ def trip_duration_model(fact: DataFrame, thresholds: tuple[int, ...] = (1, 3, 10
     val_month = train.select(F.max(month)).scalar()
     fit, val = train.where(month < val_month), train.where(month >= val_month)
     scores = []
-    for m in thresholds:
+    for m in priors:
         mae = (_duration_predictor(fit, val, m)
                .select(F.avg(F.abs(F.col("Duration_Mins") - F.col("predicted_mins")))).first()[0])
         scores.append((mae if mae is not None else float("inf"), m))
@@ -187,9 +185,9 @@ def station_zones_kmeans(fact: DataFrame, stations: DataFrame, zones: int = 5, s
 
 # --------------------------------------------------------------------------- rebalancing plan
 
-def rebalancing_plan(fact: DataFrame, stations: DataFrame, days: int = 28) -> DataFrame:
-    """Overnight moves that undo each day's station imbalances, for the last
-    ``days`` dates.
+def rebalancing_plan(fact: DataFrame, stations: DataFrame, days: int | None = None) -> DataFrame:
+    """Overnight moves that undo each day's station imbalances, for every date
+    or, if given, the last ``days`` dates.
 
     After a day, a station that received more bikes than it sent holds a
     surplus (arrivals minus departures) and one that sent more holds a
@@ -201,8 +199,9 @@ def rebalancing_plan(fact: DataFrame, stations: DataFrame, days: int = 28) -> Da
     Returns ``day, zone, from_station, to_station, bikes``.
     """
     flow = station_daily_flow(fact)
-    last_day = flow.select(F.max("day")).scalar()
-    recent = flow.where((F.col("day") > F.date_sub(last_day, days)) & (F.col("net") != 0))
+    if days is not None:
+        flow = flow.where(F.col("day") > F.date_sub(flow.select(F.max("day")).scalar(), days))
+    recent = flow.where(F.col("net") != 0)
     zones = stations.groupBy(F.col("id").alias("station_id")).agg(F.min(zone(F.col("location"))).alias("zone"))
     per = (recent.join(zones, "station_id", "left")
                  .select("day", F.coalesce("zone", F.lit("UNKNOWN")).alias("zone"), "station_id", "net"))

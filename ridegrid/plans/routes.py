@@ -83,9 +83,9 @@ def route_duration_percentiles_approx(routed: DataFrame, accuracy: int = 10_000)
                           F.col("_q")[2].alias("p99")))
 
 
-def heavy_hitter_routes_approx(routed: DataFrame, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Routes above ``min_share`` of all routed rides, from per-partition
-    Misra-Gries summaries (memory bounded by ``counters`` per task)."""
+def heavy_hitter_routes_approx(routed: DataFrame, min_share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Routes above ``min_share`` of all routed rides, from mergeable sketches
+    of at most ``counters`` counters per task."""
     hh = heavy_hitters(routed, "Route", min_share, counters)
     return hh.select("Route", F.col("est_rows").alias("est_rides"), "share")
 

@@ -17,6 +17,8 @@ from ridegrid.operators.cleaning import UNSPECIFIED_GENDER, rides_fact
 from ridegrid.operators.joins import BROADCAST_ROW_LIMIT, station_roles
 from ridegrid.operators.routes import with_group_mean
 from ridegrid.schemas import ANALYTICS_COLUMNS, DIM_STATION_COLUMNS, RIDE_COLUMNS
+from ridegrid.session import fresh_run_dir
+from ridegrid.sources.sinks import read_monthly_table, write_monthly_table, write_table
 from ridegrid.sources.tables import Tables
 
 __all__ = [
@@ -67,20 +69,27 @@ def analytics_from_raw(raw: DataFrame, stations: DataFrame) -> DataFrame:
     return build_rides_analytics(build_rides_fact(raw), build_dim_stations(stations))
 
 
+def _published(table: DataFrame, name: str, monthly: bool = True) -> DataFrame:
+    spark = table.sparkSession
+    root = f"{fresh_run_dir(spark, 'published')}/{name}"
+    (write_monthly_table if monthly else write_table)(table, root)
+    return (read_monthly_table(spark, root) if monthly else spark.read.parquet(root)).select(*table.columns)
+
+
 def run_build_rides_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ride fact rows built from the landed ``trips`` table of ``data_dir``."""
-    return build_rides_fact(Tables(spark, data_dir).trips)
+    """Publish the ride fact from the landed ``trips`` table under a fresh run folder and read it back."""
+    return _published(build_rides_fact(Tables(spark, data_dir).trips), "rides_fact")
 
 
 def run_build_dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station dimension rows built from the ``stations`` snapshot of ``data_dir``."""
-    return build_dim_stations(Tables(spark, data_dir).stations)
+    """Publish the station dimension from the ``stations`` snapshot under a fresh run folder and read it back."""
+    return _published(build_dim_stations(Tables(spark, data_dir).stations), "dim_stations", monthly=False)
 
 
 def run_build_rides_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published rides with route and route mean, from ``trips`` and ``stations``."""
+    """Publish rides with route and route mean under a fresh run folder and read them back."""
     t = Tables(spark, data_dir)
-    return analytics_from_raw(t.trips, t.stations)
+    return _published(analytics_from_raw(t.trips, t.stations), "rides_analytics")
 
 
 # ---------------------------------------------------------------------------

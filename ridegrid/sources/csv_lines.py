@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted value ("" escapes a quote) or any unquoted text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV field behind its comma: a double-quoted value ("" escapes a quote) or any unquoted text.
+# Each match takes its comma, so an empty first field is found like any other.
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 
 # Byte-order mark as written at the start of a header: raw U+FEFF, or its
 # UTF-8 bytes read as Latin-1.
@@ -36,7 +37,7 @@ MINUTES_PATTERN = "yyyy-MM-dd H:mm"
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into an array of unquoted field values."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

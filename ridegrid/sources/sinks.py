@@ -27,6 +27,28 @@ def write_ride_months(df: DataFrame, root: str) -> None:
        .parquet(root))
 
 
+def clear_partition(like: DataFrame, root: str, **partition: int) -> None:
+    """Replace one partition of the dataset at ``root`` by no rows; ``like`` has the dataset's columns."""
+    place = "/".join(f"{name}={value}" for name, value in partition.items())
+    like.limit(0).drop(*partition).write.mode("overwrite").parquet(f"{root}/{place}")
+
+
+def write_quarantine(bad: DataFrame, loaded: DataFrame, root: str) -> None:
+    """Replace the quarantined lines of the files in ``loaded`` (``file_id``) by ``bad``; other files' lines stay."""
+    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(root))
+    # Files that had bad lines before and have none now: at most as many as the manifest lists.
+    stale = (read_quarantine(bad.sparkSession, root).select("file_id").join(loaded, "file_id", "left_semi")
+             .join(bad.select("file_id"), "file_id", "left_anti").distinct().collect())
+    for row in stale:
+        clear_partition(bad, root, file_id=row["file_id"])
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined lines of all files: ``file_id, line_no, reason, line``."""
+    schema = "file_id long, line_no long, reason string, line string"
+    return spark.read.schema(schema).parquet(root).select("file_id", "line_no", "reason", "line")
+
+
 def write_snapshot(df: DataFrame, root: str) -> None:
     """Replace an unpartitioned dataset (the raw station snapshot)."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(root)

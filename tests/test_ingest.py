@@ -15,6 +15,7 @@ from ridegrid.plans.ingest import (
     scan_ride_manifest, validate_ride_files,
 )
 from ridegrid.sources.ride_csv import require_listed_files
+from ridegrid.sources.sinks import read_quarantine
 
 NULLS = {"", "NA", "NULL", "NaN"}
 ALIASES = {"Viaje_Id": "Trip_Id", "Usuario_Id": "User_Id", "Genero": "Gender", "Año_de_nacimiento": "Year_of_Birth",
@@ -239,3 +240,29 @@ def test_headless_file_is_not_missing(spark):
     lines = spark.createDataFrame([(1, 0, STD), (2, 1, "5,1,F,1990,2024-02-01 06:00:00,2024-02-01 06:05:00,1,2")],
                                   "file_id long, line_no long, line string")
     assert listed_files_without_lines(manifest, lines) == ["file:///landing/viajes_2024-09.csv"]
+
+
+def test_empty_first_field_is_a_field(spark):
+    """In a header, a ride line and a station line; all lines are made up."""
+    rides, quarantine = ingest_ride_files(_manifest(spark, {1: "2024-01", 2: "2024-01"}), _lines(spark, {
+        1: [STD, ",10,M,1990,2024-01-01 06:00:00,2024-01-01 06:10:00,1,2"],
+        2: ["," + STD, ",7,10,M,1990,2024-01-01 06:00:00,2024-01-01 06:10:00,1,2"]}))
+    assert sorted((r.Trip_Id or 0, r.User_Id) for r in rides.collect()) == [(0, 10), (7, 10)]
+    assert quarantine.count() == 0
+    lines = ["name,obcn,location,latitude,longitude,status,id", ",NTE-1,NORTE,23.6,-102.0,IN_SERVICE,171", ",,,,,,9"]
+    stations, rejected = ingest_station_file(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"))
+    assert sorted((r.id, r.name, r.obcn) for r in stations.collect()) == [(9, None, None), (171, None, "NTE-1")]
+    assert rejected.count() == 0
+
+
+def test_reload_empties_a_month_and_keeps_other_files_quarantine(spark, tmp_path):
+    root, bad = str(tmp_path / "raw"), str(tmp_path / "bad")
+    ride = "{},1,F,1990,2024-0{}-07 10:00:00,2024-0{}-07 10:05:00,1,2"
+    manifest = _manifest(spark, {1: "2024-01", 2: "2024-02"})
+    first = {1: [STD, ride.format(1, 1, 1), "too,few"], 2: [STD, ride.format(2, 2, 2), "also,too,few"]}
+    ingest.ingest_ride_files_job(spark, manifest, _lines(spark, first), root, bad)
+    now = _lines(spark, {1: first[1], 2: [STD, ""]})
+    for _ in range(2):  # a rerun changes nothing
+        out = ingest.reload_ride_months_job(spark, root, manifest, now, ["2024-02"], bad)
+        assert [r.Trip_Id for r in out.collect()] == [1]
+        assert [(r.file_id, r.line) for r in read_quarantine(spark, bad).collect()] == [(1, "too,few")]

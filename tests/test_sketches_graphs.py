@@ -1,6 +1,7 @@
 """Approximate reports within their stated bounds, and graph and neighbour
 algorithms against brute force."""
 
+import datetime as dt
 import math
 import os
 import random
@@ -11,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridegrid.operators.graph import connected_components, pagerank
+from ridegrid.operators.sampling import stratified_sample
 from ridegrid.operators.sketches import heavy_hitters
 from ridegrid.operators.spatial import nearest_neighbours
 from ridegrid.plans import exploration, routes, warehouse
+from ridegrid.streaming.sessions import rider_sessions
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +131,37 @@ def test_nearest_neighbours_match_brute_force(spark):
             if rank <= 3:
                 want.append((p[0], p[1], p[2], q[0], rank))
     assert got == sorted(want)
+
+
+def test_nearest_neighbours_of_few_and_far_points(spark):
+    """Made-up places: three in all, and one an ocean away from its neighbours."""
+    schema = "id long, latitude double, longitude double"
+    few = nearest_neighbours(spark.createDataFrame([(1, 21.0, -102.0), (2, 21.01, -102.0), (3, 21.05, -102.0)], schema), 3)
+    assert sorted((r.id, r.neighbor_id, r["rank"]) for r in few.collect()) == [
+        (1, 2, 1), (1, 3, 2), (2, 1, 1), (2, 3, 2), (3, 1, 2), (3, 2, 1)]
+    far = [(i, 21.0 + i / 1000, -102.0) for i in range(5)] + [(9, 50.0, 0.0)]
+    found = nearest_neighbours(spark.createDataFrame(far, schema), 3).collect()
+    assert {r.neighbor_id for r in found if r.id == 9} == {2, 3, 4}
+
+
+def test_copies_are_sampled_independently(spark):
+    pairs = spark.range(2500).select("id").union(spark.range(2500).select("id"))
+    sizes = spark.createDataFrame([("all", 100)], "_stratum string, k long")
+    draw = lambda df: sorted(r.id for r in stratified_sample(df, F.lit("all"), sizes, 5).collect())
+    drawn = draw(pairs)
+    assert len(drawn) == 100 and len(set(drawn)) > 90
+    assert draw(pairs.repartition(7)) == drawn
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(1500).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {(r.component, r["count"]) for r in connected_components(chain).groupBy("component").count().collect()} == {(0, 1501)}
+
+
+def test_sessions_last_until_a_ride_has_ended(spark):
+    """Made-up rides: 40 minutes long, the next 5 minutes after its end, and one 31 minutes after that."""
+    at = lambda minute: dt.datetime(2024, 1, 1, 8) + dt.timedelta(minutes=minute)
+    rides = [(1, at(0), at(40)), (1, at(45), at(50)), (1, at(80), at(85)), (1, at(116), at(120)), (2, at(1), at(2))]
+    frame = spark.createDataFrame(rides, "User_Id long, Trip_starttime timestamp, Trip_endtime timestamp")
+    found = sorted((r.User_Id, r.session_start, r.rides) for r in rider_sessions(frame).collect())
+    assert found == [(1, at(0), 3), (1, at(116), 1), (2, at(1), 1)]
