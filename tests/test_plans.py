@@ -4,6 +4,14 @@ and scans that read only the needed columns."""
 import os
 
 from ridegrid.plans import warehouse
+from ridegrid.sources.tables import Tables
+
+
+
+def _analytics(spark, folder):
+    """The analytics rows as they are computed, before they are written."""
+    t = Tables(spark, folder)
+    return warehouse.analytics_from_raw(t.trips, t.stations)
 
 
 def _plan(df):
@@ -11,20 +19,20 @@ def _plan(df):
 
 
 def test_analytics_plan_is_jvm_only_and_broadcast(spark, sf_small):
-    plan = _plan(warehouse.run_build_rides_analytics(spark, sf_small))
+    plan = _plan(_analytics(spark, sf_small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in plan
 
 
 def test_route_statistics_scan_is_pruned(spark, sf_small):
-    df = warehouse.run_build_rides_analytics(spark, sf_small)
+    df = _analytics(spark, sf_small)
     plan = _plan(df)
     assert "ReadSchema: struct<Trip_starttime:timestamp,Trip_endtime:timestamp,Origin_Id:bigint,Destination_Id:bigint>" in plan
 
 
 def test_fact_has_no_driver_collect(spark, sf_small):
-    df = warehouse.run_build_rides_fact(spark, sf_small)
+    df = warehouse.build_rides_fact(Tables(spark, sf_small).trips)
     plan = _plan(df)
     assert "Subquery" in plan or "subquery" in plan
     assert os.path.basename(sf_small) in plan or "trips.parquet" in plan
