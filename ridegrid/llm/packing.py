@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.llm import chunked_bpe
+from ridegrid.llm.arrow_batches import in_small_batches
 
 WINDOW = 2048
 END = np.uint32(1)
@@ -188,7 +189,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
         if pieces := list(packer.flush()):
             yield batch_of(pieces)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(rows, SCHEMA)
+    given = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return given.mapInArrow(rows, SCHEMA)
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

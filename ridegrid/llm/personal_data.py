@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.llm.arrow_batches import in_small_batches
 from ridegrid.llm.span_tagger import PAD, Tagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -231,7 +232,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
                 ["doc_id", "base", "spans"])
 
     span = "array<struct<kind:string,start:int,end:int>>"
-    given = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    given = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return given.mapInArrow(rows, f"doc_id long, base {span}, spans {span}")
 
 
@@ -255,7 +256,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
             masked = [t if not spans else mask(t, spans) for t, (_, spans) in zip(texts, found)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(masked, batch.schema.field(place).type))
 
-    return docs.mapInArrow(rows, docs.schema)
+    return in_small_batches(docs).mapInArrow(rows, docs.schema)
 
 
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.llm.arrow_batches import in_small_batches
 from ridegrid.operators.graph import connected_components
 from ridegrid.session import shared_dir
 
@@ -69,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                               for t in texts.slice(part, 500).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    kept = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    kept = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return kept.mapInArrow(rows, "doc_id long, fp long")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.llm import chunked_bpe
+from ridegrid.llm.arrow_batches import in_small_batches
 from ridegrid.session import fresh_run_dir
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -34,7 +35,7 @@ def _count_texts(texts: DataFrame, tokenizer_json: str) -> DataFrame:
             counts = pa.array([len(ids) for ids in encoder.ids(batch.column("text"))], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), counts], ["digest", "n_tokens"])
 
-    return texts.select("digest", "text").mapInArrow(rows, "digest binary, n_tokens long")
+    return in_small_batches(texts).select("digest", "text").mapInArrow(rows, "digest binary, n_tokens long")
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, cache_dir: str, normalise=None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridegrid.llm.arrow_batches import in_small_batches
 from ridegrid.session import shared_dir
 
 # Labelled texts used for fitting, at most; a fixed share of larger sets is drawn by hash.
@@ -107,7 +108,7 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], keep: str) -> Data
     given = [F.col(keep).alias("kept")]
     if not isinstance(docs.schema[keep].dataType, StructType):  # a struct brings its own text
         given.append(F.col("text").cast("string").alias("text"))
-    rows_of = docs.select(*given)
+    rows_of = in_small_batches(docs).select(*given)
     return rows_of.mapInArrow(rows, f"kept {kind}, features array<double>").withColumnRenamed("kept", keep)
 
 
