@@ -32,8 +32,8 @@ CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 REMEMBERED = 400_000
 # Longer chunks are rare and heavy, so they are encoded again instead of kept.
 LONGEST_KEPT = 64
-# Bytes of texts that are encoded together.
-TOGETHER = 8_000_000
+# Bytes of texts that are encoded together; their chunks take many times that memory.
+TOGETHER = 2_000_000
 
 
 def read_tokenizer(path: str) -> str:
