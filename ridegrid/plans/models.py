@@ -3,6 +3,8 @@ imputation, station zones and an overnight rebalancing plan."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.geo import located
 from ridegrid.functions.text import zone
+from ridegrid.functions.timefns import months_between_labels
 from ridegrid.plans.stations import station_daily_flow
 from ridegrid.plans.warehouse import build_rides_fact
 from ridegrid.sources.tables import Tables
@@ -105,6 +108,49 @@ def trip_duration_model(fact: DataFrame, priors: tuple[int, ...] = (1, 3, 10, 30
             .select("Trip_Id", F.col("Duration_Mins").alias("actual_mins"), "predicted_mins"))
 
 
+# --------------------------------------------------------------------------- returning riders
+
+RETURN_FEATURES = ["idle_months", "known_months", "rides", "active_months", "last_month", "last_quarter"]
+
+
+def _riding_before(fact: DataFrame, month: dt.datetime) -> DataFrame:
+    """Each rider's habits before ``month``, and whether they started a ride in it."""
+    start = F.col("Trip_starttime")
+    ago = months_between_labels(F.lit(month), start)
+    before = ago > 0
+    return (fact.where(F.col("User_Id").isNotNull() & (ago >= 0)).groupBy("User_Id").agg(
+        F.log1p(F.min(F.when(before, ago))).alias("idle_months"),
+        F.log1p(F.max(F.when(before, ago))).alias("known_months"),
+        F.log1p(F.count_if(before)).alias("rides"),
+        F.log1p(F.count_distinct(F.when(before, ago))).alias("active_months"),
+        F.log1p(F.count_if(ago == 1)).alias("last_month"),
+        F.log1p(F.count_if(ago.between(1, 3))).alias("last_quarter"),
+        (F.count_if(ago == 0) > 0).alias("returned"))
+        .where(F.col("idle_months").isNotNull()))
+
+
+def rider_return_model(fact: DataFrame) -> DataFrame:
+    """The chance that a rider rides again in the latest month, from the months before it.
+
+    A logistic regression learns from the month before the latest which habits
+    bring riders back.  Without riders to learn from, or if all or none of them came
+    back, everyone gets the (smoothed) share that did.
+    """
+    last = fact.select(F.date_trunc("month", F.max("Trip_starttime"))).first()[0]
+    if last is None:
+        return fact.select("User_Id", F.lit(False).alias("returned"), F.lit(0.5).alias("p_return")).limit(0)
+    earlier = (last - dt.timedelta(days=1)).replace(day=1)
+    known, riders = _riding_before(fact, earlier), _riding_before(fact, last)
+    n, came = known.agg(F.count("*"), F.count_if("returned")).first()
+    if came in (0, n):
+        return riders.select("User_Id", "returned", F.lit((came + 0.5) / (n + 1)).alias("p_return"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=RETURN_FEATURES, outputCol="habits"),
+        LogisticRegression(featuresCol="habits", labelCol="label", regParam=0.01),
+    ]).fit(known.withColumn("label", F.col("returned").cast("double")))
+    return model.transform(riders).select("User_Id", "returned", vector_to_array("probability")[1].alias("p_return"))
+
+
 # --------------------------------------------------------------------------- gender imputation
 
 def _rider_features(fact: DataFrame) -> DataFrame:
@@ -256,6 +302,11 @@ def run_trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_duration_model(_fact(spark, data_dir))
 
 
+def run_rider_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each earlier rider riding again in the latest month, and whether they did."""
+    return rider_return_model(build_rides_fact(Tables(spark, data_dir).trips))
+
+
 def run_gender_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return gender_imputation_model(_fact(spark, data_dir))
 

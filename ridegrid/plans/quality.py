@@ -10,6 +10,7 @@ from ridegrid.functions.timefns import calendar_days_between, floor_days_between
 from ridegrid.operators.joins import size_checked_broadcast
 from ridegrid.plans.warehouse import UTC_TRIPS_CTE
 from ridegrid.schemas import LANDED_COLUMNS, RIDE_COLUMNS, STATION_COLUMNS
+from ridegrid.session import fresh_run_dir
 from ridegrid.sources.tables import Tables
 
 
@@ -214,8 +215,12 @@ def run_dedupe_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_merge_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged, _ = merge_trip_versions(None, Tables(spark, data_dir).trips)
-    return merged
+    """Store the rides landed before the latest landing month, then merge that month's records into them."""
+    trips = Tables(spark, data_dir).trips
+    run = fresh_run_dir(spark, "merge")
+    new = F.col("Ingested_At") >= trips.select(F.date_trunc("month", F.max("Ingested_At"))).scalar()
+    merge_trip_versions_job(spark, trips.where(~new), None, f"{run}/rides/1", f"{run}/quarantine")
+    return merge_trip_versions_job(spark, trips.where(new), f"{run}/rides/1", f"{run}/rides/2", f"{run}/quarantine")
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ridegrid.schemas import TRIP_MONTH
 
+# Folder value under which Spark keeps rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_ride_months(df: DataFrame, root: str) -> None:
     """Write raw rides partitioned by ``year`` and ``month``, replacing only the
@@ -27,9 +30,9 @@ def write_ride_months(df: DataFrame, root: str) -> None:
        .parquet(root))
 
 
-def clear_partition(like: DataFrame, root: str, **partition: int) -> None:
+def clear_partition(like: DataFrame, root: str, **partition: int | None) -> None:
     """Replace one partition of the dataset at ``root`` by no rows; ``like`` has the dataset's columns."""
-    place = "/".join(f"{name}={value}" for name, value in partition.items())
+    place = "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in partition.items())
     like.limit(0).drop(*partition).write.mode("overwrite").parquet(f"{root}/{place}")
 
 
@@ -74,22 +77,20 @@ def write_table(df: DataFrame, root: str) -> None:
     write_snapshot(df, root)
 
 
-def append_table(df: DataFrame, root: str) -> None:
-    df.write.mode("append").parquet(root)
-
+def save_table(df: DataFrame, name: str, monthly_by: str | None = None, fmt: str = "parquet",
+               connector: dict[str, str] | None = None) -> None:
+    """Replace the whole table ``name``, stored in the format ``fmt``.
 
-def save_table(df: DataFrame, name: str, monthly_by: str | None = None, fmt: str | None = None,
-               options: dict[str, str] | None = None) -> None:
-    """Replace a whole catalog table ``name`` (or a connector table when
-    ``fmt`` is given), optionally laid out by month of the ``monthly_by``
-    timestamp column."""
-    out = df
-    writer = None
+    The table is laid out by month of the ``monthly_by`` timestamp, if given.  It
+    lives in the session's catalog, or behind the connector ``fmt`` if that
+    connector's options are given.
+    """
     if monthly_by is not None:
-        out = df.withColumn(TRIP_MONTH, F.date_format(F.col(monthly_by), "yyyy-MM"))
-        writer = out.write.partitionBy(TRIP_MONTH)
-    writer = (writer or out.write).mode("overwrite").option("partitionOverwriteMode", "static")
-    if fmt is not None:
-        writer.format(fmt).options(**(options or {})).save()
-    else:
+        df = df.withColumn(TRIP_MONTH, F.date_format(F.col(monthly_by), "yyyy-MM")).hint("rebalance", TRIP_MONTH)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+    if monthly_by is not None:
+        writer = writer.partitionBy(TRIP_MONTH)
+    if connector is None:
         writer.saveAsTable(name)
+    else:
+        writer.options(**connector).save(name)

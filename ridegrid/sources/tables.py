@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegrid.schemas import TRIP_MONTH
 from ridegrid.session import pin_utc
 
 
@@ -33,15 +34,11 @@ def read_raw_rides(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RAW_RIDES).parquet(root).select(*RIDE_COLUMNS)
 
 
-def read_raw_stations(spark: SparkSession, root: str) -> DataFrame:
-    """The raw station snapshot with the schema stored in its files."""
-    return spark.read.parquet(root)
-
-
-def read_warehouse_table(spark: SparkSession, name: str, fmt: str | None = None,
-                         options: dict[str, str] | None = None) -> DataFrame:
-    """A whole published table: from the session catalog by name, or through
-    a connector (``fmt`` and its options, e.g. a warehouse service)."""
-    if fmt is None:
-        return spark.read.table(name)
-    return spark.read.format(fmt).options(**(options or {})).load()
+def read_warehouse_table(spark: SparkSession, name: str, fmt: str = "parquet",
+                         connector: dict[str, str] | None = None) -> DataFrame:
+    """The table that :func:`ridegrid.sources.sinks.save_table` wrote with the same arguments."""
+    if connector is None:
+        table = spark.read.table(name)
+    else:
+        table = spark.read.format(fmt).options(**connector).load(name)
+    return table.drop(TRIP_MONTH)

@@ -37,7 +37,7 @@ class UrlLinesReader(DataSourceReader):
         except Exception as exc:
             raise FileNotFoundError(f"cannot read ride file {url}: {exc}") from exc
         with handle:
-            text = io.TextIOWrapper(handle, encoding=self.encoding, newline="")
+            text = io.TextIOWrapper(handle, encoding=self.encoding, newline="\n")
             for number, raw in enumerate(text):
                 yield url, number, raw.rstrip("\r\n")
 

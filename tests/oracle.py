@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["trips", "trip_lines", "ride_files", "stations", "station_lines"]
+TABLES = ["trips", "trip_lines", "ride_files", "stations", "station_lines", "station_docks"]
 
 
 def duckdb_rows(data_dir: str, sql: str):

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows
-from ridegrid.plans import calendar, quality, riders, routes, stations, warehouse
+from ridegrid.plans import calendar, quality, riders, routes, stations, stock, upkeep, warehouse
 
 CASES = [
     (warehouse.run_build_rides_fact, warehouse.RIDES_FACT_SQL),
@@ -53,6 +53,10 @@ CASES = [
     (calendar.run_duration_histogram, calendar.DURATION_HISTOGRAM_SQL),
     (calendar.run_concurrent_rides_hourly, calendar.CONCURRENT_RIDES_HOURLY_SQL),
     (calendar.run_peak_concurrency_daily, calendar.PEAK_CONCURRENCY_DAILY_SQL),
+    (stock.run_station_stock_needs, stock.STATION_STOCK_NEEDS_SQL),
+    (upkeep.run_erase_riders, upkeep.ERASE_RIDERS_SQL),
+    (upkeep.run_reconcile_warehouse, upkeep.RECONCILE_WAREHOUSE_SQL),
+    (upkeep.run_monthly_restatement, upkeep.MONTHLY_RESTATEMENT_SQL),
 ]
 
 
