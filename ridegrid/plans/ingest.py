@@ -21,7 +21,7 @@ from ridegrid.sources.ride_csv import (
     RIDE_HEADER_ALIASES, bad_lines, file_name_from_url, good_rides, header_bindings, header_form,
     parse_ride_lines, require_listed_files,
 )
-from ridegrid.sources.csv_lines import csv_fields, strip_bom
+from ridegrid.sources.csv_lines import csv_fields, file_headers, strip_bom
 from ridegrid.sources.sinks import clear_partition, write_quarantine, write_ride_months, write_snapshot
 from ridegrid.sources.station_csv import accepted_stations, parse_station_lines, rejected_station_lines
 from ridegrid.sources.tables import Tables
@@ -65,13 +65,15 @@ def ingest_ride_files_job(spark: SparkSession, manifest: DataFrame, lines: DataF
     load; other months stay.  Returns the raw dataset as written.
     """
     pin_utc(spark)
-    require_listed_files(manifest, lines)
-    parsed = parse_ride_lines(manifest, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    headers = file_headers(lines).persist()
+    require_listed_files(manifest, lines, headers)
+    parsed = parse_ride_lines(manifest, lines, headers=headers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_ride_months(good_rides(parsed), raw_root)
         write_quarantine(bad_lines(parsed), manifest.select("file_id"), quarantine_root)
     finally:
         parsed.unpersist()
+        headers.unpersist()
     return read_raw_rides(spark, raw_root)
 
 
@@ -106,7 +108,8 @@ def validate_ride_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     partially aggregated per file and attached to the manifest together with
     the header (line 0) of each file.
     """
-    parsed = parse_ride_lines(manifest, lines, include_blank=True)
+    headers = file_headers(lines)
+    parsed = parse_ride_lines(manifest, lines, include_blank=True, headers=headers)
     per_file_data = parsed.groupBy("file_id").agg(
         F.count("*").alias("data_lines"),
         F.count_if(F.col("line") == "").alias("blank_data_lines"),
@@ -116,9 +119,9 @@ def validate_ride_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
                    & (month_label(F.col("Trip_starttime")) != F.col("period"))).alias("stray_rows"),
     )
     # Line 0 comes from the header bindings, so the lines are read only once.
-    headers = header_bindings(manifest, lines).select("file_id", "header", "has_bom")
+    bindings = header_bindings(manifest, headers).select("file_id", "header", "has_bom")
     out = (manifest.select("file_id", file_name_from_url(F.col("url")).alias("file_name"), "period")
-           .join(headers, "file_id", "left")
+           .join(bindings, "file_id", "left")
            .join(per_file_data, "file_id", "left")
            .withColumn("lines", F.coalesce("data_lines", F.lit(0))
                        + F.when(F.col("header").isNotNull(), 1).otherwise(0))

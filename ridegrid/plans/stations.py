@@ -15,6 +15,7 @@ from ridegrid.operators.joins import station_roles
 from ridegrid.operators.spatial import nearest_neighbours
 from ridegrid.plans.ingest import ingest_station_file
 from ridegrid.plans.warehouse import FACT_PREFIX, build_rides_fact
+from ridegrid.session import fresh_run_dir
 from ridegrid.sources.tables import Tables
 
 
@@ -119,6 +120,15 @@ def station_history_scd2(snapshots: list[tuple[DataFrame, dt.date]]) -> DataFram
     return history
 
 
+def merge_station_history_job(spark: SparkSession, snapshot: DataFrame, as_of: dt.date, table_root: str | None,
+                              out_root: str) -> DataFrame:
+    """Merge a dated snapshot into the history stored at ``table_root`` (absent
+    on the first run) and store the result as a new table version at ``out_root``."""
+    history = spark.read.parquet(table_root) if table_root else None
+    merge_history(history, snapshot, as_of).write.mode("overwrite").parquet(out_root)
+    return spark.read.parquet(out_root)
+
+
 # --------------------------------------------------------------------------- entry points
 
 def _fact(spark, data_dir):
@@ -162,9 +172,12 @@ def run_station_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_station_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the older snapshot as the first history, then merge the current stations into it."""
     t = Tables(spark, data_dir)
+    run = fresh_run_dir(spark, "station-history")
     old, _ = ingest_station_file(t.station_lines)
-    return station_history_scd2([(old, OLD_SNAPSHOT_DATE), (t.stations, CURRENT_SNAPSHOT_DATE)])
+    merge_station_history_job(spark, old, OLD_SNAPSHOT_DATE, None, f"{run}/1")
+    return merge_station_history_job(spark, t.stations, CURRENT_SNAPSHOT_DATE, f"{run}/1", f"{run}/2")
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -2,55 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ridegrid.operators.joins import size_checked_broadcast
 from ridegrid.schemas import LANDED_COLUMNS
 
-LANDED_SCHEMA = ("Trip_Id long, User_Id long, Gender string, Year_of_Birth long, Trip_starttime timestamp, "
-                 "Trip_endtime timestamp, Origin_Id long, Destination_Id long, Ingested_At timestamp")
-
-
-def _first_arrival_fn(columns: list[str]):
-    """Build the per-id state function (built in a factory so it is shipped
-    to Python workers by value)."""
-    order = [c for c in columns if c != "Trip_Id"]
+TABLE_SCHEMA = ("Trip_Id long, User_Id long, Gender string, Year_of_Birth long, Trip_starttime timestamp, "
+                "Trip_endtime timestamp, Origin_Id long, Destination_Id long, Ingested_At timestamp, batch long")
 
-    def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit the first landed row of a ride id once; later versions are
-        dropped.  Rows landing together (same least ``Ingested_At``) are
-        ordered by their columns, nulls lowest, and the greatest wins."""
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        first = rows[rows["Ingested_At"] == rows["Ingested_At"].min()]
-        winner = first.sort_values(order, na_position="first", kind="mergesort").tail(1)
-        state.update((True,))
-        yield winner[columns]
 
-    return first_arrival
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The first landed row of each ride id; rows without an id are left out.
 
+    Among rows with the same least ``Ingested_At`` the greatest wins, compared
+    column by column with nulls lowest."""
+    values = [c for c in LANDED_COLUMNS if c != "Trip_Id"]
+    order = F.struct((-F.unix_micros("Ingested_At")).alias("earliness"), *values)
+    return (rows.where(F.col("Trip_Id").isNotNull()).groupBy("Trip_Id").agg(F.max(order).alias("first"))
+                .select("Trip_Id", *[f"first.{c}" for c in values]))
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Rows with a null Trip_Id pass through; every other id lands once.
 
-    The per-id flag lives in the streaming state store (checkpointed), so a
-    restart never lands an id twice."""
-    rows = stream.select(*LANDED_COLUMNS)
-    keyed = (rows.where(F.col("Trip_Id").isNotNull())
-                 .groupBy("Trip_Id")
-                 .applyInPandasWithState(_first_arrival_fn(list(LANDED_COLUMNS)), LANDED_SCHEMA, "landed boolean", "append",
-                                         GroupStateTimeout.NoTimeout))
-    return keyed.unionByName(rows.where(F.col("Trip_Id").isNull()))
+def _land_batch(table_path: str):
+    def land(rows: DataFrame, batch_id: int) -> None:
+        first = first_arrivals(rows).persist()
+        new = first
+        if batch_id > 0:
+            # Only ids met again are taken out of the table, so a small batch never shuffles it.
+            ids, _ = size_checked_broadcast(first.select("Trip_Id"))
+            landed = rows.sparkSession.read.schema(TABLE_SCHEMA).parquet(table_path).where(F.col("batch") < batch_id)
+            new = first.join(landed.select("Trip_Id").join(ids, "Trip_Id", "left_semi"), "Trip_Id", "left_anti")
+        (new.unionByName(rows.where(F.col("Trip_Id").isNull()).select(*LANDED_COLUMNS))
+            .write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}"))
+        first.unpersist()
+    return land
 
 
 def land_trips(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append first arrivals to the raw ride table (Parquet sink, exactly once)."""
-    writer = (first_arrivals(stream).writeStream.outputMode("append").format("parquet")
-              .option("path", table_path).option("checkpointLocation", checkpoint))
+    """Append first arrivals to the raw ride table; later versions of a ride are dropped.
+
+    Rows without a Trip_Id all land.  Each batch has its own folder and is
+    compared with earlier batches only, so a batch that runs again after a stop
+    replaces its own rows."""
+    writer = stream.writeStream.foreachBatch(_land_batch(table_path)).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def landed_trips(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rides landed so far."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*LANDED_COLUMNS)

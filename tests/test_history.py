@@ -60,3 +60,12 @@ def test_history_matches_set_logic(snapshots):
     got = st.station_history_scd2([(old, d1), (new, d2)]).collect()
     assert len(got) == len(want)
     assert {tuple(r) for r in got} == want
+
+
+def test_stored_history_merges_like_the_snapshots_at_once(spark, snapshots, tmp_path):
+    old, new = snapshots
+    d1, d2 = dt.date(2023, 9, 1), dt.date(2024, 3, 1)
+    st.merge_station_history_job(spark, old, d1, None, f"{tmp_path}/1")
+    merged = st.merge_station_history_job(spark, new, d2, f"{tmp_path}/1", f"{tmp_path}/2")
+    whole = st.station_history_scd2([(old, d1), (new, d2)])
+    assert merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()
