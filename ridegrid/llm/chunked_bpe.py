@@ -29,7 +29,7 @@ BEFORE_PUNCTUATION = r"([\pL\pN])([.,;:!?)])"
 SPACE = re.sub(r"\\x\{(\w+)\}", lambda m: chr(int(m[1], 16)), OTHER_SPACE) + r" \n"
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 # Chunks remembered per task; beyond it the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 # Longer chunks are rare and heavy, so they are encoded again instead of kept.
 LONGEST_KEPT = 64
 # Bytes of texts that are encoded together; their chunks take many times that memory.
