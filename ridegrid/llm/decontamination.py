@@ -30,6 +30,10 @@ def _text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def _text_key() -> Column:
+    return F.unhex(F.md5(_text_or_empty()))
+
+
 def _with_words(texts: DataFrame, exact: bool) -> DataFrame:
     """Add window hashes over lower-cased words.
 
@@ -98,6 +102,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items without an id mark words but are not listed.  Repeated documents come
     back repeated, repeated items count once.
     """
+    return _keyed_contamination(docs, benchmark).drop("text_key")
+
+
+def _keyed_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """:func:`contamination` with ``text_key``, the digest of the row's text."""
     spark = docs.sparkSession
     items = _with_words(benchmark.select(F.col("item_id").cast("string"), _text_or_empty().alias("text")).distinct(), True)
     items = items.withColumn("n", F.least(F.size("g1"), F.lit(WINDOW))).where("n > 0")
@@ -110,7 +119,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     run_dir = fresh_run_dir(spark, "fingerprints")
     _fingerprints(items, short).select("item_key", F.explode("prints").alias("print")).write.parquet(f"{run_dir}/benchmark")
-    keyed = docs.select("doc_id", _text_or_empty().alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
+    keyed = docs.select("doc_id", _text_or_empty().alias("text"), _text_key().alias("text_key"))
     (_fingerprints(keyed, short).select("doc_id", "text_key", F.size("g1").cast("long").alias("n_words"), "prints")
      .write.parquet(f"{run_dir}/documents"))
     doc_prints = spark.read.parquet(f"{run_dir}/documents")
@@ -125,15 +134,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return (doc_prints.select("doc_id", "text_key", "n_words").join(hits, "text_key", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"),
+        "text_key", "doc_id", "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (n_hit * CONTAMINATED_FROM >= F.col("n_words"))).alias("contaminated")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns."""
-    bad = contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["doc_id"]), "left_anti")
+    """The rows of ``docs`` that are not contaminated, with all their columns.
+
+    The text alone decides, so rows with a null or repeated ``doc_id`` are told apart.
+    """
+    bad = _keyed_contamination(docs, benchmark).where("contaminated").select(F.col("text_key").alias("bad_key")).distinct()
+    return docs.join(bad, _text_key() == bad["bad_key"], "left_anti")
 
 
 def run_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

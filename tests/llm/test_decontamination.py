@@ -70,6 +70,15 @@ def test_clean_documents_stay(spark):
     assert sorted(r["item_id"] for r in kept.collect()) == ["b", "c", "d", "e"]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(None, passage, "a"), (None, "clean", "b"), (None, None, "c"), (4, passage, "d"), (4, "clean too", "e"), (4, "clean too", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string")
+    kept = dc.drop_contaminated(docs, spark.createDataFrame([(7, passage)], "item_id int, text string"))
+    assert kept.columns == docs.columns
+    assert sorted(r["text_key"] for r in kept.collect()) == ["b", "c", "e", "e"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id int, text string")
