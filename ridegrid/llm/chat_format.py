@@ -6,8 +6,10 @@ stands, without knowing the template's markers.  If an output does not start wit
 the one before it, the template rewrites history, and its spans would be wrong:
 such conversations are flagged instead of being trained on.
 
-Turns stream through a task sorted by conversation, so memory holds a bounded
-stretch of one conversation, however long it is.
+Turns stream through a task sorted by conversation.  The default template renders
+each turn by itself, so memory holds a bounded stretch of one conversation, however
+long it is.  Any other template is given all earlier turns: the task then holds the
+whole conversation, and its time grows with the square of the number of turns.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
 
-# Turns rendered with one another; longer conversations go on in the next stretch.
+# Turns of one part; longer conversations go on in the next.
 STRETCH = 64
 TRAINED_ROLE = "assistant"
 START, END, ESCAPE = "<|im_start|>", "<|im_end|>", "<|im_escape|>"
@@ -79,12 +81,23 @@ def render_by_prefixes(turns: list[Turn], template: Template) -> Rendered:
     return found
 
 
+def in_parts(found: Rendered) -> Iterator[Rendered]:
+    """Cut a rendered conversation into parts of 64 turns; one without spans stays whole."""
+    if not found.spans:
+        yield found
+    for at in range(0, len(found.spans), STRETCH):
+        spans = found.spans[at:at + STRETCH]
+        start, end = spans[0][1], spans[-1][2]
+        yield Rendered(found.text[start:end], [(role, *(place - start for place in places)) for role, *places in spans])
+
+
 def format_conversations(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
     """Format ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``) with ``template``.
 
     Turns are ordered by ``turn``, then role and text; null turns come first, and
     a null role or text is empty.  Conversations of more than 64 turns go on in
-    further parts.
+    further parts, which joined are the template's output for the whole conversation.
+    One whose history is rewritten has a single part.
 
     Returns ``conv_id``, ``part`` from 0, ``formatted``, ``spans`` (each turn's
     ``role``, ``start`` and ``end`` in ``formatted``, and of its text
@@ -93,6 +106,9 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     Repeated rows are turns of their own; other columns are ignored.
     """
 
+    # Turns that are rendered by themselves need no earlier ones.
+    by_turn = template is marked_turns
+
     def turns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, Turn]]:
         for batch in batches:
             columns = (batch.column(name).to_pylist() for name in ("conv_id", "role", "text"))
@@ -100,12 +116,15 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, rows in groupby(turns_of(batches), key=lambda row: row[0]):
-            for _, stretch in groupby(enumerate(rows), key=lambda row: row[0] // STRETCH):
-                numbered = list(stretch)
-                turns = [turn for _, (_, turn) in numbered]
-                found = render_by_prefixes(turns, template)
+            turns = (turn for _, turn in rows)
+            if by_turn:
+                stretches = iter(lambda: list(islice(turns, STRETCH)), [])
+                rendered = (render_by_prefixes(stretch, template) for stretch in stretches)
+            else:
+                rendered = in_parts(render_by_prefixes(list(turns), template))
+            for part, found in enumerate(rendered):
                 spans = [dict(zip(("role", "start", "end", "text_start", "text_end"), span)) for span in found.spans]
-                yield conv_id, numbered[0][0] // STRETCH, found.text, spans, found.rewrites_history
+                yield conv_id, part, found.text, spans, found.rewrites_history
 
     span = pa.struct([("role", pa.string()), *[(n, pa.int32()) for n in ("start", "end", "text_start", "text_end")]])
     types = [pa.int64(), pa.int32(), pa.string(), pa.list_(span), pa.bool_()]

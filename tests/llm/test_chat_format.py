@@ -54,6 +54,28 @@ def test_conversations_round_trip(spark):
         assert own["formatted_chars"] == len(cf.marked_turns(turns)) and not own["rewrites_history"]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def with_preamble(turns):
+        return "Be kind.\n" + "".join(f"[{r}]{t}\n" for r, t in turns)
+
+    def last_only(turns):
+        return "".join(f"[{r}]{t if i == len(turns) - 1 else ''}" for i, (r, t) in enumerate(turns))
+
+    turns = [("user" if i % 2 else "assistant", f"t{i}") for i in range(65)]
+    frame = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    parts = sorted(cf.format_conversations(frame, with_preamble).collect(), key=lambda r: r["part"])
+    assert [len(r["spans"]) for r in parts] == [64, 1] and not any(r["rewrites_history"] for r in parts)
+    assert "".join(r["formatted"] for r in parts) == with_preamble(turns)
+    assert [r["formatted"][s["text_start"]:s["text_end"]] for r in parts for s in r["spans"]] == [t for _, t in turns]
+    rewritten = cf.format_conversations(frame, last_only).collect()
+    assert [(r["formatted"], r["spans"], r["rewrites_history"]) for r in rewritten] == [(last_only(turns), [], True)]
+
+    def forgets_after_64(turns):
+        return with_preamble(turns[:64]) if len(turns) < 65 else with_preamble(turns[1:])
+
+    assert [r["rewrites_history"] for r in cf.format_conversations(frame, forgets_after_64).collect()] == [True]
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert cf.summarise_formatted(cf.format_conversations(frame)).count() == 0
