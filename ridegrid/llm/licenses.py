@@ -1,5 +1,7 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
+A paragraph is a line, or all the lines over which a notice is wrapped: a line break
+with the front of a template before it and the rest behind it does not end a paragraph.
 A logistic regression over word n-grams assigns each paragraph to a licence family or
 to none.  It learns from notice templates, set into the corpus's own paragraphs, and
 from paragraphs without one.  Its vocabulary is sparse: a paragraph without any
@@ -68,6 +70,8 @@ FAMILIES = [NONE, *TEMPLATES]
 PLAIN_PARAGRAPHS = 2000
 # Share of a template's words that a confirmed paragraph holds.
 SHARED_WORDS = 0.6
+# Words of the longest template: as far as a notice can reach on either side of a line break.
+REACH = max(len(re.findall(r"[^\W_]+", template)) for family in TEMPLATES.values() for template in family)
 # Share of held-out notices that the threshold for unknown may cost.
 CALIBRATION_LOSS = 0.02
 
@@ -153,21 +157,78 @@ def train_licences(paragraphs: DataFrame) -> LicenceModel:
     return LicenceModel(features, sorted(telling), threshold)
 
 
-def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``paragraph`` (from 0), ``text`` and ``words`` of each line with a word; null texts have none."""
-    lines = F.posexplode(F.split(F.col("text").cast("string"), "\n"))
-    return (docs.select("doc_id", lines.alias("paragraph", "text")).withColumn("words", words_of(F.col("text")))
-                .where("size(words) > 0"))
+def inside_notice(before: Column, behind: Column) -> Column:
+    """Whether the words ``before`` and ``behind`` a line break are the two sides of one template.
+
+    Each side must hold the share of its words that a template needs as a whole.  Words
+    behind the break that hold all of the front as well are a notice of their own.
+    """
+    templates = F.array(*[F.array(*map(F.lit, re.findall(r"[^\W_]+", template.lower())))
+                          for family in TEMPLATES.values() for template in family])
+
+    def holds(words: Column, part: Column) -> Column:
+        return F.size(F.array_intersect(part, words)) >= SHARED_WORDS * F.size(F.array_distinct(part))
+
+    def cut_at(template: Column, at: Column) -> Column:
+        rest = F.size(template) - at
+        front, near = F.slice(template, F.lit(1), at), last_words(before, at)
+        added = F.array_except(F.array_intersect(front, near), F.slice(behind, F.lit(1), F.size(template)))
+        return (holds(near, front) & holds(F.slice(behind, F.lit(1), rest), F.slice(template, at + 1, rest))
+                & (F.size(added) > 0))
+
+    return F.exists(templates, lambda template: F.exists(
+        F.sequence(F.lit(1), F.size(template) - 1), lambda at: cut_at(template, at)))
+
+
+def last_words(words: Column, n: Column) -> Column:
+    return F.slice(words, F.greatest(F.size(words) - n + 1, F.lit(1)), n)
+
+
+def paragraphs_of(docs: DataFrame, telling: list[str]) -> DataFrame:
+    """``doc_id``, ``paragraph``, ``text`` and ``words`` of each paragraph with a word; null texts have none.
+
+    ``paragraph`` is the number of its first line, from 0.  Lines without a word do
+    not interrupt a wrapped notice.  Line breaks with no word of ``telling`` within a
+    notice's reach are not looked at.
+    """
+    reach, telling = F.lit(REACH), F.array(*map(F.lit, telling))
+    split = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda text, at: F.struct(
+        at.alias("paragraph"), text.alias("text"), words_of(text).alias("words")))
+    lines = docs.select("doc_id", F.filter(split, lambda line: F.size(line["words"]) > 0).alias("lines"))
+
+    single = lines.select("doc_id", "lines", F.exists("lines", lambda line: F.arrays_overlap(line["words"], telling)).alias("told"))
+    ends = single.where("told").select(
+        "doc_id", "lines", F.transform("lines", lambda line: F.slice(line["words"], F.lit(1), reach)).alias("heads"),
+        F.transform("lines", lambda line: last_words(line["words"], reach)).alias("tails"))
+
+    def starts_paragraph(at: Column) -> Column:
+        """Whether line ``at``, from 1, does not go on with a notice; every line has a word, so ``REACH`` lines suffice."""
+        first = F.greatest(at - reach, F.lit(1))
+        before = F.flatten(F.slice("tails", first, at - first))
+        behind = F.flatten(F.slice("heads", at, reach))
+        near = F.arrays_overlap(last_words(before, reach), telling) | F.arrays_overlap(F.slice(behind, F.lit(1), reach), telling)
+        return (at == 1) | ~(near & inside_notice(before, behind))
+
+    starts = F.filter(F.sequence(F.lit(1), F.size("lines")), starts_paragraph)
+    begun = ends.select("doc_id", "lines", starts.alias("starts"))
+
+    def joined(start: Column, nth: Column) -> Column:
+        behind = F.coalesce(F.get("starts", nth + 1), F.size("lines") + 1)
+        own = F.slice("lines", start, behind - start)
+        return F.struct(own[0]["paragraph"].alias("paragraph"), F.array_join(own["text"], "\n").alias("text"),
+                        F.flatten(own["words"]).alias("words"))
+
+    return begun.select("doc_id", F.explode(F.transform("starts", joined)).alias("p")).select("doc_id", "p.*")
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Licence notices of ``docs`` (``doc_id``, ``text``): one row per paragraph that holds one.
 
-    Returns ``doc_id``, ``paragraph``, ``family`` (or ``unknown``), ``probability``
+    Returns ``doc_id``, ``paragraph`` (its first line), ``family`` (or ``unknown``), ``probability``
     and ``text``.  Null and empty texts give no row; repeated documents give
     repeated rows; other columns are ignored.
     """
-    return model.classify(paragraphs_of(docs)).select("doc_id", "paragraph", "family", "probability", "text")
+    return model.classify(paragraphs_of(docs, model.telling)).select("doc_id", "paragraph", "family", "probability", "text")
 
 
 def run_licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 from odd_texts import ODD_TEXTS
@@ -37,5 +38,23 @@ def test_notices_are_found(spark, model):
     assert rows.get((2000, 0), "unknown") == "unknown"
 
 
+def test_wrapped_notices_are_found_whole(spark, model):
+    bsd = li.TEMPLATES["bsd"][0]
+    mit = li.TEMPLATES["mit"][1]
+    before, behind = plain(2, seed=9)
+    texts = [("bsd", "\n".join([before, *textwrap.wrap(bsd, width), behind])) for width in (70, 40, 20, 15)]
+    texts += [("mit", "\n".join([before, *(f" * {line}" for line in textwrap.wrap(mit, width)), behind])) for width in (76, 30)]
+    found = li.find_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string"), model)
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found.collect()) == [
+        (i, 1, family) for i, (family, _) in enumerate(texts)]
+
+
+def test_neighbouring_notices_stay_apart(spark, model):
+    lines = [template for family in li.TEMPLATES.values() for template in family]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(reversed(lines)))], "doc_id long, text string")
+    found = li.paragraphs_of(docs, model.telling).groupBy("doc_id").count().collect()
+    assert {r["doc_id"]: r["count"] for r in found} == {1: len(lines), 2: len(lines)}
+
+
 def test_empty_table(spark, model):
     assert li.find_licences(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
