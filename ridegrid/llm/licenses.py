@@ -8,7 +8,8 @@ from paragraphs without one.  Its vocabulary is sparse: a paragraph without any
 n-gram of weight has only the intercept to go by, which means no licence, so only
 paragraphs with a telling word are scored.  A prediction below a calibrated
 probability is ``unknown``, and so is one whose family's templates share too few
-words with the paragraph.
+words with the paragraph, or whose family the paragraph does not name: the Lesser and
+Affero GPL and the ShareAlike and NoDerivatives variants are licences of their own.
 
 Built-in functions and MLlib only.
 """
@@ -66,6 +67,15 @@ TEMPLATES = {
     ],
 }
 FAMILIES = [NONE, *TEMPLATES]
+# By what a paragraph's words, set with single spaces, name a family and no other licence.
+NAMES = {
+    "apache": r"\bapache\b",
+    "mit": r"\bmit\b|\bhereby granted\b",
+    "bsd": r"\bbsd\b|\bredistributions?\b",
+    "gpl": r"(?<!lesser |library |affero )\b(general public licen[sc]e|gplv?\d?)\b|\bgnu public licen[sc]e\b",
+    "cc-by-nc": r"\b(cc by nc|creative commons attribution non ?commercial)\b(?! (sa|nd|share ?alike|no ?deriv))",
+    "cc-by": r"\b(cc by|creative commons attribution)\b(?! (nc|sa|nd|non ?commercial|share ?alike|no ?deriv))",
+}
 # Paragraphs without a licence that training uses, at most; drawn by hash.
 PLAIN_PARAGRAPHS = 2000
 # Share of a template's words that a confirmed paragraph holds.
@@ -94,11 +104,16 @@ class LicenceModel:
         scored = self.features.transform(paragraphs.where(telling)).where("prediction > 0")
         named = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
         best = F.array_max(vector_to_array("probability"))
-        confirmed = F.coalesce(*[F.when(named == family, template_share(family) >= SHARED_WORDS) for family in TEMPLATES])
+        confirmed = F.coalesce(*[F.when(named == family, confirms(family)) for family in TEMPLATES])
         family = F.when((best >= self.threshold) & confirmed, named).otherwise(UNKNOWN)
         return scored.select(*paragraphs.columns, family.alias("family"), best.alias("probability"))
 
 
+def confirms(family: str) -> Column:
+    """Whether the paragraph names the family and holds enough of one of its templates."""
+    return (template_share(family) >= SHARED_WORDS) & F.array_join("words", " ").rlike(NAMES[family])
+
+
 def template_share(family: str) -> Column:
     """The largest share of a template's distinct words that the paragraph holds, over the family's templates."""
     shares = []

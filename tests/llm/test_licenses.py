@@ -6,6 +6,7 @@ import textwrap
 
 import pytest
 from odd_texts import ODD_TEXTS
+from pyspark.sql import functions as F
 
 from ridegrid.llm import licenses as li
 
@@ -56,5 +57,19 @@ def test_neighbouring_notices_stay_apart(spark, model):
     assert {r["doc_id"]: r["count"] for r in found} == {1: len(lines), 2: len(lines)}
 
 
+def test_variants_are_not_taken_for_the_family(spark, model):
+    variants = ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                "This work is licensed under the GNU Affero General Public License, version 3.",
+                "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+                "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-ND 4.0."]
+    found = li.find_licences(spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string"), model)
+    assert {r["family"] for r in found.collect()} <= {"unknown"}
+    words = spark.createDataFrame([(family, t) for family in li.TEMPLATES for t in li.TEMPLATES[family]] + [
+        (family, t) for family in ("gpl", "cc-by") for t in variants], "family string, text string").withColumn("words", li.words_of(F.col("text")))
+    for family, templates in li.TEMPLATES.items():
+        own = words.where(F.col("family") == family).where(li.confirms(family))
+        assert sorted(r["text"] for r in own.collect()) == sorted(templates)
+
+
 def test_empty_table(spark, model):
     assert li.find_licences(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
