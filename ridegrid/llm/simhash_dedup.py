@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.llm.arrow_batches import in_small_batches
@@ -61,17 +61,25 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fp)`` for every row of ``docs``; ``fp`` holds the 64 bits as a signed long."""
+    """``(doc_id, text_key, fp)`` for every row of ``docs``.
+
+    ``text_key`` is a digest of the text; ``fp`` holds the 64 bits as a signed long.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
             found = np.array([fingerprint(t, shingle_words) for part in range(0, len(texts), 500)
                               for t in texts.slice(part, 500).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(found.view(np.int64))],
+                                             ["doc_id", "text_key", "fp"])
+
+    kept = in_small_batches(docs).select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
+    return kept.mapInArrow(rows, "doc_id long, text_key binary, fp long")
+
 
-    kept = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return kept.mapInArrow(rows, "doc_id long, fp long")
+def text_key() -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
 
 def block_masks(max_bits: int = MAX_BITS) -> list[int]:
@@ -132,26 +140,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     Rows without ``doc_id`` keep a null one; a group of only such rows has a
     null ``component_id``.  Repeated rows come back repeated.
     """
+    return _rooted_groups(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _rooted_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``fp``, ``component_id`` and ``root``, which tells groups with equal ids apart."""
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
     roots = connected_components(near_links(distinct, max_bits).checkpoint()).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").select("fp", "least", F.coalesce("component", "fp").alias("root"))
     named = (rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-                   .select("fp", "component_id"))
-    return prints.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+                   .select("fp", "component_id", "root"))
+    return prints.join(named, "fp")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: each group keeps its smallest ``doc_id``.
 
-    All columns stay.  Of repeated rows with the kept id one stays.  Rows
-    without an id cannot be named in a group and all stay.
+    All columns stay.  Of repeated rows with the kept id one stays; texts of
+    different groups stay even if they share an id.  Rows without an id cannot be
+    named in a group and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    least = _rooted_groups(docs, shingle_words, max_bits).where(F.col("doc_id") == F.col("component_id"))
+    kept = least.groupBy("root", "doc_id").agg(F.min("text_key").alias("text_key")).select("doc_id", "text_key")
+    rows = docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
+    return (rows.join(kept, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
                 .unionByName(docs.where(F.col("doc_id").isNull())))
 
 

@@ -89,6 +89,12 @@ def test_one_document_stays_per_group(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    rows = [(1, "a b c d", "x"), (1, "other words stand here", "y"), (2, "a b c d", "z"), (1, "A b c d", "x")]
+    kept = sd.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, text_key string")).collect()
+    assert sorted(r["text_key"] for r in kept) == ["x", "y"]
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert sd.near_duplicate_groups(frame).count() == 0
