@@ -76,6 +76,10 @@ NAMES = {
     "cc-by-nc": r"\b(cc by nc|creative commons attribution non ?commercial)\b(?! (sa|nd|share ?alike|no ?deriv))",
     "cc-by": r"\b(cc by|creative commons attribution)\b(?! (nc|sa|nd|non ?commercial|share ?alike|no ?deriv))",
 }
+# Words of which every name holds one, and texts that can hold a name ("mit" alone is a common German word).
+NAMING = ["apache", "mit", "hereby", "bsd", "redistribution", "redistributions", "public", "gpl", "gplv2", "gplv3", "cc", "creative"]
+NAMED_TEXT = (r"(?i)\b(apache|hereby|bsd|redistributions?|public\W+licen[sc]e|gpl(v?\d)?|cc\W+by|creative|general\W+public)\b"
+              r"|\bMIT\W+licen[sc]e|\b(under|the|identifier)\W+MIT\b")
 # Paragraphs without a licence that training uses, at most; drawn by hash.
 PLAIN_PARAGRAPHS = 2000
 # Share of a template's words that a confirmed paragraph holds.
@@ -199,41 +203,39 @@ def last_words(words: Column, n: Column) -> Column:
     return F.slice(words, F.greatest(F.size(words) - n + 1, F.lit(1)), n)
 
 
-def paragraphs_of(docs: DataFrame, telling: list[str]) -> DataFrame:
+def paragraphs_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph``, ``text`` and ``words`` of each paragraph with a word; null texts have none.
 
     ``paragraph`` is the number of its first line, from 0.  Lines without a word do
-    not interrupt a wrapped notice.  Line breaks with no word of ``telling`` within a
-    notice's reach are not looked at.
+    not interrupt a wrapped notice.  Only texts with a word that names a family are
+    searched for wrapped notices, as no other notice is confirmed.
     """
-    reach, telling = F.lit(REACH), F.array(*map(F.lit, telling))
-    split = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda text, at: F.struct(
-        at.alias("paragraph"), text.alias("text"), words_of(text).alias("words")))
-    lines = docs.select("doc_id", F.filter(split, lambda line: F.size(line["words"]) > 0).alias("lines"))
-
-    single = lines.select("doc_id", "lines", F.exists("lines", lambda line: F.arrays_overlap(line["words"], telling)).alias("told"))
-    ends = single.where("told").select(
-        "doc_id", "lines", F.transform("lines", lambda line: F.slice(line["words"], F.lit(1), reach)).alias("heads"),
-        F.transform("lines", lambda line: last_words(line["words"], reach)).alias("tails"))
+    text = F.col("text").cast("string")
+    split = F.split(text, "\n")
+    worded = F.filter(F.transform(split, lambda line, at: F.struct(
+        at.alias("paragraph"), line.alias("text"), words_of(line).alias("words"))), lambda line: F.size(line["words"]) > 0)
+    reach, naming = F.lit(REACH), F.array(*map(F.lit, NAMING))
 
     def starts_paragraph(at: Column) -> Column:
         """Whether line ``at``, from 1, does not go on with a notice; every line has a word, so ``REACH`` lines suffice."""
         first = F.greatest(at - reach, F.lit(1))
-        before = F.flatten(F.slice("tails", first, at - first))
-        behind = F.flatten(F.slice("heads", at, reach))
-        near = F.arrays_overlap(last_words(before, reach), telling) | F.arrays_overlap(F.slice(behind, F.lit(1), reach), telling)
+        before = F.flatten(F.transform(F.slice("lines", first, at - first), lambda line: last_words(line["words"], reach)))
+        behind = F.flatten(F.transform(F.slice("lines", at, reach), lambda line: F.slice(line["words"], F.lit(1), reach)))
+        near = F.arrays_overlap(last_words(before, reach), naming) | F.arrays_overlap(F.slice(behind, F.lit(1), reach), naming)
         return (at == 1) | ~(near & inside_notice(before, behind))
 
-    starts = F.filter(F.sequence(F.lit(1), F.size("lines")), starts_paragraph)
-    begun = ends.select("doc_id", "lines", starts.alias("starts"))
-
     def joined(start: Column, nth: Column) -> Column:
         behind = F.coalesce(F.get("starts", nth + 1), F.size("lines") + 1)
         own = F.slice("lines", start, behind - start)
-        return F.struct(own[0]["paragraph"].alias("paragraph"), F.array_join(own["text"], "\n").alias("text"),
-                        F.flatten(own["words"]).alias("words"))
+        return F.struct(own[0]["paragraph"].alias("paragraph"), F.array_join(own["text"], "\n").alias("text"))
 
-    return begun.select("doc_id", F.explode(F.transform("starts", joined)).alias("p")).select("doc_id", "p.*")
+    starts = F.filter(F.sequence(F.lit(1), F.size("lines")), starts_paragraph)
+    paragraphs = F.when(F.size("lines") > 0, F.transform("starts", joined)).otherwise(
+        F.transform(split, lambda line, at: F.struct(at.alias("paragraph"), line.alias("text"))))
+    return (docs.select("doc_id", text.alias("text"), F.when(text.rlike(NAMED_TEXT), worded).alias("lines"))
+                .select("doc_id", "text", "lines", F.when(F.size("lines") > 0, starts).alias("starts"))
+                .select("doc_id", F.explode(paragraphs).alias("p")).select("doc_id", "p.*")
+                .withColumn("words", words_of(F.col("text"))).where("size(words) > 0"))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -243,7 +245,7 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     and ``text``.  Null and empty texts give no row; repeated documents give
     repeated rows; other columns are ignored.
     """
-    return model.classify(paragraphs_of(docs, model.telling)).select("doc_id", "paragraph", "family", "probability", "text")
+    return model.classify(paragraphs_of(docs)).select("doc_id", "paragraph", "family", "probability", "text")
 
 
 def run_licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

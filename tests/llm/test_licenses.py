@@ -53,7 +53,7 @@ def test_wrapped_notices_are_found_whole(spark, model):
 def test_neighbouring_notices_stay_apart(spark, model):
     lines = [template for family in li.TEMPLATES.values() for template in family]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(reversed(lines)))], "doc_id long, text string")
-    found = li.paragraphs_of(docs, model.telling).groupBy("doc_id").count().collect()
+    found = li.paragraphs_of(docs).groupBy("doc_id").count().collect()
     assert {r["doc_id"]: r["count"] for r in found} == {1: len(lines), 2: len(lines)}
 
 
