@@ -139,17 +139,24 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "text string, label double, held boolean")
 
 
+def plain_paragraphs(paragraphs: DataFrame) -> DataFrame:
+    """At most 2000 different ``text`` of ``paragraphs`` that do not speak of licences, drawn by hash."""
+    plain = (paragraphs.where(~F.lower("text").rlike("licen[sc]|copyright|redistribut|permission|spdx|creative commons"))
+                       .select(F.xxhash64("text").alias("h"), "text"))
+    # Only hashes are made distinct and ordered, so that no task sends texts that are not drawn.
+    last = plain.select("h").distinct().orderBy("h").limit(PLAIN_PARAGRAPHS).agg(F.max("h")).first()[0]
+    return plain.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.min("text").alias("text")).orderBy("h").select("text")
+
+
 def train_licences(paragraphs: DataFrame) -> LicenceModel:
-    """Train on the templates and on at most 2000 of ``paragraphs`` (``text``) that do not speak of licences.
+    """Train on the templates and on at most 2000 different ``paragraphs`` (``text``) that do not speak of licences.
 
     The threshold for a known family is the probability that all but 2 % of the
     held-out notices reach.
     """
     spark = paragraphs.sparkSession
     shared_dir(spark)
-    plain = (paragraphs.where(~F.lower("text").rlike("licen[sc]|copyright|redistribut|permission|spdx|creative commons"))
-                       .select(F.xxhash64("text").alias("h"), "text").orderBy("h", "text").limit(PLAIN_PARAGRAPHS)
-                       .select("text", F.lit(0.0).alias("label"), F.lit(False).alias("held")))
+    plain = plain_paragraphs(paragraphs).select("text", F.lit(0.0).alias("label"), F.lit(False).alias("held"))
     # Ordinary sentences with the templates' small words, so that those carry no weight.
     common = spark.createDataFrame([(t, 0.0, False) for t in (
         "This work is part of the project and this file is under version control.",

@@ -71,5 +71,11 @@ def test_variants_are_not_taken_for_the_family(spark, model):
         assert sorted(r["text"] for r in own.collect()) == sorted(templates)
 
 
+def test_copies_do_not_fill_the_plain_sample(spark):
+    lines = sorted(set(plain(100)))
+    frame = spark.createDataFrame([(t,) for t in lines + [lines[0]] * 3000 + [None]], "text string")
+    assert sorted(r["text"] for r in li.plain_paragraphs(frame).collect()) == lines
+
+
 def test_empty_table(spark, model):
     assert li.find_licences(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
