@@ -75,7 +75,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32"))
     return (dealt.withColumn("nth", within).join(F.broadcast(starts), ["shard", "part"])
                  .select("doc_id", "size", "text_crc32", "shard",
-                         (F.col("first") + F.col("nth") - 1).cast("int").alias("slot")))
+                         (F.col("first") + F.col("nth") - 1).cast("long").alias("slot")))
 
 
 def run_shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

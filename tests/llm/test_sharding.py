@@ -19,7 +19,9 @@ def test_shards(spark):
     docs += [(5000 + i, "a copy many times") for i in range(300)] + [(9000 + i, t) for i, t in enumerate(ODD_TEXTS)]
     docs += [(None, "no id"), (None, "no id"), (9000, "repeated id")]
     frame = spark.createDataFrame([(*d, 3, b"x") for d in docs], "doc_id long, text string, shard int, digest binary")
-    found = sharding.assign_shards(frame, 8).collect()
+    assigned = sharding.assign_shards(frame, 8)
+    assert dict(assigned.dtypes)["slot"] == "bigint"
+    found = assigned.collect()
     wanted = sorted((str(i), len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in docs)
     assert sorted((str(r["doc_id"]), r["size"], r["text_crc32"]) for r in found) == wanted
     loads, slots, homes = [0] * 8, {}, {}
