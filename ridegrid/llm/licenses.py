@@ -228,8 +228,11 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
         first = F.greatest(at - reach, F.lit(1))
         before = F.flatten(F.transform(F.slice("lines", first, at - first), lambda line: last_words(line["words"], reach)))
         behind = F.flatten(F.transform(F.slice("lines", at, reach), lambda line: F.slice(line["words"], F.lit(1), reach)))
-        near = F.arrays_overlap(last_words(before, reach), naming) | F.arrays_overlap(F.slice(behind, F.lit(1), reach), naming)
-        return (at == 1) | ~(near & inside_notice(before, behind))
+        # As an array's only element, the words are gathered once, not for every comparison.
+        sides = F.array(F.struct(last_words(before, reach).alias("before"), F.slice(behind, F.lit(1), reach).alias("behind")))
+        return (at == 1) | ~F.exists(sides, lambda side: (
+            (F.arrays_overlap(side["before"], naming) | F.arrays_overlap(side["behind"], naming))
+            & inside_notice(side["before"], side["behind"])))
 
     def joined(start: Column, nth: Column) -> Column:
         behind = F.coalesce(F.get("starts", nth + 1), F.size("lines") + 1)
