@@ -89,6 +89,37 @@ def run_ingest_ride_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_ride_files_job(spark, t.ride_files, t.trip_lines, f"{run}/raw/rides", f"{run}/quarantine/rides")
 
 
+ALL_RIDE_COLUMNS = ["file_id", "line_no", *RIDE_COLUMNS, "extras"]
+
+
+def ingest_all_ride_columns_job(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
+                                raw_root: str, quarantine_root: str) -> DataFrame:
+    """Load every listed file as :func:`ingest_ride_files_job` does, with all its columns.
+
+    ``extras`` lists name and text of the fields that the raw schema doesn't know,
+    in header order, so a file may bring new ones without a change here.  Each ride
+    keeps the file and line it comes from.
+    """
+    pin_utc(spark)
+    headers = file_headers(lines).persist()
+    require_listed_files(manifest, lines, headers)
+    parsed = parse_ride_lines(manifest, lines, headers=headers, keep_others=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_ride_months(parsed.where(F.col("reason").isNull()).select(*ALL_RIDE_COLUMNS, "year", "month"), raw_root)
+        write_quarantine(bad_lines(parsed), manifest.select("file_id"), quarantine_root)
+    finally:
+        parsed.unpersist()
+        headers.unpersist()
+    return spark.read.parquet(raw_root).select(*ALL_RIDE_COLUMNS)
+
+
+def run_ingest_all_ride_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every listed file with all its columns under a fresh run folder, return the rides."""
+    t = Tables(spark, data_dir)
+    run = fresh_run_dir(spark, "ingest-all")
+    return ingest_all_ride_columns_job(spark, t.ride_files, t.trip_lines, f"{run}/raw/rides", f"{run}/quarantine/rides")
+
+
 def quarantine_ride_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return bad_lines(parse_ride_lines(manifest, lines))
 

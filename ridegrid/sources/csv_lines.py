@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # One CSV field behind its comma: a double-quoted value ("" escapes a quote) or any unquoted text.
 # Each match takes its comma, so an empty first field is found like any other.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"(?=,|\z)|[^,]*)'
 
 # Byte-order mark as written at the start of a header: raw U+FEFF, or its
 # UTF-8 bytes read as Latin-1.
@@ -23,14 +23,15 @@ BOM_PATTERN = "^(\u00ef\u00bb\u00bf|\ufeff)"
 # Text values that mean null.
 NULL_TOKENS = ["", "NA", "NULL", "NaN"]
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Values are judged as written: \z is the very end, where $ would also accept a line end behind the value.
+INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Accepted timestamp forms: seconds with an optional 1-6 digit fraction, or
 # hour and minute with a one- or two-digit hour.
-SECONDS_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-MINUTES_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}$"
+SECONDS_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+MINUTES_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"
 SECONDS_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 MINUTES_PATTERN = "yyyy-MM-dd H:mm"
 
@@ -74,7 +75,7 @@ def field_at(fields: Column, position: Column) -> Column:
 def parse_integer(value: Column, allow_point_zero: bool = True) -> Column:
     """Integer text (optionally ending '.0') to bigint; null if null or invalid."""
     pattern = INTEGER_PATTERN if allow_point_zero else PLAIN_INTEGER_PATTERN
-    digits = F.regexp_replace(value, r"\.0$", "")
+    digits = F.regexp_replace(value, r"\.0\z", "")
     return F.when(value.rlike(pattern), digits.try_cast("bigint"))
 
 

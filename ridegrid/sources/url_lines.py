@@ -3,7 +3,8 @@
 Monthly ride files are published as a list of URLs.  This data source lets
 Spark fetch them in parallel -- each URL is one task -- and yields
 ``(url, line_no, line)`` rows decoded with the files' encoding (Latin-1 by
-default), the shape the CSV line parser consumes.  A URL that cannot be read
+default), the shape the CSV line parser consumes.  Only a line feed ends a
+line; a carriage return before it belongs to the last value.  A URL that cannot be read
 fails the job with the URL in the message.
 """
 
@@ -39,7 +40,7 @@ class UrlLinesReader(DataSourceReader):
         with handle:
             text = io.TextIOWrapper(handle, encoding=self.encoding, newline="\n")
             for number, raw in enumerate(text):
-                yield url, number, raw.rstrip("\r\n")
+                yield url, number, raw.removesuffix("\n")
 
 
 class UrlLinesSource(DataSource):

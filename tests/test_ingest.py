@@ -266,3 +266,49 @@ def test_reload_empties_a_month_and_keeps_other_files_quarantine(spark, tmp_path
         out = ingest.reload_ride_months_job(spark, root, manifest, now, ["2024-02"], bad)
         assert [r.Trip_Id for r in out.collect()] == [1]
         assert [(r.file_id, r.line) for r in read_quarantine(spark, bad).collect()] == [(1, "too,few")]
+
+
+def test_values_are_judged_as_written(spark):
+    """Made-up lines whose values end in a carriage return or another line end."""
+    ride = ["1", "10", "M", "1990", "2024-01-01 06:00:00", "2024-01-01 06:10:00", "1", "2"]
+    lines, reasons = [STD], {}
+    for i, end in [(i, end) for i in (0, 3, 4, 5, 7) for end in ("\r", "\n", "\u2028", "\x85")]:
+        reasons[len(lines)] = "bad_timestamp" if i in (4, 5) else "bad_integer"
+        lines.append(",".join([*ride[:i], ride[i] + end, *ride[i + 1:]]))
+    lines += [",".join([*ride[:2], "M\r", *ride[3:]]), ",".join([*ride[:2], '"M"', *ride[3:7], '"2"\r'])]
+    reasons[len(lines) - 1] = "bad_integer"  # text behind the closing quote makes it no quoted field
+    rides, quarantine = ingest_ride_files(_manifest(spark, {1: "2024-01"}), _lines(spark, {1: lines}))
+    assert {r.line_no: r.reason for r in quarantine.collect()} == reasons
+    assert [r.Gender for r in rides.collect()] == ["M\r"]
+
+    header = "id,name,latitude,longitude,obcn,location,status"
+    places = [header, "1\r,a,1,1,c,d,e", "2,a,1.5\r,1,c,d,e", "3,a,1,1.5\n,c,d,e", "4,a,1,1,c,d,e\r"]
+    stations, rejected = ingest_station_file(spark.createDataFrame(list(enumerate(places)), "line_no long, line string"))
+    assert {r.line_no: r.reason for r in rejected.collect()} == {1: "bad_id", 2: "bad_coordinate", 3: "bad_coordinate"}
+    assert [(r.id, r.status) for r in stations.collect()] == [(4, "e\r")]
+
+
+def test_all_columns_are_kept(spark, tables, tmp_path):
+    ride = "{},10,M,1990,2024-01-01 06:00:00,2024-01-01 06:10:00,1,2"
+    files = {  # made-up headers: no further field, several with a repeated name, a misspelt known one
+        1: [STD, ride.format(1)],
+        2: ["\ufeff\"Bici, tipo\"," + STD + ",x,X ,x", '"e ""1""",' + ride.format(2) + ", a,NA,", "," + ride.format(3) + ",NaN,b ,c", "bad"],
+        3: [STD.replace("Genero", "genero"), ride.format(4)]}
+    manifest = _manifest(spark, {1: "2024-01", 2: "2024-01", 3: "2024-01"})
+    roots = str(tmp_path / "rides"), str(tmp_path / "bad")
+    for _ in range(2):
+        rides = ingest.ingest_all_ride_columns_job(spark, manifest, _lines(spark, files), *roots)
+        assert {(r.file_id, r.line_no): (r.Trip_Id, r.Gender, [tuple(e) for e in r.extras]) for r in rides.collect()} == {
+            (1, 1): (1, "M", []),
+            (2, 1): (2, "M", [("Bici, tipo", 'e "1"'), ("x", " a"), ("X ", None), ("x", None)]),
+            (2, 2): (3, "M", [("Bici, tipo", None), ("x", None), ("X ", "b "), ("x", "c")]),
+            (3, 1): (4, None, [("genero", "M")])}
+        assert [r.line for r in read_quarantine(spark, roots[1]).collect()] == ["bad"]
+    with pytest.raises(FileNotFoundError, match="2024-09"):
+        ingest.ingest_all_ride_columns_job(spark, _manifest(spark, {9: "2024-09"}), _lines(spark, files), *roots)
+
+    manifest, lines = tables
+    plain, _ = ingest_ride_files(manifest, lines)
+    whole = ingest.ingest_all_ride_columns_job(spark, manifest, lines, str(tmp_path / "all"), str(tmp_path / "all-bad"))
+    columns = [c for c in plain.columns if c not in ("year", "month")]
+    assert sorted(map(str, whole.select(columns).collect())) == sorted(map(str, plain.select(columns).collect()))

@@ -7,6 +7,7 @@ import pytest
 from ridegrid.plans import jobs, models, stock, upkeep, warehouse
 from ridegrid.schemas import RAW_RIDES, RAW_STATIONS
 from ridegrid.sources.sinks import write_ride_months
+from ridegrid.sources.tables import read_warehouse_table
 
 t = dt.datetime
 LANDED = ("Trip_Id long, User_Id long, Gender string, Year_of_Birth long, Trip_starttime timestamp, "
@@ -96,3 +97,28 @@ def test_load_from_urls_names_an_empty_file(spark, tmp_path):
             jobs.load_urls_to_tables(spark, [rides.as_uri(), empty.as_uri()], places.as_uri(), str(tmp_path), *names)
     finally:
         spark.sql("DROP DATABASE url_load CASCADE")
+
+
+def test_load_from_urls_through_a_connector(spark, tmp_path):
+    """The files, made up for the test, have accents, blanks at value ends and fractions of a second."""
+    rides, places = tmp_path / "rides.csv", tmp_path / "stations.csv"
+    header = "Viaje_Id,Usuario_Id,Genero,Año_de_nacimiento,Inicio_del_viaje,Fin_del_viaje,Origen_Id,Destino_Id"
+    rides.write_text(f"{header}\n1,10,M ,,2024-01-05 08:00:00.125,2024-01-05 08:10:00,1,2\n"
+                     "2,,,1990,2024-02-05 08:00:00,2024-02-05 08:10:09,2,9\nbad line\n", "latin-1")
+    places.write_text("id,name,obcn,location,latitude,longitude,status\n1,(A-1) Jardín ,A-1,A,1,1,S\n2,,A-2,A,,1,S\n", "latin-1")
+    # The separator shows that reads and writes get the same options.
+    options = {"sep": "|", "header": "true", "inferSchema": "true", "nullValue": "<none>", "emptyValue": "<empty>",
+               "ignoreTrailingWhiteSpace": "false"}
+    for fmt, connector in ("csv", options), ("orc", {}):
+        names = [str(tmp_path / fmt / name) for name in ("fact", "dim", "analytics")]
+        for _ in range(2):
+            load = rides.as_uri(), places.as_uri()
+            rows = jobs.load_urls_to_tables(spark, [load[0]], load[1], str(tmp_path / "run"), *names, fmt=fmt, connector=connector)
+            assert [(r.Trip_Id, r.Gender, r.Trip_starttime, r.Route) for r in rows.collect()] == [
+                (1, "M ", t(2024, 1, 5, 8, 0, 0, 125000), "A-1 to A-2")]
+        stored = [read_warehouse_table(spark, name, fmt, connector) for name in names]
+        assert sorted((r.id, r.station_name, r.latitude) for r in stored[1].collect()) == [(1, "Jardín ", 1.0), (2, None, None)]
+        assert sorted(map(tuple, jobs.published_totals(*stored).collect()), key=str) == [
+            ("Dim_Stations", None, 2, None), ("Rides_Fact", "2024-01", 1, 10.0), ("Rides_Fact", "2024-02", 1, 10.15),
+            ("rides_analytics", "2024-01", 1, 10.0)]
+        assert sum(1 for place in (tmp_path / fmt / "fact").iterdir() if place.name.startswith("trip_month=")) == 2

@@ -11,7 +11,7 @@ HEADER = "Viaje_Id,Usuario_Id,Genero,AÃ±o_de_nacimiento,Inicio_del_viaje,Fin_d
 
 
 def _write(path, lines, encoding):
-    path.write_bytes(("\r\n".join(lines) + "\r\n").encode(encoding))
+    path.write_bytes(("\n".join(lines) + "\n").encode(encoding))
     return path.as_uri()
 
 
@@ -33,6 +33,13 @@ def test_reads_files_by_url(spark, tmp_path):
     assert got == {1: 1990, 2: 1985} and bad.count() == 0
 
 
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    texts = ["a\r", "", "b\r\rc", "\x85d\x0b", "e\x1c", "no line feed\r"]
+    (tmp_path / "odd.csv").write_bytes("\n".join(texts).encode("latin-1"))
+    manifest = spark.createDataFrame([(4, (tmp_path / "odd.csv").as_uri())], "file_id long, url string")
+    assert sorted(map(tuple, manifest_lines(spark, manifest).collect())) == [(4, i, text) for i, text in enumerate(texts)]
+
+
 def test_missing_url_fails_by_name(spark, tmp_path):
     url = (tmp_path / "absent.csv").as_uri()
     manifest = spark.createDataFrame([(1, url, "absent.csv", "2024-01", dt.datetime(2024, 2, 3))],
