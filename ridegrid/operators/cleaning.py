@@ -29,14 +29,15 @@ def same_day_ride(start: Column, end: Column) -> Column:
     return start.isNotNull() & end.isNotNull() & (calendar_days_between(start, end) < 1)
 
 
-def rides_fact(raw: DataFrame, gender_fill: str = UNSPECIFIED_GENDER) -> DataFrame:
+def rides_fact(raw: DataFrame, gender_fill: str = UNSPECIFIED_GENDER, birth_year: Column | None = None) -> DataFrame:
     """Raw rides -> ride fact.
 
     The birth-year fill is the truncated mean over *all* raw rows, before the
-    day filter and across every month, so it is a full-history statistic.
+    day filter and across every month, so it is a full-history statistic; a
+    caller whose ``raw`` isn't the full history gives it as ``birth_year``.
     """
     start, end = F.col("Trip_starttime"), F.col("Trip_endtime")
-    mean_year = truncated_mean(raw, "Year_of_Birth")
+    mean_year = truncated_mean(raw, "Year_of_Birth") if birth_year is None else birth_year
     return (raw
             .where(same_day_ride(start, end))
             .select(

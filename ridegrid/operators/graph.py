@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.operators.joins import size_checked_broadcast
 from ridegrid.session import shared_dir
 
 
@@ -109,3 +110,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
     return (nodes.join(stars.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left")
                  .select("node", F.coalesce("root", "node").alias("component")))
+
+
+def shortest_paths(links: DataFrame) -> DataFrame:
+    """Shortest path between any two nodes of a directed graph ``(src, dst, cost)`` with integer costs above 0.
+
+    Returns ``(src, dst, cost, steps)`` for each ordered pair of different nodes that
+    a path connects; of equally short paths the one with the fewest links counts.
+    Each round extends only the paths that the round before has improved, so it
+    handles (improved pairs x links of a node) rows, and the number of rounds is the
+    largest number of links in any shortest path.
+    """
+    shared_dir(links.sparkSession)
+    links = (links.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint())
+    onward, _ = size_checked_broadcast(links.select(F.col("src").alias("via"), F.col("dst").alias("next"), F.col("cost").alias("more")))
+    best = improved = links.withColumn("steps", F.lit(1))
+    while not improved.isEmpty():
+        longer = (improved.join(onward, (F.col("dst") == F.col("via")) & (F.col("src") != F.col("next")))
+                          .groupBy("src", F.col("next").alias("dst"))
+                          .agg(F.min(F.struct((F.col("cost") + F.col("more")).alias("cost"), (F.col("steps") + 1).alias("steps"))).alias("new")))
+        improved = (longer.join(best.select("src", "dst", F.struct("cost", "steps").alias("old")), ["src", "dst"], "left")
+                          .where(F.col("old").isNull() | (F.col("new") < F.col("old")))
+                          .select("src", "dst", "new.cost", "new.steps").checkpoint())
+        best = best.join(improved, ["src", "dst"], "left_anti").unionByName(improved).checkpoint()
+    return best

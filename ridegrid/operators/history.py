@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.schemas import STATION_COLUMNS
@@ -75,3 +75,19 @@ def merge_history(history: DataFrame | None, snapshot: DataFrame, as_of: dt.date
     cols = STATION_COLUMNS + ["valid_from", "valid_to", "is_current"]
     return (closed.select(*cols).unionByName(still.select(*cols))
                   .unionByName(gone.select(*cols)).unionByName(fresh.select(*cols)))
+
+
+def validity_by_id(snapshots: list[tuple[DataFrame, dt.date]]) -> DataFrame:
+    """The distinct rows of dated station snapshots with the days on which they hold for their id.
+
+    A day's rows are those of the latest snapshot that lists the id and is dated on or
+    before it; days before the first such snapshot take that one's rows.  ``first_day``
+    and ``end_day`` (exclusive) count days since 1970-01-01 and are never null.
+    """
+    dated = reduce(DataFrame.unionByName, [
+        snapshot.select(*STATION_COLUMNS).distinct().withColumn("day", F.unix_date(F.lit(as_of))) for snapshot, as_of in snapshots])
+    listings = Window.partitionBy("id")
+    later = listings.orderBy("day").rangeBetween(1, Window.unboundedFollowing)
+    return (dated.withColumn("end_day", F.coalesce(F.min("day").over(later), F.lit(2 ** 31 - 1)))
+                 .withColumn("first_day", F.when(F.col("day") > F.min("day").over(listings), F.col("day")).otherwise(-2 ** 31))
+                 .drop("day"))

@@ -1,12 +1,14 @@
-"""The station network formed by fact rides: PageRank and well-used links."""
+"""The station network formed by fact rides: PageRank, well-used links and fastest journeys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridegrid.operators.graph import connected_components, pagerank
+from ridegrid.functions.rounding import hundredths
+from ridegrid.operators.graph import connected_components, pagerank, shortest_paths
 from ridegrid.plans.warehouse import build_rides_fact
+from ridegrid.session import shared_dir
 from ridegrid.sources.tables import Tables
 
 
@@ -36,6 +38,31 @@ def station_components(fact: DataFrame, min_rides: int = 10) -> DataFrame:
     return labels.select(F.col("node").alias("station_id"), "component", size.alias("size"))
 
 
+def fastest_journeys(fact: DataFrame, min_rides: int = 10) -> DataFrame:
+    """Fastest way between any two stations by one ride or a chain of rides, changes taking no time.
+
+    A link is a direction that at least ``min_rides`` rides of positive duration
+    took; its time is their median.  Times are summed as whole two-hundredths of a
+    minute, as the median of an even number of rides may end in half a hundredth.
+    """
+    origin, destination = F.col("Origin_Id"), F.col("Destination_Id")
+    links = (fact.where((origin != destination) & (F.col("Duration_Mins") > 0))
+                 .groupBy(origin.alias("src"), destination.alias("dst"))
+                 .agg(F.count("*").alias("n"), F.percentile(hundredths(F.col("Duration_Mins")), F.lit(0.5)).alias("median"))
+                 .where(F.col("n") >= min_rides)
+                 .select("src", "dst", F.round(F.col("median") * 2).cast("long").alias("cost")).checkpoint())
+    direct = links.withColumnRenamed("cost", "direct")
+    return shortest_paths(links).join(direct, ["src", "dst"], "left").select(
+        F.col("src").alias("from_station"), F.col("dst").alias("to_station"), (F.col("cost") / 200).alias("minutes"),
+        F.col("steps").alias("rides"), (F.col("direct") / 200).alias("direct_mins"))
+
+
+def run_fastest_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest journey between any two stations that rides connect."""
+    shared_dir(spark)
+    return fastest_journeys(build_rides_fact(Tables(spark, data_dir).trips))
+
+
 def run_station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_pagerank(build_rides_fact(Tables(spark, data_dir).trips))
 

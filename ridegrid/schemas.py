@@ -18,6 +18,10 @@ RAW_RIDES = T.StructType([
     T.StructField("Destination_Id", T.LongType()),
 ])
 
+RIDES_FACT = T.StructType([*RAW_RIDES.fields, T.StructField("Duration_Mins", T.DoubleType())])
+RIDES_ANALYTICS = T.StructType([*RIDES_FACT.fields, T.StructField("Route", T.StringType()),
+                                T.StructField("Avg_Ride_Duration_By_Route", T.DoubleType())])
+
 LANDED_COLUMNS = RIDE_COLUMNS + ["Ingested_At"]
 RAW_RIDE_DATASET_COLUMNS = RIDE_COLUMNS + ["year", "month"]
 

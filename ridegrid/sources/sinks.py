@@ -19,17 +19,23 @@ from ridegrid.schemas import TRIP_MONTH
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_ride_months(df: DataFrame, root: str) -> None:
-    """Write raw rides partitioned by ``year`` and ``month``, replacing only the
-    partitions present in ``df``.  Rows are rebalanced on the partition keys so
-    each month gets few files, with skewed months split by adaptive execution."""
-    (df.hint("rebalance", "year", "month")
+def write_partitions(df: DataFrame, root: str, *keys: str) -> None:
+    """Write ``df`` partitioned by ``keys``, replacing only the partitions present
+    in it.  Rows are rebalanced on the keys so each partition gets few files, with
+    skewed ones split by adaptive execution.  ``df`` may read the same dataset:
+    old files go when all new ones are written."""
+    (df.hint("rebalance", *keys)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("year", "month")
+       .partitionBy(*keys)
        .parquet(root))
 
 
+def write_ride_months(df: DataFrame, root: str) -> None:
+    """Write raw rides partitioned by ``year`` and ``month``; months without rows in ``df`` stay."""
+    write_partitions(df, root, "year", "month")
+
+
 def clear_partition(like: DataFrame, root: str, **partition: int | None) -> None:
     """Replace one partition of the dataset at ``root`` by no rows; ``like`` has the dataset's columns."""
     place = "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in partition.items())

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows
-from ridegrid.plans import calendar, quality, riders, routes, stations, stock, upkeep, warehouse
+from ridegrid.plans import calendar, quality, riders, routes, stations, stock, updates, upkeep, warehouse
 
 CASES = [
     (warehouse.run_build_rides_fact, warehouse.RIDES_FACT_SQL),
@@ -57,6 +57,7 @@ CASES = [
     (upkeep.run_erase_riders, upkeep.ERASE_RIDERS_SQL),
     (upkeep.run_reconcile_warehouse, upkeep.RECONCILE_WAREHOUSE_SQL),
     (upkeep.run_monthly_restatement, upkeep.MONTHLY_RESTATEMENT_SQL),
+    (updates.run_update_warehouse, updates.UPDATE_WAREHOUSE_SQL),
 ]
 
 
