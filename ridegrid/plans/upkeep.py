@@ -18,7 +18,10 @@ from ridegrid.plans.warehouse import (
 )
 from ridegrid.schemas import LANDED_COLUMNS, RAW_RIDE_DATASET_COLUMNS, RIDE_COLUMNS
 from ridegrid.session import fresh_run_dir, shared_dir
-from ridegrid.sources.sinks import clear_partition, read_monthly_table, write_monthly_table, write_ride_months
+from ridegrid.sources.csv_lines import csv_fields, parse_integer
+from ridegrid.sources.sinks import (
+    clear_partition, create_quarantine, read_monthly_table, read_quarantine, write_monthly_table, write_quarantine, write_ride_months,
+)
 from ridegrid.sources.tables import Tables
 
 
@@ -32,10 +35,26 @@ def publish_rides(spark: SparkSession, root: str, stations: DataFrame) -> DataFr
     return read_monthly_table(spark, analytics)
 
 
+def erase_rejected_lines(spark: SparkSession, quarantine_root: str, riders: DataFrame) -> None:
+    """Delete the quarantined lines that carry the id of one of ``riders`` in any field.
+
+    A rejected line may have fields missing or out of place, so all of them count.
+    """
+    lines = read_quarantine(spark, quarantine_root)
+    ids = F.explode(F.transform(csv_fields(F.col("line")), lambda field: parse_integer(field))).alias("User_Id")
+    carrying = (lines.select("file_id", "line_no", ids).join(riders, "User_Id", "left_semi")
+                     .select("file_id", "line_no").distinct().checkpoint())
+    files = carrying.select("file_id").distinct()
+    # The files' lines are replaced while they are read, so what stays is set aside first.
+    kept = lines.join(files, "file_id", "left_semi").join(carrying, ["file_id", "line_no"], "left_anti").checkpoint()
+    write_quarantine(kept, files, quarantine_root)
+
+
 def erase_riders(spark: SparkSession, root: str, stations: DataFrame, riders: DataFrame) -> DataFrame:
     """Delete all rides of ``riders`` (``User_Id``) from the tables under ``root``.
 
-    Only months that hold such rides are rewritten in the raw rides.  The fact
+    Only months that hold such rides are rewritten in the raw rides, and only files
+    with such lines in the quarantine, if there is one.  The fact
     and analytics tables are always rebuilt, as means over all rides change; so a
     rerun also completes a run that was stopped half-way.  Rides without a rider
     stay.  Returns the analytics rows.
@@ -54,6 +73,8 @@ def erase_riders(spark: SparkSession, root: str, stations: DataFrame, riders: Da
         for month in set(months) - filled:
             clear_partition(kept, raw_root, **month.asDict())
         spark.catalog.refreshByPath(raw_root)
+    create_quarantine(spark, f"{root}/quarantine/rides")
+    erase_rejected_lines(spark, f"{root}/quarantine/rides", riders)
     return publish_rides(spark, root, stations)
 
 

@@ -52,10 +52,17 @@ def write_quarantine(bad: DataFrame, loaded: DataFrame, root: str) -> None:
         clear_partition(bad, root, file_id=row["file_id"])
 
 
+QUARANTINE_SCHEMA = "file_id long, line_no long, reason string, line string"
+
+
+def create_quarantine(spark: SparkSession, root: str) -> None:
+    """Make an empty quarantine at ``root``; an existing one stays as it is."""
+    spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("append").partitionBy("file_id").parquet(root)
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined lines of all files: ``file_id, line_no, reason, line``."""
-    schema = "file_id long, line_no long, reason string, line string"
-    return spark.read.schema(schema).parquet(root).select("file_id", "line_no", "reason", "line")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(root).select("file_id", "line_no", "reason", "line")
 
 
 def write_snapshot(df: DataFrame, root: str) -> None:

@@ -20,18 +20,24 @@ def hourly_departures(stream: DataFrame, lateness_days: int = 45) -> tuple[DataF
 
     A row counts toward ``[hour, hour + 1h)`` of its origin station when it
     lands at most ``lateness_days`` after the window ends.  Rows arrive in
-    landing order and a ride is recorded after it starts, so once the
-    event-time watermark (latest start minus the allowed lateness and one
-    hour) passes a window's end, no later row can still count for it: the
-    window is emitted then, exactly once, and its state is dropped.  A record
-    stamped to start after it landed would move the watermark early; such
-    rows do not occur in landed data.
+    landing order, so once a row has landed later than that, no other can count:
+    the window is emitted then, exactly once, and its state is dropped.
+
+    A window closes by the watermark of its starts, but one ride dated in the
+    future must not close windows early.  So landing times join the counts as rows
+    of no station and weight 0 that carry a watermark of their own; Spark closes
+    windows by the lower of the two.
     """
-    watermarked = stream.withWatermark("Trip_starttime", f"{lateness_days} days 1 hour")
-    usable = watermarked.where(F.col("Origin_Id").isNotNull() & F.col("Trip_starttime").isNotNull())
-    counts = (usable.where(_on_time(lateness_days))
-                    .groupBy("Origin_Id", F.window("Trip_starttime", "1 hour").alias("w"))
-                    .agg(F.count("*").alias("departures"))
+    usable = stream.where(F.col("Origin_Id").isNotNull() & F.col("Trip_starttime").isNotNull())
+    starts = (usable.where(_on_time(lateness_days))
+                    .select("Origin_Id", F.col("Trip_starttime").alias("at"), F.lit(1).alias("rides"))
+                    .withWatermark("at", "0 seconds"))
+    landings = (stream.select(F.lit(None).cast("long").alias("Origin_Id"), F.col("Ingested_At").alias("at"), F.lit(0).alias("rides"))
+                      .withWatermark("at", f"{lateness_days} days 1 second"))
+    counts = (starts.unionByName(landings)
+                    .groupBy("Origin_Id", F.window("at", "1 hour").alias("w"))
+                    .agg(F.sum("rides").alias("departures"))
+                    .where(F.col("departures") > 0)
                     .select("Origin_Id", F.col("w.start").alias("window_start"),
                             F.col("w.end").alias("window_end"), "departures"))
     dropped = usable.where(~_on_time(lateness_days)).select(

@@ -75,6 +75,16 @@ def test_departures_count_until_45_days_after_the_hour(spark, tmp_path, play):
     assert [r.Trip_Id for r in spark.read.parquet(f"{tmp_path}/late").collect()] == [5]
 
 
+def test_a_ride_dated_ahead_closes_no_window(spark, tmp_path, play):
+    ahead = list(ride(1, 5, (8, 0), (8, 20), FEB))
+    ahead[4] = dt.datetime(2025, 1, 10, 8)
+    play([[tuple(ahead), ride(2, 5, (8, 0), (8, 20), FEB)], [ride(3, 5, (8, 30), (8, 40), FEB + dt.timedelta(hours=1))],
+          [ride(4, 5, (8, 50), (8, 55), dt.datetime(2024, 2, 24))], [CLOSING]],
+         TRIPS, lambda s: departures.run_hourly_departures(s, f"{tmp_path}/out", f"{tmp_path}/late", f"{tmp_path}/ck", trigger=ONCE))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("window_start", "departures")) == [
+        (dt.datetime(2024, 1, 10, 8), 3), (dt.datetime(2025, 1, 10, 8), 1)]
+
+
 def test_sessions_end_30_minutes_after_the_last_ride(spark, tmp_path, play):
     play([[ride(1, 7, (8, 0), (8, 40), FEB), ride(2, 8, (8, 0), (8, 5), FEB)],
           [ride(3, 7, (8, 45), (8, 50), MAR), ride(4, 7, (9, 21), (9, 30), MAR), ride(5, None, (8, 0), (8, 5), MAR)],

@@ -6,7 +6,7 @@ import pytest
 
 from ridegrid.plans import jobs, models, stock, upkeep, warehouse
 from ridegrid.schemas import RAW_RIDES, RAW_STATIONS
-from ridegrid.sources.sinks import write_ride_months
+from ridegrid.sources.sinks import read_quarantine, write_ride_months
 from ridegrid.sources.tables import read_warehouse_table
 
 t = dt.datetime
@@ -38,6 +38,26 @@ def test_erasing_empties_months_and_keeps_rides_without_rider(spark, tmp_path):
             assert spark.read.parquet(f"{root}/{table}").where("User_Id = 7").isEmpty()
 
 
+def test_erasing_reaches_rejected_lines(spark, tmp_path):
+    """Rider 77 of these made-up files has a good line, a rejected one and a rejected one out of place."""
+    header = "Viaje_Id,Usuario_Id,Genero,Año_de_nacimiento,Inicio_del_viaje,Fin_del_viaje,Origen_Id,Destino_Id"
+    good = "{},{},M,1990,2024-01-05 08:00:00,2024-01-05 08:10:00,1,2"
+    texts = {1: [header, good.format(1, 77), good.format(2, 8), "3,77,M,x", '4,M,"77.0",1990', "5,8,M,x"], 2: [header, good.format(6, 9), "7,77"]}
+    lines = spark.createDataFrame([(f, i, text) for f, all_ in texts.items() for i, text in enumerate(all_)],
+                                  "file_id long, line_no long, line string")
+    manifest = spark.createDataFrame([(f, f"https://rides.example/{f}.csv", "2024-01") for f in texts], "file_id long, url string, period string")
+    places = spark.createDataFrame(enumerate(["id,name,obcn,location,latitude,longitude,status", "1,(A-1) X,A-1,A,1,1,S", "2,(A-2) Y,A-2,A,1,1,S"]),
+                                   "line_no long, line string")
+    root = str(tmp_path)
+    jobs.refresh_warehouse(spark, manifest, lines, places, root)
+    for _ in range(2):
+        left = upkeep.erase_riders(spark, root, stations(spark, 1, 2), spark.createDataFrame([(77,)], "User_Id long"))
+        assert sorted(r.User_Id for r in left.collect()) == [8, 9]
+        assert [r.line for r in read_quarantine(spark, f"{root}/quarantine/rides").collect()] == ["5,8,M,x"]
+    stored = {place.parent for place in tmp_path.glob("**/*.parquet")}
+    assert len(stored) > 5 and not any("77" in str(r) for place in stored for r in spark.read.parquet(str(place)).collect())
+
+
 def test_every_ride_is_accounted_for(spark):
     raw = spark.createDataFrame([
         ride(1, 1, t(2024, 1, 5)), ride(2, 1, t(2024, 1, 5), origin=9), ride(3, 1, t(2024, 1, 5, 23, 55)),
