@@ -2,14 +2,17 @@
 
 A paragraph is a line, or all the lines over which a notice is wrapped: a line break
 with the front of a template before it and the rest behind it does not end a paragraph.
-A logistic regression over word n-grams assigns each paragraph to a licence family or
-to none.  It learns from notice templates, set into the corpus's own paragraphs, and
-from paragraphs without one.  Its vocabulary is sparse: a paragraph without any
-n-gram of weight has only the intercept to go by, which means no licence, so only
-paragraphs with a telling word are scored.  A prediction below a calibrated
-probability is ``unknown``, and so is one whose family's templates share too few
-words with the paragraph, or whose family the paragraph does not name: the Lesser and
-Affero GPL and the ShareAlike and NoDerivatives variants are licences of their own.
+A logistic regression over word n-grams assigns each paragraph to a licence family, to
+the other licences or to none.  It learns from wordings composed of licence names and
+the phrases that carry them, from licence texts, and from the corpus's own paragraphs.
+Its vocabulary is sparse: a paragraph without any n-gram of weight has only the intercept
+to go by, which means no licence, so only paragraphs with a telling word are scored.
+
+A family's prediction needs the probability that held-out wordings reach, and templates
+confirm it: the longest licence name in the paragraph must be one of the family's, or,
+without any name, most words of one of its texts must be there.  Otherwise the notice is
+``unknown``, like those of other licences; the Lesser and Affero GPL and the ShareAlike
+and NoDerivatives variants are licences of their own.
 
 Built-in functions and MLlib only.
 """
@@ -66,16 +69,49 @@ TEMPLATES = {
         "Available under the Creative Commons Attribution license.",
     ],
 }
-FAMILIES = [NONE, *TEMPLATES]
-# By what a paragraph's words, set with single spaces, name a family and no other licence.
+# Texts that follow a family's first notice, and texts of other licences.
+FURTHER_TEXTS = {
+    "apache": ["Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND."],
+    "mit": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."],
+    "bsd": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation."],
+    "gpl": ["You should have received a copy of the GNU General Public License along with this program."],
+    UNKNOWN: ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+              "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+              "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+              "This is free and unencumbered software released into the public domain."],
+}
+# Names of each family, and ends that a name may have.
 NAMES = {
-    "apache": r"\bapache\b",
-    "mit": r"\bmit\b|\bhereby granted\b",
-    "bsd": r"\bbsd\b|\bredistributions?\b",
-    "gpl": r"(?<!lesser |library |affero )\b(general public licen[sc]e|gplv?\d?)\b|\bgnu public licen[sc]e\b",
-    "cc-by-nc": r"\b(cc by nc|creative commons attribution non ?commercial)\b(?! (sa|nd|share ?alike|no ?deriv))",
-    "cc-by": r"\b(cc by|creative commons attribution)\b(?! (nc|sa|nd|non ?commercial|share ?alike|no ?deriv))",
+    "apache": (["Apache License", "Apache Software License", "Apache"], ["", ", Version 2.0", " 2.0", "-2.0", " v2"]),
+    "mit": (["MIT License", "MIT/X11 License", "Expat License", "MIT"], [""]),
+    "bsd": (["BSD License", "BSD 3-Clause License", "BSD-2-Clause", "New BSD License", "Simplified BSD License",
+             "BSD-style License", "BSD"], [""]),
+    "gpl": (["GNU General Public License", "General Public License", "GNU Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
+            ["", ", version 3", " v2", " version 2 or later", "-3.0-or-later"]),
+    UNKNOWN: (["Mozilla Public License", "MPL", "ISC License", "ISC", "GNU Lesser General Public License", "Lesser GPL", "LGPL",
+               "Lesser General Public License", "Library General Public License", "GNU Affero General Public License",
+               "Affero General Public License", "Affero GPL", "AGPL", "Eclipse Public License", "EPL", "European Union Public License",
+               "EUPL", "Boost Software License", "zlib License", "Artistic License", "Unlicense", "CC0", "SIL Open Font License",
+               "Microsoft Public License", "Open Database License", "Academic Free License", "commercial license",
+               "Foundation License", "Community License"], ["", " 2.0", "-3.0", ", edition 4"]),
 }
+# The terms that Creative Commons licences combine: short and long form.
+TERMS = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+for terms in (), ("NC",), ("SA",), ("ND",), ("NC", "SA"), ("NC", "ND"):
+    own = ["-".join(["CC BY", *terms]), "Creative Commons " + "-".join(["Attribution", *(TERMS[t] for t in terms)])]
+    family = {(): "cc-by", ("NC",): "cc-by-nc"}.get(terms, UNKNOWN)
+    names, ends = NAMES.get(family, ([], ["", " 4.0", " 3.0 License", " 4.0 International License"]))
+    NAMES[family] = (names + own, ends)
+# Phrases that carry a name; every fourth is held out for calibration.
+PHRASES = [
+    "Licensed under the {}.", "Released under the {}.", "Distributed under the {}.", "SPDX-License-Identifier: {}",
+    "This project is licensed under the terms of the {}.", "{}", "This work is licensed under a {}.", "License: {}",
+    "This library is {} licensed.", "Licensed under {}.", "Available under {}", "The code is free software under the {}, see the file for details.",
+    "Copyright 2020 the authors. Released under the {}. All rights reserved.", "You may use it under the terms of the {}.",
+    "Use of this source code is governed by a {}.", "Published under {}.",
+]
+FAMILIES = [NONE, *TEMPLATES, UNKNOWN]
 # Words of which every name holds one, and texts that can hold a name ("mit" alone is a common German word).
 NAMING = ["apache", "mit", "hereby", "bsd", "redistribution", "redistributions", "public", "gpl", "gplv2", "gplv3", "cc", "creative"]
 NAMED_TEXT = (r"(?i)\b(apache|hereby|bsd|redistributions?|public\W+licen[sc]e|gpl(v?\d)?|cc\W+by|creative|general\W+public)\b"
@@ -103,40 +139,70 @@ class LicenceModel:
     threshold: float
 
     def classify(self, paragraphs: DataFrame) -> DataFrame:
-        """Add ``family`` and ``probability`` to paragraphs with ``words``; those without a notice are dropped."""
+        """Add ``family`` and ``probability`` to paragraphs with ``text`` and ``words``; those without a notice are dropped."""
+        # In small letters and without the word licence behind it, "mit" is German.
+        german = ~F.col("text").rlike(r"\bMIT\b|(?i:\bmit\W+licen[sc])")
+        paragraphs = paragraphs.withColumn("words", F.when(german, F.array_remove("words", "mit")).otherwise(F.col("words")))
         telling = F.arrays_overlap("words", F.array(*map(F.lit, self.telling)))
-        scored = self.features.transform(paragraphs.where(telling)).where("prediction > 0")
+        scored = (self.features.transform(paragraphs.where(telling)).where("prediction > 0")
+                               .withColumn("longest", longest_name(F.col("words"))))
         named = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
         best = F.array_max(vector_to_array("probability"))
-        confirmed = F.coalesce(*[F.when(named == family, confirms(family)) for family in TEMPLATES])
-        family = F.when((best >= self.threshold) & confirmed, named).otherwise(UNKNOWN)
+        confirmed = F.coalesce(*[F.when(named == family, confirms(family, F.col("longest"))) for family in TEMPLATES], F.lit(False))
+        family = F.when((best >= self.threshold) & confirmed, named).when(speaks_of_licence(F.col("longest")), UNKNOWN)
+        scored = scored.where(family.isNotNull())
         return scored.select(*paragraphs.columns, family.alias("family"), best.alias("probability"))
 
 
-def confirms(family: str) -> Column:
-    """Whether the paragraph names the family and holds enough of one of its templates."""
-    return (template_share(family) >= SHARED_WORDS) & F.array_join("words", " ").rlike(NAMES[family])
+def plain_name(name: str) -> str:
+    """A name's words in lower case, set with single spaces."""
+    return " ".join(re.findall(r"[^\W_]+", name.lower()))
+
+
+def longest_name(words: Column) -> Column:
+    """The family (or ``unknown``) of the longest licence name in a paragraph's words; null without one."""
+    # Versions written onto a name, as in GPLv3, do not belong to it; both spellings of licence count.
+    said = F.regexp_replace(F.array_join(words, " "), r"(?<=\p{L})v?\d+\b", "")
+    said = F.concat(F.lit(" "), F.regexp_replace(said, "licence", "license"), F.lit(" "))
+    names = {plain_name(name): family for family, (names, _) in NAMES.items() for name in names}
+    known = F.array(*[F.struct(F.lit(f" {name} ").alias("name"), F.lit(names[name]).alias("family"))
+                      for name in sorted(names, key=lambda name: (-len(name), name))])
+    return F.get(F.transform(F.array(said), lambda text: F.get(
+        F.filter(known, lambda name: text.contains(name["name"])), F.lit(0))["family"]), F.lit(0))
+
+
+def confirms(family: str, longest: Column) -> Column:
+    """Whether templates agree: the longest name is the family's, or without a name most words of one of its texts."""
+    return F.when(longest.isNotNull(), longest == family).otherwise(template_share(family) >= SHARED_WORDS)
+
+
+def speaks_of_licence(longest: Column) -> Column:
+    """Whether the paragraph has a licence's name, the word itself, or most words of a text of any licence."""
+    word = F.exists("words", lambda word: word.rlike("^licen[sc]ed?$"))
+    return longest.isNotNull() | word | F.greatest(*[template_share(family) >= SHARED_WORDS for family in NAMES])
 
 
 def template_share(family: str) -> Column:
-    """The largest share of a template's distinct words that the paragraph holds, over the family's templates."""
+    """The largest share of a text's distinct words that the paragraph holds, over the family's texts."""
     shares = []
-    for template in TEMPLATES[family]:
+    for template in TEMPLATES.get(family, []) + FURTHER_TEXTS.get(family, []):
         distinct = sorted(set(re.findall(r"[^\W_]+", template.lower())))
         shares.append(F.size(F.array_intersect("words", F.array(*map(F.lit, distinct)))) / len(distinct))
     return F.greatest(*shares, F.lit(0.0))
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """Labelled paragraphs made of the templates: whole, in capitals, and with words before or behind."""
+    """Labelled wordings: every name with its ends in every phrase, and the licence texts."""
     rows = []
-    for label, family in enumerate(FAMILIES):
-        for template in TEMPLATES.get(family, []):
-            around = ["{}", "Copyright 2020 the authors. {}", "{} See the file for details.", "{} All rights reserved.",
-                      "Note: {}", "{} {}"]
-            for i, form in enumerate(around):
-                rows.append((form.replace("{}", template), float(label), i == 1))
-    return spark.createDataFrame(rows, "text string, label double, held boolean")
+    for label, family in enumerate(FAMILIES[1:], 1):
+        for i, phrase in enumerate(PHRASES):
+            # These names are no notice by themselves; "mit" is a common German word.
+            rows += [(phrase.replace("{}", name + end), float(label), i % 4 == 3) for name in NAMES[family][0]
+                     for end in NAMES[family][1] if phrase != "{}" or name not in ("MIT", "Apache")]
+        for text in TEMPLATES.get(family, []) + FURTHER_TEXTS.get(family, []):
+            rows += [(form.replace("{}", text), float(label), False) for form in ("{}", "Note: {} See the file for details.")]
+    return spark.createDataFrame([(text.replace("License", spelling), *rest) for text, *rest in rows for spelling in ("License", "Licence")],
+                                 "text string, label double, held boolean").distinct()
 
 
 def plain_paragraphs(paragraphs: DataFrame) -> DataFrame:
@@ -149,10 +215,10 @@ def plain_paragraphs(paragraphs: DataFrame) -> DataFrame:
 
 
 def train_licences(paragraphs: DataFrame) -> LicenceModel:
-    """Train on the templates and on at most 2000 different ``paragraphs`` (``text``) that do not speak of licences.
+    """Train on the composed wordings, the licence texts and at most 2000 different ``paragraphs`` (``text``) that do not speak of licences.
 
-    The threshold for a known family is the probability that all but 2 % of the
-    held-out notices reach.
+    The threshold for a known family is the probability that all but 2 % of the rightly
+    named wordings reach whose phrases training did not see.
     """
     spark = paragraphs.sparkSession
     shared_dir(spark)
@@ -162,23 +228,29 @@ def train_licences(paragraphs: DataFrame) -> LicenceModel:
         "This work is part of the project and this file is under version control.",
         "You may not use the software in this way under the given conditions.",
         "Version 2.0 of the program was released; see the file for details.",
-        "Any person may use a copy of the source free of charge.", "4.0", "version 3", "the general public", "")] * 10,
+        "Any person may use a copy of the source free of charge.", "4.0", "version 3", "the general public", "",
+        "He lost his driving license on the way to work.", "The council granted permission to build the house.",
+        "She works under a licence from the state.", "The film was released under the name of its author.",
+        "The boost came from the public, not from the foundation.", "An artistic community lives here.")] * 10,
         "text string, label double, held boolean")
     labelled = (notices(spark).union(plain).union(common).withColumn("words", words_of(F.col("text")))
                 .where("size(words) > 0").coalesce(1).checkpoint())
     fitted = labelled.where("NOT held")
+    # Every class weighs the same, however many names it has.
+    fitted = fitted.join(F.broadcast(fitted.groupBy("label").agg((1000 / F.count("*")).alias("weight"))), "label")
     vocabulary = fitted.where("label > 0")
     ones = CountVectorizer(inputCol="words", outputCol="ones", binary=True).fit(vocabulary)
     pairing = NGram(n=2, inputCol="words", outputCol="pairs")
     twos = CountVectorizer(inputCol="pairs", outputCol="twos", binary=True).fit(pairing.transform(vocabulary))
     joined = VectorAssembler(inputCols=["ones", "twos"], outputCol="features")
-    regression = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.9, maxIter=100)
+    regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, elasticNetParam=0.9, maxIter=100)
     features = Pipeline(stages=[ones, pairing, twos, joined, regression]).fit(fitted)
 
     terms = ones.vocabulary + twos.vocabulary
     weights = features.stages[-1].coefficientMatrix.toArray()
     telling = {word for term, column in zip(terms, weights.T) if column[1:].max() > column[0] for word in [term.split(" ")[0]]}
-    held = features.transform(labelled.where("held")).select(F.array_max(vector_to_array("probability")).alias("p"))
+    known = labelled.where(F.col("held") & (F.col("label") < FAMILIES.index(UNKNOWN)))
+    held = features.transform(known).where("prediction = label").select(F.array_max(vector_to_array("probability")).alias("p"))
     threshold = held.agg(F.percentile("p", F.lit(CALIBRATION_LOSS))).first()[0]
     return LicenceModel(features, sorted(telling), threshold)
 

@@ -39,6 +39,79 @@ def test_notices_are_found(spark, model):
     assert rows.get((2000, 0), "unknown") == "unknown"
 
 
+# Wordings made up for the test; none is among the phrases that training composes.
+WORDINGS = {
+    "mit": [
+        "MIT License",
+        "Code is made available under the MIT licence.",
+        "Contributions are accepted under the MIT license only",
+        "Copyright (c) 2019 Jane Roe. MIT licensed.",
+        "The software is provided under the Expat license.",
+    ],
+    "bsd": [
+        "BSD License",
+        "Dual licensed? No: BSD 3-Clause only.",
+        "This package uses the new BSD license, copyright 2011 by its authors.",
+        "Use and copying are governed by the BSD 2-clause license.",
+    ],
+    "gpl": [
+        "Distributed under the GNU General Public License v2.",
+        "GPLv2",
+        "foo is free software; it comes under the GNU GPL version 3 or any later version",
+        "GNU General Public License, version 2 (GPL-2.0)",
+        "You can copy this manual under the GNU General Public Licence.",
+    ],
+    "apache": [
+        "This library is Apache 2.0 licensed.",
+        "Everything in this folder may be reused under the terms of the Apache License, version 2.",
+        "See LICENSE.txt for the text of the Apache License 2.0",
+        "We chose the Apache-2.0 license for all our tools.",
+    ],
+    "cc-by": [
+        "Licensed under CC BY 4.0.",
+        "The photographs carry a Creative Commons Attribution 3.0 licence",
+        "The dataset is shared as CC-BY-4.0",
+    ],
+    "cc-by-nc": [
+        "CC BY-NC 4.0",
+        "Text and figures: Creative Commons Attribution-NonCommercial 4.0",
+        "The dataset is shared as CC-BY-NC-4.0",
+    ],
+    "unknown": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "MPL 2.0 applies to every file here.",
+        "ISC License",
+        "Released under the ISC license.",
+        "Licensed under the Zebra Stripes License, edition 7.",
+        "All modules fall under the GNU Lesser General Public License v2.1",
+        "The corpus is CC BY-SA 4.0.",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+        "The server is covered by the GNU AGPL v3.",
+        "This font is under the SIL Open Font License 1.1.",
+    ],
+}
+
+
+def test_new_wordings(spark, model):
+    texts = [(text, family) for family, all_ in WORDINGS.items() for text in all_]
+    found = li.find_licences(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string"), model)
+    families = {r["doc_id"]: r["family"] for r in found.collect()}
+    right = [families.get(i) == family for i, (_, family) in enumerate(texts)]
+    assert sum(right) >= 0.9 * len(texts), [text for text, ok in zip(texts, right) if not ok]
+    # Other licences are never taken for a known family.
+    assert all(families.get(i, "unknown") == "unknown" for i, (_, family) in enumerate(texts) if family == "unknown")
+
+
+def test_ordinary_sentences_are_no_notices(spark, model):
+    texts = [
+        "Er fährt mit dem Rad unter der Brücke durch.",
+        "The public library was released from its duties under the new law.",
+        "Version 2.0 of this software source file is under review.",
+        "Der Brief kam mit der Post.", "General practice is open to the public.", "The source of the river is in the north.",
+    ]
+    assert li.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect() == []
+
+
 def test_wrapped_notices_are_found_whole(spark, model):
     bsd = li.TEMPLATES["bsd"][0]
     mit = li.TEMPLATES["mit"][1]
@@ -67,7 +140,7 @@ def test_variants_are_not_taken_for_the_family(spark, model):
     words = spark.createDataFrame([(family, t) for family in li.TEMPLATES for t in li.TEMPLATES[family]] + [
         (family, t) for family in ("gpl", "cc-by") for t in variants], "family string, text string").withColumn("words", li.words_of(F.col("text")))
     for family, templates in li.TEMPLATES.items():
-        own = words.where(F.col("family") == family).where(li.confirms(family))
+        own = words.where(F.col("family") == family).where(li.confirms(family, li.longest_name(F.col("words"))))
         assert sorted(r["text"] for r in own.collect()) == sorted(templates)
 
 
