@@ -3,8 +3,9 @@
 The rules find e-mail addresses, IP addresses, payment cards and telephone numbers in
 their standard forms.  A character-level tagger, trained on rule matches and on
 made-up variants inside the corpus's own text, adds other spellings, such as a
-telephone number without its country code.  It reads overlapping windows wherever a
-digit or an @ stands, since no kind does without one; where two windows overlap, each
+telephone number without its country code or "joe at example dot com".  It reads
+overlapping windows wherever a digit, an @ or such words stand, since no kind does without
+one; where two windows overlap, each
 character takes its tag from the window that it stands deeper in.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm.arrow_batches import in_small_batches
 from ridegrid.llm.span_tagger import PAD, Tagger, character_classes
+from ridegrid.session import shared_dir
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]  # kind, start, end
@@ -29,13 +31,16 @@ WINDOW, STRIDE = 96, 48
 # Texts that training draws its contexts from, and the windows it makes of them.
 CONTEXT_TEXTS, TRAINED_WINDOWS = 300, 3000
 
+# Folder of the trained weights below the shared folder; to be renamed when what is trained changes.
+TAGGER_FOLDER = "personal-data-tagger-1"
+
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 # A digit before these would have belonged to the match: looking back saves a try at each digit of a long number.
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TRIGGER = re.compile("[0-9@]")
+TRIGGER = re.compile(r"[0-9@]|\b(?i:at)\b\W{1,3}[\w-]+\W{1,3}(?i:dot)\b")
 NOT_DIGIT = re.compile("[^0-9]+")
 
 
@@ -78,7 +83,7 @@ def rule_spans(text: str) -> list[Span]:
 def plausible(kind: str, text: str) -> bool:
     """Whether a span that the tagger found can be of its kind at all."""
     digits = len(NOT_DIGIT.sub("", text))
-    return {"email": lambda: re.fullmatch(r"\S+ ?@ ?\S+\.\S+", text) is not None,
+    return {"email": lambda: re.fullmatch(r"(?i)\S+ ?@ ?\S+\.\S+|\S+\W+at\W+\S+\W+dot\W+\w+", text) is not None,
             "ip": lambda: text.count(".") == 3 and NOT_DIGIT.sub("", text) == text.replace(".", "") and is_ip(text),
             "card": lambda: is_card(text),
             "phone": lambda: 9 <= digits <= 15 and re.fullmatch(r"[+(0-9][0-9 ()./-]+[0-9]", text) is not None
@@ -155,8 +160,9 @@ def made_up(kind: str | None, rnd: random.Random) -> str:
     digits = lambda n: "".join(rnd.choice("0123456789") for _ in range(n))
     word = lambda: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rnd.randrange(3, 9)))
     if kind == "email":
-        at = rnd.choice(["@", "@", " @ "])
-        return f"{word()}{rnd.choice(['', '.', '_'])}{rnd.choice([word(), digits(2)])}{at}{word()}.{rnd.choice(['example.com', 'com', 'org', 'fr', 'de'])}"
+        at, dot = rnd.choice([("@", "."), ("@", "."), (" @ ", "."), (" at ", " dot "), (" (at) ", " (dot) "), (" [at] ", " [dot] ")])
+        ends = ["com", "org", "fr", "de"] + ["example.com"] * (dot == ".")
+        return f"{word()}{rnd.choice(['', '.', '_'])}{rnd.choice([word(), digits(2)])}{at}{word()}{dot}{rnd.choice(ends)}"
     if kind == "ip":
         return ".".join(str(rnd.randrange(256)) for _ in range(4))
     if kind == "card":
@@ -169,13 +175,41 @@ def made_up(kind: str | None, rnd: random.Random) -> str:
                                   f"{digits(3)} {digits(3)} {digits(4)}", f"{digits(3)}/{digits(3)} {digits(4)}"])
     return rnd.choice([f"{digits(4)}-{digits(2)}-{digits(2)}", digits(rnd.randrange(1, 12)), f"{digits(1)}.{digits(1)}",
                        f"{digits(2)}:{digits(2)}", f"{digits(3)},{digits(2)}", "%030x" % rnd.getrandbits(120),
-                       f"{digits(1)}.{digits(2)}.{digits(1)}", f"{digits(3)} {digits(3)}", f"@{word()}"])
+                       f"{digits(1)}.{digits(2)}.{digits(1)}", f"{digits(3)} {digits(3)}", f"@{word()}",
+                       f"{digits(3)}-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"at {word()} dot"])
+
+
+# What may stand right before and behind a value.
+AROUND = [("", ""), ("", ""), ("", "."), ("- ", ","), (": ", ";"), ("Tel. ", "\n"), ("No: ", " -"), ("\n", ")"), ("= ", "!")]
+
+
+def restyled(text: str, rnd: random.Random) -> str:
+    """``text`` as other corpora may write: now and then in other letters or with more marks."""
+    text = rnd.choice([str, str, str.lower, str.title, str.upper])(text)
+    mark, share = rnd.choice([", ", ". ", ": ", " - ", " (", ") ", "\n"]), rnd.choice([0, 0, 0.2])
+    return re.sub(" ", lambda blank: mark if rnd.random() < share else " ", text)
+
+
+LIKE_A_VALUE = re.compile(r"[+(]?[0-9][0-9 ()./-]{7,}[0-9]|\S+ @ \S+|(?i:\S+\W+at\W+\S+\W+dot\W+\w+)")
+
+
+def without_doubtful(text: str) -> str:
+    """``text`` without what may be personal data but matches no rule, as it would teach the tagger to pass over it."""
+    if not TRIGGER.search(text):
+        return text
+    ruled = rule_spans(text)
+
+    def keep(match: re.Match) -> str:
+        known = any(a < match.end() and match.start() < b for _, a, b in ruled)
+        return match[0] if known or not any(plausible(kind, match[0]) for kind in KINDS) else ""
+
+    return LIKE_A_VALUE.sub(keep, text)
 
 
 def training_windows(contexts: list[str], count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Labelled windows: half around the contexts' own digits, half with a made-up value set into them."""
     rnd = random.Random(seed)
-    contexts = [c for c in contexts if c] or [" "]
+    contexts = [c for c in map(without_doubtful, contexts) if c] or [" "]
     own = [(i, m.start()) for i, c in enumerate(contexts) for m in TRIGGER.finditer(c)]
     ruled: dict[int, np.ndarray] = {}
     chars, tags = np.full((count, WINDOW), PAD), np.zeros((count, WINDOW), np.int64)
@@ -189,11 +223,12 @@ def training_windows(contexts: list[str], count: int, seed: int) -> tuple[np.nda
         else:
             text = rnd.choice(contexts)
             at = rnd.randrange(len(text))
-            text = TRIGGER.sub("", text[at:at + 2 * WINDOW])
+            text = restyled(TRIGGER.sub("", text[at:at + 2 * WINDOW]), rnd)
             place = text.find(" ", rnd.randrange(WINDOW)) + 1
             kind = rnd.choice([*KINDS, "phone", None, None])
-            value = made_up(kind, rnd)
-            text = f"{text[:place]}{value} {text[place:]}"
+            value, before = made_up(kind, rnd), rnd.choice(AROUND)[0]
+            text = f"{text[:place]}{before}{value}{rnd.choice(AROUND)[1]} {text[place:]}"
+            place += len(before)
             start = max(0, place + rnd.randrange(len(value)) - rnd.randrange(WINDOW))
             labels = tag_spans(len(text), [(kind, place, place + len(value))] if kind else [])[start:start + WINDOW]
         window = character_classes(text[start:start + WINDOW])
@@ -201,20 +236,61 @@ def training_windows(contexts: list[str], count: int, seed: int) -> tuple[np.nda
     return chars, tags
 
 
-def train_tagger(docs: DataFrame, windows: int = TRAINED_WINDOWS, hidden: int = 24, epochs: int = 10, seed: int = 7) -> Tagger:
-    """Train on windows made from at most ``CONTEXT_TEXTS`` texts of ``docs``, drawn by hash among those with digits."""
+def recall_of_additions(tagger: Tagger, contexts: list[str], seed: int, count: int = 60) -> dict[str, float]:
+    """Share of made-up values beyond the rules' forms that are found exactly, by kind, inside ``contexts``."""
+    rnd = random.Random(seed)
+    contexts = [TRIGGER.sub("", c) for c in contexts if c] or [" "]
+    shares = {}
+    for kind in ("email", "card", "phone"):  # an IP address has one form
+        texts, wanted = [], []
+        while len(texts) < count:
+            value, context = made_up(kind, rnd), rnd.choice(contexts)
+            if not rule_spans(value):
+                at = rnd.randrange(len(context) + 1)
+                lead = context[max(0, at - WINDOW):at] + " "
+                texts.append(f"{lead}{value} {context[at:at + WINDOW]}")
+                wanted.append((kind, len(lead), len(lead) + len(value)))
+        shares[kind] = sum(w in spans for w, (_, spans) in zip(wanted, all_spans(texts, tagger))) / count
+    return shares
+
+
+def train_tagger(docs: DataFrame, windows: int = TRAINED_WINDOWS, hidden: int = 24, epochs: int = 8, seed: int = 7,
+                 recall: float = 0.9, rounds: int = 3) -> Tagger:
+    """Train on windows made from at most ``CONTEXT_TEXTS`` texts of ``docs``, drawn by hash among those with digits.
+
+    Training goes on with new windows, ``rounds`` times at most, until the tagger finds
+    the share ``recall`` of held-out values of every kind that it adds.
+    """
     around_digits = F.regexp_extract("text", "(?s).{0,2000}[0-9@].{0,2000}", 0)
     candidates = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h"), "text")
     # Only hashes are ordered, so that no task sends texts that are not drawn.
     last = candidates.select("h").distinct().orderBy("h").limit(CONTEXT_TEXTS).agg(F.max("h")).first()[0]
     drawn = (candidates.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.min(around_digits).alias("text"))
                        .orderBy("h").collect())
-    chars, tags = training_windows([row["text"] for row in drawn], windows, seed)
+    contexts = [row["text"] for row in drawn]
     tagger = Tagger.fresh(1 + 2 * len(KINDS), hidden, seed)
-    tagger.fit(chars, tags, epochs, batch=60, rate=0.02, seed=seed)
+    for number in range(rounds):
+        chars, tags = training_windows(contexts, windows, seed + number)
+        tagger.fit(chars, tags, epochs, batch=60, rate=0.02 / (1 + number), seed=seed + number)
+        if min(recall_of_additions(tagger, contexts, seed + 100).values()) >= recall:
+            break
     return tagger
 
 
+def stored_tagger(docs: DataFrame, folder: str) -> Tagger:
+    """The tagger whose weights lie in ``folder``; where there are none yet, one trained on ``docs`` and stored there."""
+    spark = docs.sparkSession
+    schema = "name string, shape array<int>, weights binary"
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)  # creates the folder
+    rows = spark.read.schema(schema).parquet(folder).collect()  # a dozen small arrays
+    if not rows:
+        tagger = train_tagger(docs)
+        rows = [(name, list(w.shape), bytearray(w.astype("<f4").tobytes())) for name, w in tagger.weights.items()]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(folder)
+        return tagger
+    return Tagger({r["name"]: np.frombuffer(r["weights"], "<f4").reshape(r["shape"]) for r in rows})
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``doc_id``, ``base`` (the rules' spans) and ``spans`` (all) for every row of ``docs``.
 
@@ -262,7 +338,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of the rules' spans, and all spans as text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = find_personal_data(docs, train_tagger(docs))
+    found = find_personal_data(docs, stored_tagger(docs, f"{shared_dir(spark)}/{TAGGER_FOLDER}"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *map(count, KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

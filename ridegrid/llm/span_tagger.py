@@ -8,6 +8,7 @@ together, so the cost per character is a few matrix products.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +16,27 @@ import numpy as np
 PAD = 0
 
 
+def _ascii_classes() -> np.ndarray:
+    """ASCII marks stand for themselves; all digits are one class, as are small letters and capitals."""
+    classes = np.arange(128)
+    for first, last in "09", "az", "AZ":
+        classes[ord(first):ord(last) + 1] = ord(first)
+    return classes
+
+
+SPELT_MARK = re.compile(r"(?<![^\W_])(?:at|dot)(?![^\W_])", re.IGNORECASE)
+ASCII_CLASSES = _ascii_classes()
+
+
 def character_classes(text: str) -> np.ndarray:
-    """Class of each character: ASCII characters stand for themselves, others by kind.
+    """Class of each character: what matters is the shape of a value, not its digits and letters.
 
-    Padding is class 0, letters beyond ASCII 1, white space 2, anything else 3.
+    Padding is class 0, letters beyond ASCII 1, white space 2, anything else 3.  The
+    words "at" and "dot" count as the marks that they may stand for.
     """
+    text = SPELT_MARK.sub(lambda word: ("@" if len(word[0]) == 2 else ".") * len(word[0]), text)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    found = np.where(codes < 128, codes, 1)
+    found = np.where(codes < 128, ASCII_CLASSES[np.minimum(codes, 127)], 1)
     found = np.where((codes >= 0x2000) & (codes < 0x3040), 3, found)
     found = np.where(codes >= 0x1F000, 3, found)
     return np.where(found < 4, np.where(codes < 128, 3, found), found).astype(np.int64)

@@ -71,6 +71,24 @@ def test_held_out_windows_and_additions(tagger):
     assert sum(bool(spans) for _, spans in pd.all_spans(clean, tagger)) <= 1
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_added_forms_are_found(spark, seed):
+    rnd = random.Random(seed)
+    texts = [" ".join("".join(rnd.choice("abcdeé,.A") for _ in range(rnd.randrange(2, 9))) for _ in range(60)) + f" {i}" for i in range(80)]
+    trained = pd.train_tagger(spark.createDataFrame([(t,) for t in texts], "text string"), seed=seed)
+    for contexts in texts, ["Call me, now or later: The Number is here. "], ["Ganz andere Wörter, ohne Zahlen, stehen in diesem Satz. "]:
+        assert min(pd.recall_of_additions(trained, contexts, seed + 50).values()) >= 0.9
+
+
+def test_a_second_run_does_not_train(spark, tmp_path, tagger, monkeypatch):
+    monkeypatch.setattr(pd, "train_tagger", lambda docs: tagger)
+    first = pd.stored_tagger(spark.createDataFrame([("a",)], "text string"), str(tmp_path / "weights"))
+    monkeypatch.setattr(pd, "train_tagger", None)
+    second = pd.stored_tagger(spark.createDataFrame([("b",)], "text string"), str(tmp_path / "weights"))
+    assert first.weights.keys() == second.weights.keys()
+    assert all((first.weights[name] == second.weights[name]).all() for name in first.weights)
+
+
 def test_find_and_mask(spark, tagger):
     texts = [*ODD_TEXTS, "write to joe.doe@example.com or +1 (555) 123-4567", "née 10.0.0.1", "token = 0b9a12cc8d77ef01aa"]
     frame = spark.createDataFrame([(i, t, "b") for i, t in enumerate(texts)], "doc_id long, text string, base string")
