@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.llm import decontamination, packing, personal_data, simhash_dedup, toxicity
-from ridegrid.session import fresh_run_dir
+from ridegrid.session import fresh_run_dir, shared_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -36,7 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    masked = personal_data.mask_personal_data(docs, personal_data.train_tagger(docs))
+    masked = personal_data.mask_personal_data(docs, personal_data.stored_tagger(
+        docs, f"{shared_dir(spark)}/{personal_data.TAGGER_FOLDER}"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
