@@ -51,6 +51,11 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"{START}{escape(role)}\n{escape(text)}{END}\n" for role, text in turns)
 
 
+def read_role(heading: str) -> str:
+    """The role that the default template wrote before a turn's text."""
+    return unescape(heading.removeprefix(START).removesuffix("\n"))
+
+
 @dataclass
 class Rendered:
     text: str = ""
@@ -149,7 +154,7 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
 
 
 def summarise_formatted(formatted: DataFrame, role: str = TRAINED_ROLE) -> DataFrame:
-    """Read each conversation back from its formatted parts, as a check on the round trip.
+    """Read each conversation, formatted by the default template, back as a check on the round trip.
 
     Returns per conversation ``conv_id``, ``n_turns``, ``turns_sha256`` (of role,
     line feed, text, line feed per turn), ``loss_chars`` and ``loss_sha256`` (of the
@@ -168,10 +173,11 @@ def summarise_formatted(formatted: DataFrame, role: str = TRAINED_ROLE) -> DataF
                 chars += len(part["formatted"])
                 rewrites |= part["rewrites_history"]
                 for s in part["spans"]:
+                    own = read_role(part["formatted"][s["start"]:s["text_start"]])
                     text = unescape(part["formatted"][s["text_start"]:s["text_end"]])
                     n += 1
-                    turns.update(f"{s['role']}\n{text}\n".encode("utf-8", "surrogatepass"))
-                    if s["role"] == role:
+                    turns.update(f"{own}\n{text}\n".encode("utf-8", "surrogatepass"))
+                    if own == role:
                         loss_chars += len(text)
                         loss.update(text.encode("utf-8", "surrogatepass"))
             found.append((conv_id, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, rewrites))

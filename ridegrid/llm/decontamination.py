@@ -3,8 +3,8 @@
 Of every run of consecutive 8-word hashes that fits into a 13-word window, the
 smallest is a fingerprint.  Two texts that share 13 words in a row share the whole
 run, hence its smallest hash: joining fingerprints misses no such span, at a
-fraction of the rows that all hashes would take.  Texts with a joined fingerprint
-are then compared window by window, which extends each hit over all its words.
+fraction of the rows that all hashes would take.  The windows of texts with a joined
+fingerprint are then looked up one by one, which extends each hit over all its words.
 
 Built-in functions only; the join carries 64-bit hashes, never texts.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.llm.word_windows import covered_words, gram, split_words, with_gram_hashes
+from ridegrid.operators.joins import size_checked_broadcast
 from ridegrid.session import fresh_run_dir
 
 WINDOW = 13
@@ -66,26 +67,23 @@ def _fingerprints(texts: DataFrame, short_lengths: list[int]) -> DataFrame:
     return hashed.withColumn("prints", F.array_distinct(F.concat(whole, *[gram(n) for n in short_lengths])))
 
 
-def _compared(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """Compare hashed texts with the windows of the items in ``met``, window by window."""
+def _windows_of_items(items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each different window of the items once: ``length``, ``hash`` and ``ids``, the sorted items that hold it."""
+    windows = F.coalesce(*[F.when(F.col("n") == n, gram(n)) for n in lengths])
+    return (items.select("item_id", F.col("n").alias("length"), F.explode(F.array_distinct(windows)).alias("hash"))
+                 .groupBy("length", "hash").agg(F.array_sort(F.collect_set("item_id")).alias("ids")))
 
-    def wanted(n: int) -> Column:
-        own_length = F.filter("met", lambda item: item["n"] == n)
-        return F.array_distinct(F.flatten(F.transform(own_length, lambda item: item["windows"])))
 
-    def places(n: int) -> Column:
-        found = F.transform(f"own{n}", lambda gram_hash, at: F.when(
-            F.array_contains(F.col(f"wanted{n}"), gram_hash), F.struct(at.alias("start"), F.lit(n).alias("length"))))
-        return F.filter(found, lambda place: place.isNotNull())
+def _windows_of_texts(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every window of ``texts`` with one of ``lengths``: ``text_key``, ``start``, ``length`` and ``hash``."""
+    texts = _with_words(texts, exact=True)
+    for n in lengths:
+        texts = texts.withColumn(f"own{n}", gram(n))
 
-    def occurs(item: Column) -> Column:
-        return F.coalesce(*[F.when(item["n"] == n, F.arrays_overlap(item["windows"], F.col(f"own{n}"))) for n in lengths])
+    def placed(n: int) -> Column:
+        return F.transform(f"own{n}", lambda value, at: F.struct(at.alias("start"), F.lit(n).alias("length"), value.alias("hash")))
 
-    for n in lengths:
-        texts = texts.withColumn(f"own{n}", gram(n)).withColumn(f"wanted{n}", wanted(n))
-    ids = F.transform(F.filter("met", occurs), lambda item: item["item_id"])
-    return texts.select("text_key", covered_words(F.array_sort(F.concat(*map(places, lengths)))).alias("n_hit"),
-                        F.array_sort(F.array_distinct(F.array_compact(ids))).alias("items"))
+    return texts.select("text_key", F.explode(F.concat(*map(placed, lengths))).alias("window")).select("text_key", "window.*")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -113,24 +111,33 @@ def _keyed_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # At most twelve lengths.
     short = sorted(r["n"] for r in items.where(F.col("n") < WINDOW).select("n").distinct().collect())
     lengths = [*short, WINDOW]
-    windows = F.coalesce(*[F.when(F.col("n") == n, gram(n)) for n in lengths])
-    items = items.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key"), "n",
-                         F.array_distinct(windows).alias("windows"))
 
     run_dir = fresh_run_dir(spark, "fingerprints")
-    _fingerprints(items, short).select("item_key", F.explode("prints").alias("print")).write.parquet(f"{run_dir}/benchmark")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{run_dir}/{name}")
+        return spark.read.parquet(f"{run_dir}/{name}")
+
     keyed = docs.select("doc_id", _text_or_empty().alias("text"), _text_key().alias("text_key"))
-    (_fingerprints(keyed, short).select("doc_id", "text_key", F.size("g1").cast("long").alias("n_words"), "prints")
-     .write.parquet(f"{run_dir}/documents"))
-    doc_prints = spark.read.parquet(f"{run_dir}/documents")
-
-    # Copies of a text share its key and are compared once.
-    met = (doc_prints.select("text_key", F.explode("prints").alias("print"))
-                     .join(spark.read.parquet(f"{run_dir}/benchmark"), "print").select("text_key", "item_key").distinct()
-                     .join(items.select("item_key", "item_id", "n", "windows"), "item_key")
-                     .groupBy("text_key").agg(F.collect_list(F.struct("item_id", "n", "windows")).alias("met")))
-    texts = keyed.select("text_key", "text").join(met, "text_key").dropDuplicates(["text_key"])
-    hits = _compared(_with_words(texts, exact=True), lengths)
+    doc_prints = stored(_fingerprints(keyed, short).select("doc_id", "text_key", F.size("g1").cast("long").alias("n_words"), "prints"),
+                        "documents")
+    item_prints = stored(_fingerprints(items, short).select(F.explode("prints").alias("print")).distinct(), "benchmark")
+    # Windows held by the same items share their list, so a passage of many items is listed once, not per window.
+    windows = stored(_windows_of_items(items, lengths).withColumn("list_key", F.xxhash64("ids")), "windows")
+    lists = stored(windows.groupBy("list_key").agg(F.first("ids").alias("ids")), "lists")
+
+    # Copies of a text share its key and are looked up once.
+    prints, _ = size_checked_broadcast(item_prints)
+    met = stored(doc_prints.select("text_key", F.explode("prints").alias("print")).join(prints, "print", "left_semi")
+                           .select("text_key").distinct(), "met")
+    texts = keyed.select("text_key", "text").join(size_checked_broadcast(met)[0], "text_key", "left_semi").dropDuplicates(["text_key"])
+    known, _ = size_checked_broadcast(windows.select("length", "hash", "list_key"))
+    found = stored(_windows_of_texts(texts, lengths).join(known, ["length", "hash"]), "hits")
+    words = found.groupBy("text_key").agg(covered_words(F.array_sort(F.collect_set(F.struct("start", "length")))).alias("n_hit"))
+    ids = (found.select("text_key", "list_key").distinct().join(lists, "list_key")
+                .groupBy("text_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("items")))
+    # As a written table, so that adaptive execution can split the many copies of one text in the last join.
+    hits = stored(words.join(ids, "text_key"), "results")
 
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return (doc_prints.select("doc_id", "text_key", "n_words").join(hits, "text_key", "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm import chunked_bpe
 from ridegrid.llm.arrow_batches import in_small_batches
-from ridegrid.session import fresh_run_dir
+from ridegrid.session import fresh_run_dir, shared_dir
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 MODEL_CONTEXT = 2048
@@ -49,6 +49,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_dir: str, normalise
     ``docs``, repeated rows included.  A null text counts as empty, with 0 of both.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     tokenizer_json = chunked_bpe.read_tokenizer(tokenizer_path)
     version = chunked_bpe.version(tokenizer_json)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -64,11 +65,14 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_dir: str, normalise
         # Two runs at once may both store a text's count.
         return own.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
-    misses = keyed.select("digest", "text").join(stored(), "digest", "left_anti").dropDuplicates(["digest"])
+    # Copies go before the join, so that a text that many documents share makes no task larger.
+    misses = keyed.select("digest", "text").dropDuplicates(["digest"]).join(stored(), "digest", "left_anti")
     (_count_texts(misses, tokenizer_json)
      .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens")
      .write.mode("append").parquet(cache_dir))
-    return keyed.select("doc_id", "n_bytes", "digest").join(stored(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    # One written row for each text: adaptive execution can then split a text's many documents.
+    return (keyed.select("doc_id", "n_bytes", "digest").join(stored().checkpoint(), "digest")
+                 .select("doc_id", "n_bytes", "n_tokens"))
 
 
 def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 
 from odd_texts import ODD_TEXTS, random_texts
+from pyspark.sql import functions as F
 
 from ridegrid.llm import chat_format as cf
 
@@ -54,6 +55,14 @@ def test_conversations_round_trip(spark):
         assert own["formatted_chars"] == len(cf.marked_turns(turns)) and not own["rewrites_history"]
 
 
+def test_roles_are_read_from_the_text(spark):
+    frame = spark.createDataFrame([(1, 0, "user", "hello user"), (1, 1, "assistant", "yes")], "conv_id long, turn long, role string, text string")
+    formatted = cf.format_conversations(frame)
+    right, wrong = (cf.summarise_formatted(f).first() for f in (
+        formatted, formatted.withColumn("formatted", F.replace("formatted", F.lit("<|im_start|>user"), F.lit("<|im_start|>tool")))))
+    assert right["loss_sha256"] == wrong["loss_sha256"] and right["turns_sha256"] != wrong["turns_sha256"]
+
+
 def test_templates_see_the_whole_conversation(spark):
     def with_preamble(turns):
         return "Be kind.\n" + "".join(f"[{r}]{t}\n" for r, t in turns)

@@ -5,6 +5,7 @@ import random
 import re
 
 from odd_texts import ODD_TEXTS
+from pyspark.sql import functions as F
 
 from ridegrid.llm import decontamination as dc
 
@@ -55,6 +56,16 @@ def test_overlap_matches_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == brute(docs, items)
 
 
+def test_a_passage_of_many_items_and_texts(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    items = [(i, f"{passage} own{i}") for i in range(2000)]
+    docs = [(i, f"d{i} {passage} " + f"e{i} " * (i % 7)) for i in range(200)] + [(1000 + i, passage) for i in range(300)]
+    found = dc.contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    wanted = sorted(map(str, range(2000)))
+    assert sorted(found.where(F.col("items") == F.array(*map(F.lit, wanted))).select("doc_id", "n_words", "n_hit").collect()) == [
+        (i, len(text.split()), 30) for i, text in docs]
+
+
 def test_plan_has_no_python(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = dc.contamination(docs, docs.withColumnRenamed("doc_id", "item_id"))._jdf.queryExecution().toString()
