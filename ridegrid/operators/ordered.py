@@ -47,32 +47,25 @@ def gap_sessions(df: DataFrame, key: str, start: str, end: str, gap_seconds: int
     ``gap_seconds`` after the latest ``end`` of all earlier rows; otherwise it
     joins the current session.  ``bucket`` must be monotone in ``start``.
     """
-    order = [start] + (tiebreak or [])
+    order = [F.col(c).asc_nulls_first() for c in [start, *(tiebreak or [])]]
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
     b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    # A range frame takes in tied peers, so exact copies of a row agree on
-    # their session even when the two windows order them differently.
-    through = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    w_bucket = Window.partitionBy(key).orderBy("_bucket")
-    earlier_buckets = w_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    # Pass 1: latest end of all earlier buckets, then the new-session flag per row.
-    bucket_end = (b.groupBy(key, "_bucket").agg(F.max(end).alias("_bucket_end"))
-                   .select(key, "_bucket", F.max("_bucket_end").over(earlier_buckets).alias("_carry_end")))
-    flagged = (b.join(bucket_end, [key, "_bucket"], "inner")
-                .withColumn("_prior_end", F.greatest(F.max(end).over(before), F.col("_carry_end")))
-                .withColumn("_opens", F.col("_prior_end").isNull() | (F.col(start) > F.col("_prior_end") + gap)))
+    # Starts that open a session as far as their own bucket tells; they lie more than a gap apart, so they are few.
+    local_end = F.max(end).over(before)
+    opens = local_end.isNull() | (F.col(start) > local_end + gap)
+    buckets = (b.select(key, "_bucket", end, F.when(opens, F.col(start)).alias("_opener"))
+                .groupBy(key, "_bucket").agg(F.max(end).alias("_end"), F.collect_set("_opener").alias("_openers")))
 
-    # Pass 2: the latest session opening at or before each row.
-    opened = F.when(F.col("_opens"), F.col(start))
-    bucket_open = (flagged.groupBy(key, "_bucket").agg(F.max(opened).alias("_bucket_open"))
-                          .select(key, "_bucket",
-                                  F.max("_bucket_open").over(earlier_buckets).alias("_carry_open")))
-    return (flagged.join(bucket_open, [key, "_bucket"], "inner")
-                   .withColumn("session_start", F.coalesce(F.max(opened).over(through), F.col("_carry_open")))
-                   .select(*df.columns, "session_start"))
+    # Across buckets: drop openers that an earlier bucket's ride still covers, and carry the latest one on.
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    real = F.filter("_openers", lambda at: F.col("_carry_end").isNull() | (at > F.col("_carry_end") + gap))
+    carried = (buckets.withColumn("_carry_end", F.max("_end").over(earlier)).withColumn("_openers", real)
+                      .select(key, "_bucket", "_openers", F.max(F.array_max("_openers")).over(earlier).alias("_carry_open")))
+    latest = F.array_max(F.filter("_openers", lambda at: at <= F.col(start)))
+    return (b.join(carried, [key, "_bucket"]).withColumn("session_start", F.coalesce(latest, "_carry_open"))
+             .select(*df.columns, "session_start"))
 
 
 def with_time_buckets(df: DataFrame, key: str, ts: str, hot_rows: int = 1_000_000,

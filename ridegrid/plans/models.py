@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.geo import located
@@ -243,49 +243,34 @@ def rebalancing_plan(fact: DataFrame, stations: DataFrame, days: int | None = No
     with the few stations its stretch overlaps, never with every station.
     Moves never exceed the smaller of total surplus and total deficit.
     Returns ``day, zone, from_station, to_station, bikes``.
+
+    A zone's night is one ordered pass: both lists are merged by where stretches
+    start, and between two starts bikes go from the last giver to the last taker.
     """
     flow = station_daily_flow(fact)
     if days is not None:
         flow = flow.where(F.col("day") > F.date_sub(flow.select(F.max("day")).scalar(), days))
-    recent = flow.where(F.col("net") != 0)
     zones = stations.groupBy(F.col("id").alias("station_id")).agg(F.min(zone(F.col("location"))).alias("zone"))
-    per = (recent.join(zones, "station_id", "left")
-                 .select("day", F.coalesce("zone", F.lit("UNKNOWN")).alias("zone"), "station_id", "net"))
-    key = ["day", "zone"]
-
-    def stretches(side: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*key).orderBy(F.desc("amt"), "station_id")
-        return side.select(*key, "station_id", (F.sum("amt").over(w) - F.col("amt")).alias("lo"),
-                           F.sum("amt").over(w).alias("hi"))
-
-    give = stretches(per.where(F.col("net") > 0).withColumn("amt", F.col("net")))
-    take = stretches(per.where(F.col("net") < 0).withColumn("amt", -F.col("net")))
-    # Boundaries of both lists; each stretch between consecutive boundaries
-    # belongs to exactly one giver and at most one taker.
-    bounds = (give.select(*key, F.col("hi").alias("b")).union(take.select(*key, F.col("hi").alias("b")))
-                  .distinct())
-    seg = bounds.withColumn("a", F.coalesce(F.lag("b").over(Window.partitionBy(*key).orderBy("b")), F.lit(0)))
-
-    def owner(side: DataFrame, name: str) -> DataFrame:
-        # Sweep: side rows (at their ``lo``) and stretches (at their ``a``) in
-        # one order; a stretch belongs to the last side row before it, as long
-        # as it starts below that row's ``hi``.
-        marks = side.select(*key, F.col("lo").alias("pos"), F.lit(0).alias("kind"), "station_id", "hi",
-                            F.lit(None).cast("long").alias("a"), F.lit(None).cast("long").alias("b"))
-        stretches_ = seg.select(*key, F.col("a").alias("pos"), F.lit(1).alias("kind"),
-                                F.lit(None).cast("long").alias("station_id"), F.lit(None).cast("long").alias("hi"),
-                                "a", "b")
-        w = (Window.partitionBy(*key).orderBy("pos", "kind")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        swept = marks.unionByName(stretches_).select(
-            "*", F.last("station_id", ignorenulls=True).over(w).alias("_owner"),
-            F.last("hi", ignorenulls=True).over(w).alias("_owner_hi"))
-        return (swept.where((F.col("kind") == 1) & (F.col("a") < F.col("_owner_hi")))
-                     .select(*key, "a", "b", F.col("_owner").alias(name)))
-
-    moves = (owner(give, "from_station").join(owner(take, "to_station"), key + ["a", "b"])
-             .groupBy(*key, "from_station", "to_station").agg(F.sum(F.col("b") - F.col("a")).alias("bikes")))
-    return moves.where(F.col("bikes") > 0).select("day", "zone", "from_station", "to_station", "bikes")
+    net = F.col("net")
+    nights = (flow.where(net != 0).join(zones, "station_id", "left")
+                  .select("day", F.coalesce("zone", F.lit("UNKNOWN")).alias("zone"), "station_id", F.abs(net).alias("amount"),
+                          (net > 0).alias("gives"))
+                  .repartition("day", "zone"))
+    ranked = Window.partitionBy("day", "zone", "gives").orderBy(F.desc("amount"), "station_id")
+    stretches = nights.withColumn("end", F.sum("amount").over(ranked)).withColumn("start", F.col("end") - F.col("amount"))
+    merged = Window.partitionBy("day", "zone").orderBy("start", "gives")
+    so_far = merged.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def latest(gives: bool) -> Column:
+        own = F.when(F.col("gives") == gives, F.struct("station_id", "end"))
+        return F.last(own, ignorenulls=True).over(so_far)
+
+    pairs = stretches.select("day", "zone", "start", F.lead("start").over(merged).alias("next"),
+                             latest(True).alias("giver"), latest(False).alias("taker"))
+    bikes = F.least("next", "giver.end", "taker.end") - F.col("start")
+    return (pairs.where(F.col("giver").isNotNull() & F.col("taker").isNotNull() & (bikes > 0))
+                 .select("day", "zone", F.col("giver.station_id").alias("from_station"),
+                         F.col("taker.station_id").alias("to_station"), bikes.alias("bikes")))
 
 
 # --------------------------------------------------------------------------- entry points

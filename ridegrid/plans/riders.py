@@ -58,11 +58,15 @@ def user_trip_gaps(trips: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
         floor_seconds_between(F.col("prev_Trip_endtime"), F.col("Trip_starttime")).alias("gap_seconds"))
 
 
-def user_sessions(fact: DataFrame, idle_minutes: int = 30, hot_rows: int = 1_000_000) -> DataFrame:
-    """Sessions of each rider's rides separated by more than ``idle_minutes``."""
-    rows = with_time_buckets(fact.where(F.col("User_Id").isNotNull()), "User_Id", "Trip_starttime", hot_rows)
+def user_sessions(fact: DataFrame, idle_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+    """Sessions of each rider's rides separated by more than ``idle_minutes``.
+
+    Rides are ordered within a rider's ``bucket``, so that a heavy rider is split over many tasks.
+    """
+    rows = fact.where(F.col("User_Id").isNotNull()).select(
+        "User_Id", "Trip_Id", "Trip_starttime", "Trip_endtime", "Origin_Id", "Destination_Id")
     tagged = gap_sessions(rows, "User_Id", "Trip_starttime", "Trip_endtime", idle_minutes * 60,
-                          F.col("_time_bucket"), tiebreak=["Trip_Id", "Trip_endtime"])
+                          F.date_trunc(bucket, F.col("Trip_starttime")), tiebreak=["Trip_Id", "Trip_endtime"])
     # Each ride contributes its two stations; distinct stations are counted by
     # Spark's two-level distinct aggregation, so one long session never
     # gathers its stations in a single list.
