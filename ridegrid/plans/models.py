@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.geo import located
 from ridegrid.functions.text import zone
 from ridegrid.functions.timefns import months_between_labels
+from ridegrid.operators.cleaning import UNSPECIFIED_GENDER
 from ridegrid.plans.stations import station_daily_flow
 from ridegrid.plans.warehouse import build_rides_fact
 from ridegrid.sources.tables import Tables
@@ -174,38 +175,45 @@ def _rider_features(fact: DataFrame) -> DataFrame:
 FEATURES = ["rides", "mean_hour", "morning_share", "evening_share", "weekend_share", "mean_mins", "round_share", "age"]
 
 
-def gender_imputation_model(fact: DataFrame, seed: int = 7) -> DataFrame:
+def gender_imputation_model(fact: DataFrame) -> DataFrame:
     """Fill missing or unspecified gender per rider.
 
     A rider who declared one gender on other rides keeps it.  Otherwise a
     logistic regression on riding behaviour (time of day, weekend share,
     duration, round trips, age), trained on riders with a single declared
-    gender, predicts it.  Returns one row per rider with missing gender:
-    ``User_Id, missing_rides, gender, p_female, source``; ``holdout_accuracy``
-    is the model's accuracy on a 20% hold-out of labelled riders.
+    gender, predicts it.  Every fifth labelled rider, by a hash of the id, is held
+    out.  If the model is no better on them than always naming the commoner
+    gender, it has learnt nothing and these riders stay ``NOT_SPECIFIED``.
+
+    Returns one row per rider with missing gender: ``User_Id, missing_rides,
+    gender, p_female, source``, and the two accuracies on the held-out riders,
+    ``holdout_accuracy`` and ``baseline_accuracy``.
     """
     riders = _rider_features(fact).na.fill(0.0, subset=FEATURES)
     labelled = riders.where(F.col("_f").isNotNull() & (F.col("_f") == F.col("_m"))).withColumn(
         "label", F.col("_f").cast("double"))
-    train, hold = labelled.randomSplit([0.8, 0.2], seed)
+    held = F.pmod(F.xxhash64("User_Id"), F.lit(5)) == 0
+    train, hold = labelled.where(~held), labelled.where(held)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    scored_hold = model.transform(hold)
-    accuracy = scored_hold.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    commoner = train.select(F.mode("label")).scalar()
+    accuracy, baseline = model.transform(hold).select(
+        *[F.avg((F.col("label") == guess).cast("double")) for guess in (F.col("prediction"), commoner)]).first()
+    useful = accuracy is not None and accuracy > baseline
     targets = riders.where(F.col("missing") > 0)
     scored = model.transform(targets).withColumn("p_female", vector_to_array("probability")[1])
     declared = F.when(F.col("_f").isNotNull() & (F.col("_f") == F.col("_m")),
                       F.when(F.col("_f") == 1, "F").otherwise("M"))
     return scored.select(
         "User_Id", F.col("missing").alias("missing_rides"),
-        F.coalesce(declared, F.when(F.col("prediction") == 1, "F").otherwise("M")).alias("gender"),
+        F.coalesce(declared, F.when(~F.lit(useful), UNSPECIFIED_GENDER).when(F.col("prediction") == 1, "F").otherwise("M")).alias("gender"),
         "p_female",
         F.when(declared.isNotNull(), "declared").otherwise("model").alias("source"),
-        F.lit(accuracy).alias("holdout_accuracy"))
+        F.lit(accuracy).alias("holdout_accuracy"), F.lit(baseline).alias("baseline_accuracy"))
 
 
 # --------------------------------------------------------------------------- station zones

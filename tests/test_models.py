@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridegrid.plans import models, warehouse
-from ridegrid.schemas import RAW_STATIONS
+from ridegrid.schemas import RAW_RIDES, RAW_STATIONS
 
 
 @pytest.fixture(scope="module")
@@ -47,10 +47,21 @@ def test_gender_imputation_fills_every_missing_rider(fact):
     out = models.gender_imputation_model(fact).collect()
     missing = {r.User_Id for r in fact.where("User_Id is not null and not Gender in ('M', 'F')").collect()}
     assert {r.User_Id for r in out} == missing
-    assert all(r.gender in ("M", "F") for r in out)
+    useful = out[0].holdout_accuracy > out[0].baseline_accuracy
+    assert all(r.gender in (("M", "F") if useful or r.source == "declared" else ("NOT_SPECIFIED",)) for r in out)
     assert 0.5 <= out[0].holdout_accuracy <= 1.0
 
 
+def test_gender_is_predicted_where_rides_tell_it(spark):
+    """Made-up riders: women ride in the morning, men in the evening, and every tenth rider declares nothing."""
+    t = dt.datetime(2024, 1, 2)
+    rides = [(1, u, None if u % 10 == 0 else "FM"[u % 3 == 0], 1990, t.replace(hour=18 if u % 3 == 0 else 7), t.replace(hour=19), 1, 2)
+             for u in range(300) for _ in range(3)]
+    out = models.gender_imputation_model(warehouse.build_rides_fact(spark.createDataFrame(rides, RAW_RIDES))).collect()
+    assert {r.User_Id: r.gender for r in out} == {u: "FM"[u % 3 == 0] for u in range(0, 300, 10)}
+    assert out[0].holdout_accuracy == 1 > out[0].baseline_accuracy
+
+
 def test_zones_cover_located_stations(spark, sf_mid, fact):
     stations = spark.read.parquet(f"{sf_mid}/stations.parquet")
     out = models.station_zones_kmeans(fact, stations).collect()
