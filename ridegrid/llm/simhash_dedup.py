@@ -6,8 +6,8 @@ few bits.  Two 64-bit fingerprints within ``max_bits`` of each other, cut into
 ``max_bits + 3`` blocks, agree on at least three whole blocks: joining on every
 choice of three blocks finds every such pair, and Hamming distance verifies it.
 
-Copies collapse onto their fingerprint first.  A crowded block key is dealt out
-in bounded cells, and a cell answers with a spanning forest of its links, never
+Copies collapse onto their fingerprint first.  A crowded block key is split by blocks
+of its other bits, what is still crowded is dealt out in bounded cells, and a cell answers with a spanning forest of its links, never
 with all of its pairs.
 """
 
@@ -82,12 +82,12 @@ def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
 
-def block_masks(max_bits: int = MAX_BITS) -> list[int]:
-    """Signed 64-bit masks, each covering three of ``max_bits + 3`` blocks."""
-    blocks = max_bits + 3
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    block = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(block, 3)]
+def block_masks(max_bits: int = MAX_BITS, covered: int = 0) -> list[int]:
+    """Signed 64-bit masks, each of ``covered`` and three of ``max_bits + 3`` blocks that the other bits are cut into."""
+    free, blocks = [bit for bit in range(64) if not covered >> bit & 1], max_bits + 3
+    edges = [len(free) * i // blocks for i in range(blocks + 1)]
+    block = [sum(1 << bit for bit in free[low:high]) for low, high in zip(edges, edges[1:])]
+    masks = [covered % (1 << 64) + sum(chosen) for chosen in combinations(block, 3)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
@@ -109,15 +109,22 @@ def spanning_links(fps: list[int], max_bits: int) -> list[tuple[int, int]]:
 
 def near_links(distinct_fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct ``fp`` within ``max_bits`` bits of each other."""
-    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("block"), F.col("fp").bitwiseAND(F.lit(m)).alias("key"))
-                               for i, m in enumerate(block_masks(max_bits))]))
-    keyed = distinct_fps.select("fp", keys.alias("k")).select("fp", "k.block", "k.key")
-    crowded = keyed.groupBy("block", "key").agg(F.count("*").alias("n")).where("n > 1")
+    masks = block_masks(max_bits)
+
+    def counted(fps: DataFrame, masks: Column) -> DataFrame:
+        """Each ``fp`` under its key for every mask, with the key's number of fingerprints where it is not alone."""
+        keyed = fps.select("fp", F.explode(masks).alias("mask")).withColumn("key", F.col("fp").bitwiseAND(F.col("mask")))
+        shared = keyed.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1")
+        return keyed.join(shared, ["mask", "key"])
+
+    keyed = counted(distinct_fps, F.array(*map(F.lit, masks)))
+    # Fingerprints of a crowded key differ in its other bits only, which are cut into blocks once more.
+    finer = F.create_map(*[part for m in masks for part in (F.lit(m), F.array(*map(F.lit, block_masks(max_bits, m))))])
+    keyed = keyed.where(F.col("n") <= CELL).unionByName(counted(keyed.where(F.col("n") > CELL), finer[F.col("mask")]))
     own, other = F.pmod(F.xxhash64("fp"), F.col("cells")), F.col("other")
-    cells = (keyed.join(crowded, ["block", "key"])
-                  .withColumn("cells", F.ceil(F.col("n") / CELL))
+    cells = (keyed.withColumn("cells", F.ceil(F.col("n") / CELL))
                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)))
-                  .groupBy("block", "key", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+                  .groupBy("mask", "key", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
                   .agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1).select("fps"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
