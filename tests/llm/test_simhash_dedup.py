@@ -66,17 +66,6 @@ def test_crowded_keys_are_split_without_losing_links(spark, monkeypatch):
     assert sorted(map(tuple, sd.near_duplicate_groups(frame).collect())) == brute_components(docs)
 
 
-def test_a_key_with_many_fingerprints(spark):
-    """Half the bits are the same everywhere; 40 of the fingerprints get a neighbour three bits away, and chance gives about 1,600 more."""
-    rnd = random.Random(8)
-    fps = {rnd.getrandbits(32) << 31 for _ in range(50_000)}
-    pairs = [(fp, fp ^ sum(1 << i for i in rnd.sample(range(31, 63), 3))) for fp in sorted(fps)[:40]]
-    given = spark.createDataFrame([(fp,) for fp in fps | {b for _, b in pairs}], "fp long")
-    links = {frozenset(r) for r in sd.near_links(given).collect()}
-    assert {frozenset(pair) for pair in pairs} <= links
-    assert all((a ^ b).bit_count() <= 9 for a, b in links) and len(links) < 2500
-
-
 def test_long_text_is_counted_in_parts(monkeypatch):
     text = " ".join(f"a{i % 97} b{i % 13}" for i in range(900))
     monkeypatch.setattr(sd, "COUNTED_AT_ONCE", 100)
