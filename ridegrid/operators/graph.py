@@ -112,6 +112,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .select("node", F.coalesce("root", "node").alias("component")))
 
 
+def extended_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """The shortest of the paths ``(src, dst, length)`` made longer by one link of ``onward`` ``(via, next, more)``.
+
+    Few paths become many rows in the join, so they are spread by number, not by size.
+    """
+    return (paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "src")
+                 .join(onward, (F.col("dst") == F.col("via")) & (F.col("src") != F.col("next")))
+                 .groupBy("src", F.col("next").alias("dst")).agg(F.min(F.col("length") + F.col("more")).alias("length")))
+
+
 def shortest_paths(links: DataFrame) -> DataFrame:
     """Shortest path between any two nodes of a directed graph ``(src, dst, cost)`` with integer costs above 0.
 
@@ -119,18 +129,19 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     a path connects; of equally short paths the one with the fewest links counts.
     Each round extends only the paths that the round before has improved, so it
     handles (improved pairs x links of a node) rows, and the number of rounds is the
-    largest number of links in any shortest path.
+    largest number of links in any shortest path.  Paths from different nodes are
+    searched by different tasks, each of which keeps one row per pair in memory.
     """
     shared_dir(links.sparkSession)
-    links = (links.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint())
-    onward, _ = size_checked_broadcast(links.select(F.col("src").alias("via"), F.col("dst").alias("next"), F.col("cost").alias("more")))
-    best = improved = links.withColumn("steps", F.lit(1))
+    links = links.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint()
+    nodes = links.select("src").union(links.select("dst")).distinct().count()
+    # A shortest path has fewer links than there are nodes, so cost * nodes + links orders
+    # paths by cost, then links.  As one number, its minimum needs no sorting of the rows.
+    best = improved = links.select("src", "dst", (F.col("cost") * nodes + 1).alias("length"))
+    onward, _ = size_checked_broadcast(best.select(F.col("src").alias("via"), F.col("dst").alias("next"), F.col("length").alias("more")))
     while not improved.isEmpty():
-        longer = (improved.join(onward, (F.col("dst") == F.col("via")) & (F.col("src") != F.col("next")))
-                          .groupBy("src", F.col("next").alias("dst"))
-                          .agg(F.min(F.struct((F.col("cost") + F.col("more")).alias("cost"), (F.col("steps") + 1).alias("steps"))).alias("new")))
-        improved = (longer.join(best.select("src", "dst", F.struct("cost", "steps").alias("old")), ["src", "dst"], "left")
-                          .where(F.col("old").isNull() | (F.col("new") < F.col("old")))
-                          .select("src", "dst", "new.cost", "new.steps").checkpoint())
+        improved = (extended_paths(improved, onward).join(best.withColumnRenamed("length", "old"), ["src", "dst"], "left")
+                          .where(F.col("old").isNull() | (F.col("length") < F.col("old")))
+                          .select("src", "dst", "length").checkpoint())
         best = best.join(improved, ["src", "dst"], "left_anti").unionByName(improved).checkpoint()
-    return best
+    return best.select("src", "dst", F.expr(f"length div {nodes}").alias("cost"), F.expr(f"int(length % {nodes})").alias("steps"))

@@ -5,7 +5,9 @@ import itertools
 import random
 import statistics
 
-from ridegrid.operators.graph import shortest_paths
+from pyspark.sql import functions as F
+
+from ridegrid.operators.graph import extended_paths, shortest_paths
 from ridegrid.plans.network import fastest_journeys
 from ridegrid.plans.past_stations import rides_with_station_history, run_rides_with_station_history
 from ridegrid.plans.warehouse import build_rides_fact
@@ -71,6 +73,15 @@ def test_shortest_paths(spark):
         assert {(r.src, r.dst): (r.cost, r.steps) for r in shortest_paths(given).collect()} == all_paths(links)
 
 
+def test_paths_are_extended_without_sorting_them(spark):
+    """Each path becomes as many rows as its end has links, which a sort would keep in memory."""
+    paths = spark.createDataFrame([(1, 2, 5), (1, 3, 1)], "src long, dst long, length long")
+    onward = spark.createDataFrame([(2, 4, 5), (3, 4, 7), (3, 1, 1)], "via long, next long, more long")
+    longer = extended_paths(paths, F.broadcast(onward))
+    assert [tuple(r) for r in longer.collect()] == [(1, 4, 8)]
+    assert "Sort" not in longer._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fastest_journeys(spark):
     rnd = random.Random(6)
     rides, durations = [], {}
