@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridegrid.plans import ingest, jobs, warehouse
 
@@ -49,6 +50,14 @@ def test_resume_after_stop_equals_one_run(spark, small, tmp_path):
     assert _rows(again) == _rows(whole)
 
 
+def test_lines_of_one_split_are_parsed_by_many_tasks(spark):
+    lines = spark.range(150_000).coalesce(1).selectExpr("id % 3 AS file_id", "id AS line_no", "sha2(string(id), 256) AS line")
+    spread = jobs.spread_lines(lines, [0, 1])
+    sizes = spread.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("line")).collect()
+    assert sum(r["n"] for r in sizes) == 100_000
+    assert len(sizes) > 1
+
+
 def test_table_round_trips(spark, tmp_path):
     import datetime as dt
 
