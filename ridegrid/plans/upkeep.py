@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.rounding import exact_mean_2dp
 from ridegrid.functions.timefns import calendar_days_between, duration_minutes, month_label, next_month_start
 from ridegrid.operators.cleaning import same_day_ride
+from ridegrid.operators.joins import BROADCAST_ROW_LIMIT
 from ridegrid.plans.ingest import read_raw_rides
 from ridegrid.plans.warehouse import (
     ANALYTICS_PREFIX, UTC_TRIPS_CTE, build_dim_stations, build_rides_analytics, build_rides_fact,
@@ -30,8 +31,11 @@ from ridegrid.sources.tables import Tables
 def publish_rides(spark: SparkSession, root: str, stations: DataFrame) -> DataFrame:
     """Rebuild the fact and analytics tables under ``root`` from its raw rides; returns the analytics rows."""
     fact, analytics = f"{root}/warehouse/Rides_Fact", f"{root}/warehouse/rides_analytics"
-    write_monthly_table(build_rides_fact(read_raw_rides(spark, f"{root}/raw/rides")), fact)
-    write_monthly_table(build_rides_analytics(read_monthly_table(spark, fact), build_dim_stations(stations)), analytics)
+    write_monthly_table(build_rides_fact(read_raw_rides(spark, f"{root}/raw/rides")), fact, by_month=True)
+    # Up to this many stations, they and the route means are broadcast, so rides aren't moved between tasks.
+    few_stations = stations.count() ** 2 < BROADCAST_ROW_LIMIT
+    write_monthly_table(build_rides_analytics(read_monthly_table(spark, fact), build_dim_stations(stations)), analytics,
+                        by_month=few_stations)
     return read_monthly_table(spark, analytics)
 
 
@@ -62,16 +66,17 @@ def erase_riders(spark: SparkSession, root: str, stations: DataFrame, riders: Da
     shared_dir(spark)  # checkpoints need the shared folder
     raw_root = f"{root}/raw/rides"
     raw = read_raw_rides(spark, raw_root)
-    months = raw.join(riders, "User_Id", "left_semi").select("year", "month").distinct().collect()
+    riders = riders.select("User_Id").distinct().checkpoint()
+    gone = riders.withColumn("gone", F.lit(True))
+    months = (raw.select("year", "month", "User_Id").join(gone, "User_Id", "left").groupBy("year", "month")
+                 .agg(F.count("gone").alias("gone"), F.count("*").alias("rides")).where("gone > 0").collect())
     if months:
         touched = reduce(or_, [F.col("year").eqNullSafe(m["year"]) & F.col("month").eqNullSafe(m["month"]) for m in months])
-        # The months are replaced while they are read, so what stays is set aside first.
-        kept = (raw.where(touched).join(riders, "User_Id", "left_anti")
-                   .select(*RAW_RIDE_DATASET_COLUMNS).checkpoint())
-        write_ride_months(kept, raw_root)
-        filled = set(kept.select("year", "month").distinct().collect())
-        for month in set(months) - filled:
-            clear_partition(kept, raw_root, **month.asDict())
+        # The write keeps the months' files until all new ones are written, so it may read them.
+        write_ride_months(raw.where(touched).join(riders, "User_Id", "left_anti").select(*RAW_RIDE_DATASET_COLUMNS), raw_root)
+        for m in months:
+            if m["gone"] == m["rides"]:
+                clear_partition(raw, raw_root, year=m["year"], month=m["month"])
         spark.catalog.refreshByPath(raw_root)
     create_quarantine(spark, f"{root}/quarantine/rides")
     erase_rejected_lines(spark, f"{root}/quarantine/rides", riders)

@@ -70,10 +70,14 @@ def write_snapshot(df: DataFrame, root: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(root)
 
 
-def write_monthly_table(df: DataFrame, root: str, ts_col: str = "Trip_starttime") -> None:
-    """Replace a whole published table, laid out by month of ``ts_col``."""
-    (df.withColumn(TRIP_MONTH, F.date_format(F.col(ts_col), "yyyy-MM"))
-       .hint("rebalance", TRIP_MONTH)
+def write_monthly_table(df: DataFrame, root: str, ts_col: str = "Trip_starttime", by_month: bool = False) -> None:
+    """Replace a whole published table, laid out by month of ``ts_col``.
+
+    ``by_month`` says that the rows are read from files that hold one month each, so
+    they give few files without being shuffled first.
+    """
+    rows = df.withColumn(TRIP_MONTH, F.date_format(F.col(ts_col), "yyyy-MM"))
+    ((rows if by_month else rows.hint("rebalance", TRIP_MONTH))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .partitionBy(TRIP_MONTH)

@@ -38,6 +38,19 @@ def test_erasing_empties_months_and_keeps_rides_without_rider(spark, tmp_path):
             assert spark.read.parquet(f"{root}/{table}").where("User_Id = 7").isEmpty()
 
 
+def test_tables_are_published_without_shuffling_rides(spark, tmp_path, monkeypatch):
+    """Raw rides lie by month already, so each table is written by the tasks that read the one before."""
+    raw = spark.createDataFrame([ride(i, i, t(2024, i, 5)) for i in range(1, 4)], RAW_RIDES)
+    root = str(tmp_path)
+    write_ride_months(raw.selectExpr("*", "year(Trip_starttime) AS year", "month(Trip_starttime) AS month"), f"{root}/raw/rides")
+    hints = []
+    hint = type(raw).hint
+    monkeypatch.setattr(type(raw), "hint", lambda df, name, *keys: hints.append(name) or hint(df, name, *keys))
+    published = upkeep.publish_rides(spark, root, stations(spark, 1, 2))
+    assert published.count() == 3
+    assert "rebalance" not in hints
+
+
 def test_erasing_reaches_rejected_lines(spark, tmp_path):
     """Rider 77 of these made-up files has a good line, a rejected one and a rejected one out of place."""
     header = "Viaje_Id,Usuario_Id,Genero,Año_de_nacimiento,Inicio_del_viaje,Fin_del_viaje,Origen_Id,Destino_Id"
