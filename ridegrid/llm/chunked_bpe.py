@@ -4,8 +4,12 @@ The tokenizers used here never join text across the start of a white-space run,
 nor a letter or digit to a punctuation mark behind it.  So a text's tokens are the
 tokens of its chunks, one after another, whichever of these places the text is cut
 at.  Chunks repeat far more often than texts do: a task keeps those it has met and
-encodes only new ones.  Arrow's kernels cut the texts and put the ids together, so
-Python handles distinct chunks only.
+encodes only new ones.  Arrow's kernels cut the texts, look up their chunks and put
+the ids together, so Python handles new chunks only.
+
+Python workers outlive their tasks, and what they hold is missing to the jobs after
+them.  So known chunks are kept in Arrow arrays, at a fraction of a dictionary's size,
+and memory that a batch of texts no longer needs goes back to the system.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ REMEMBERED = 800_000
 LONGEST_KEPT = 64
 # Bytes of texts that are encoded together; their chunks take many times that memory.
 TOGETHER = 2_000_000
+# New chunks given to the tokenizer at once; its results take a hundred times their size.
+ENCODED_AT_ONCE = 5_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -62,7 +68,10 @@ class ChunkEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._value = value
-        self._known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._chunks, self._coded = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
@@ -71,6 +80,7 @@ class ChunkEncoder:
         starts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(texts)]):
             yield from self._together(texts.slice(start, end - start))
+        pa.default_memory_pool().release_unused()
 
     def _together(self, texts: pa.Array) -> list[np.ndarray]:
         unusual = pc.match_substring_regex(texts, UNUSUAL)
@@ -90,26 +100,34 @@ class ChunkEncoder:
         coded = chunks.flatten().dictionary_encode()
         if not len(coded):
             return [np.empty(0, "<u4")] * len(chunks)
-        values = pa.array(self._values(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        values = self._values(coded.dictionary).take(coded.indices)
         _, offsets, data = values.buffers()
         ends = np.frombuffer(offsets, np.int64)[chunks.offsets.to_numpy()] // 4
         ids = np.frombuffer(data, "<u4") if data else np.empty(0, "<u4")
         return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
-    def _values(self, distinct: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        values = list(map(known.get, distinct))
-        places = [i for i, value in enumerate(values) if value is None]
-        encoded = self._tokenizer.encode_batch_fast([distinct[i] for i in places], add_special_tokens=False)
-        for i, e in zip(places, encoded):
-            chunk = distinct[i]
-            values[i] = value = self._value(chunk, e.ids)
-            if len(chunk) <= LONGEST_KEPT:
-                known[chunk] = value
+    def _values(self, distinct: pa.Array) -> pa.Array:
+        """The bytes of each of the ``distinct`` chunks."""
+        if len(self._chunks) > REMEMBERED:
+            self._forget()
+        places = pc.fill_null(pc.index_in(distinct, value_set=self._chunks), -1).to_numpy()
+        is_new = places < 0
+        new = distinct.filter(pa.array(is_new))
+        coded = pa.array(self._encoded(new.to_pylist()), pa.large_binary())
+        # New chunks stand behind the known ones.
+        places = np.where(is_new, len(self._chunks) + np.cumsum(is_new) - 1, places)
+        values = pa.concat_arrays([self._coded, coded]).take(pa.array(places))
+        kept = pc.less_equal(pc.utf8_length(new), LONGEST_KEPT)
+        self._chunks = pa.concat_arrays([self._chunks, new.filter(kept)])
+        self._coded = pa.concat_arrays([self._coded, coded.filter(kept)])
         return values
 
+    def _encoded(self, chunks: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(chunks), ENCODED_AT_ONCE):
+            some = chunks[start:start + ENCODED_AT_ONCE]
+            for chunk, e in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                yield self._value(chunk, e.ids)
+
 
 _ENCODERS: dict[tuple[str, str], ChunkEncoder] = {}
 

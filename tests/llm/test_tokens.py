@@ -1,6 +1,8 @@
 """Token counts and packing against the tokenizer library itself."""
 
+import gc
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,25 @@ def test_chunks_give_the_whole_texts_ids(tokenizer_dir, name):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_known_chunks_take_little_memory(tokenizer_dir):
+    encoder = chunked_bpe.ChunkEncoder(chunked_bpe.read_tokenizer(os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+    list(encoder.ids(pa.array(["warm up"])))
+    n = 50_000
+    texts = pa.array([" ".join(f"w{i:x}" for i in range(at, at + 100)) for at in range(0, n, 100)])  # made-up words
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        first = [ids.tolist() for ids in encoder.ids(texts)]
+        again = [ids.tolist() for ids in encoder.ids(texts)]
+        assert first == again
+        del first, again
+        gc.collect()
+        kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert kept < 80 * n
+
+
 def frame(spark, texts=TEXTS):
     return spark.createDataFrame([(i, t, -1, "x") for i, t in enumerate(texts)],
                                  "doc_id long, text string, n_tokens int, digest string")
